@@ -14,11 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.patterns import (
-    MONTH_ABBREVIATIONS,
-    OFFSET_PATTERN,
-    TIME_TEXT_PATTERN,
-)
+from accesslens.functions.patterns import MONTH_ABBREVIATIONS, TIME_TEXT_PATTERN
 
 
 def month_number(name: Column) -> Column:
@@ -35,49 +31,48 @@ def with_time_columns(df: DataFrame, text_col: str, ts_local: str = "ts_local",
 
     The text must follow ``TIME_TEXT_PATTERN``; a missing offset means UTC,
     offsets beyond 18 hours or 59 minutes are not real.  Both results are null
-    when the text does not read so or names no real moment.
+    when the text does not read so or names no real moment.  Once the pattern
+    has vouched for the layout, the parts are cut out with plain string
+    functions, which keeps the generated code small.
     """
-    p = TIME_TEXT_PATTERN
     text = F.col(text_col)
 
     def c(name: str) -> Column:
         return F.col(prefix + name)
 
-    parts = df.withColumn(prefix + "ok", F.coalesce(text.rlike(p), F.lit(False)))
+    ok = F.coalesce(text.rlike(TIME_TEXT_PATTERN), F.lit(False))
+    parts = df.withColumn(prefix + "ok", ok)
+    clock = F.split_part(text, F.lit("/"), F.lit(3))  # yyyy:HH:mm:ss[ ][offset]
     parts = parts.withColumns({
-        prefix + "d": F.when(c("ok"), F.regexp_extract(text, p, 1).try_cast("int")),
-        prefix + "mon": F.when(c("ok"), month_number(F.regexp_extract(text, p, 2))),
-        prefix + "y": F.when(c("ok"), F.regexp_extract(text, p, 3).try_cast("int")),
-        prefix + "h": F.when(c("ok"), F.regexp_extract(text, p, 4).try_cast("int")),
-        prefix + "mi": F.when(c("ok"), F.regexp_extract(text, p, 5).try_cast("int")),
-        prefix + "s": F.when(c("ok"), F.regexp_extract(text, p, 6).try_cast("int")),
-        prefix + "off": F.when(c("ok"), F.regexp_extract(text, p, 7)),
+        prefix + "d": F.when(c("ok"), F.split_part(text, F.lit("/"), F.lit(1)).try_cast("int")),
+        prefix + "mon": F.when(c("ok"), month_number(F.split_part(text, F.lit("/"), F.lit(2)))),
+        prefix + "clock": F.when(c("ok"), clock),
     })
-    off = c("off")
-    oh = F.regexp_extract(off, OFFSET_PATTERN, 2).try_cast("int")
-    om = F.regexp_extract(off, OFFSET_PATTERN, 3).try_cast("int")
+    k = c("clock")
+    off = F.ltrim(F.substring(k, 14, 8))
     parts = parts.withColumns({
-        prefix + "oh": oh, prefix + "om": om,
-        prefix + "neg": F.startswith(off, F.lit("-")),
+        prefix + "y": F.substring(k, 1, 4).try_cast("int"),
+        prefix + "h": F.substring(k, 6, 2).try_cast("int"),
+        prefix + "mi": F.substring(k, 9, 2).try_cast("int"),
+        prefix + "s": F.substring(k, 12, 2).try_cast("int"),
+        prefix + "off": off,
     })
-    magnitude = c("oh") * 3600 + c("om") * 60
-    parts = parts.withColumn(
-        prefix + "off_s",
-        F.when((off == "") | (off == "Z"), F.lit(0))
-        .when((c("oh") <= 18) & (c("om") <= 59),
-              F.when(c("neg"), -magnitude).otherwise(magnitude)),
-    )
+    o = c("off")
+    oh = F.substring(o, 2, 2).try_cast("int")
+    om = F.substring(o, -2, 2).try_cast("int")
+    magnitude = oh * 3600 + om * 60
+    off_s = (F.when((o == "") | (o == "Z"), F.lit(0))
+             .when((oh <= 18) & (om <= 59),
+                   F.when(F.startswith(o, F.lit("-")), -magnitude).otherwise(magnitude)))
+    parts = parts.withColumn(prefix + "off_s", off_s)
     valid = (c("ok") & c("mon").isNotNull() & (c("h") <= 23) & (c("mi") <= 59)
              & (c("s") <= 59) & c("off_s").isNotNull())
     parts = parts.withColumn(prefix + "valid", F.coalesce(valid, F.lit(False)))
-    parts = parts.withColumns({
-        ts_local: F.when(c("valid"), F.try_make_timestamp_ntz(
-            years=c("y"), months=c("mon"), days=c("d"), hours=c("h"), mins=c("mi"), secs=c("s"))),
-        prefix + "utc": F.when(c("valid"), F.try_make_timestamp(
+    parts = parts.withColumn(ts_local, F.when(c("valid"), F.try_make_timestamp_ntz(
+        years=c("y"), months=c("mon"), days=c("d"), hours=c("h"), mins=c("mi"), secs=c("s"))))
+    # The clock read as UTC, minus the written offset, is the instant.
+    parts = parts.withColumn(ts, F.when(F.col(ts_local).isNotNull(), F.timestamp_seconds(
+        F.unix_seconds(F.try_make_timestamp(
             years=c("y"), months=c("mon"), days=c("d"), hours=c("h"), mins=c("mi"), secs=c("s"),
-            timezone=F.lit("UTC"))),
-    })
-    parts = parts.withColumn(
-        ts, F.when(F.col(ts_local).isNotNull(),
-                   F.timestamp_seconds(F.unix_seconds(c("utc")) - c("off_s"))))
+            timezone=F.lit("UTC"))) - c("off_s"))))
     return parts.drop(*[col for col in parts.columns if col.startswith(prefix)])

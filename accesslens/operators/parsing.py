@@ -68,6 +68,10 @@ def cast_status(fields: DataFrame, status_col: str = "status_text") -> DataFrame
     return fields.withColumn("status", status_value(F.col(status_col)))
 
 
+# Separator for packing all captures into one string with a single regex run.
+_SEP = "\u0001"
+
+
 def with_parsed_fields(df: DataFrame, line_col: str = "line", pattern: str = ACCESS_LINE_PATTERN,
                        prefix: str = "", size_group: int | None = None) -> DataFrame:
     """Add the typed fields of ``line_col`` and ``<prefix>reject_reason`` (null when kept).
@@ -75,16 +79,39 @@ def with_parsed_fields(df: DataFrame, line_col: str = "line", pattern: str = ACC
     Added columns: ``ip, ts, ts_local, request, status`` (each with
     ``prefix``), and ``bytes`` when ``size_group`` names the pattern group
     holding '-' or a byte count.  The pattern's groups must be 1 address,
-    2 time text, 3 request, 4 status.  The steps are separate projections so
-    each regular expression runs once per row.
+    2 time text, 3 request, 4 status.
+
+    The line pattern runs once per line: one ``regexp_replace`` rewrites a
+    matching line into its captures joined by a control character, which a
+    ``split`` then takes apart.  Lines that themselves contain that character
+    (rare junk) take the exact slow path of one ``regexp_extract`` per field.
+    The steps are separate projections so each expression runs once per row.
     """
     line = F.col(line_col)
     tmp = f"_{prefix}pf_"
-    staged = df.withColumn(tmp + "m", F.coalesce(line.rlike(pattern), F.lit(False)))
-    m = F.col(tmp + "m")
-    fields = {tmp + n: F.when(m, c) for n, c in field_columns(line, pattern).items()}
-    if size_group is not None:
-        fields[tmp + "size"] = F.when(m, F.regexp_extract(line, pattern, size_group))
+    groups = ["$1", "$2", "$4"] + ([f"${size_group}"] if size_group is not None else []) + ["$3"]
+    whole_line = f"{pattern}(?s:.*)"
+    packed = F.regexp_replace(line, whole_line, _SEP + _SEP.join(groups))
+    staged = df.withColumns({
+        tmp + "packed": packed,
+        tmp + "plain": F.coalesce(F.instr(line, _SEP) == 0, F.lit(False)),
+    })
+    fast_match = F.startswith(F.col(tmp + "packed"), F.lit(_SEP)) & F.col(tmp + "plain")
+    staged = staged.withColumn(
+        tmp + "m", F.coalesce(fast_match, F.lit(False))
+        | (~F.coalesce(F.col(tmp + "plain"), F.lit(True)) & F.coalesce(line.rlike(pattern), F.lit(False))))
+    staged = staged.withColumn(
+        tmp + "parts", F.when(F.col(tmp + "m") & F.col(tmp + "plain"),
+                              F.split(F.col(tmp + "packed"), _SEP, len(groups) + 1)))
+    parts = F.col(tmp + "parts")
+    m, plain = F.col(tmp + "m"), F.col(tmp + "plain")
+    slow = field_columns(line, pattern)
+    names = ["ip", "time_text", "status_text"] + (["size"] if size_group is not None else []) + ["request"]
+    fields = {}
+    for i, name in enumerate(names, start=1):
+        exact = (F.regexp_extract(line, pattern, size_group) if name == "size"
+                 else slow[name])
+        fields[tmp + name] = F.when(m & plain, F.element_at(parts, i + 1)).when(m, exact)
     staged = staged.withColumns(fields)
     staged = with_time_columns(staged, tmp + "time_text", prefix + "ts_local", prefix + "ts",
                                prefix=f"_{prefix}tt_")

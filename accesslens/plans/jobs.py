@@ -43,8 +43,21 @@ CONTAMINATION_SHARES = (0.001, 0.005, 0.01, 0.02, 0.05, 0.1)
 
 
 # ---- inputs -------------------------------------------------------------------
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session has cores.
+
+    Parsing is CPU-bound per line; a small table stored in a few row groups
+    would otherwise parse on a few cores.  Large inputs already have more
+    splits than cores and are left as they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def access_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "access_lines")
+    return spread(read_table(spark, base_dir, "access_lines"), "line_id")
 
 
 def parsed_lines(spark: SparkSession, base_dir: str, keep: list[str] | None = None) -> DataFrame:

@@ -49,6 +49,9 @@ CASES = [
     (line_with("200 -", "٢٠٠ -"), None),
     ("", None),
     (BASE + "\r", (23, 0, 200, dt.datetime(2024, 1, 1, 23, 30), "GET /a HTTP/1.1")),
+    # Made-up junk: a control character inside the request and the time text.
+    (line_with("GET /a", "GET /\u0001a"), (23, 0, 200, dt.datetime(2024, 1, 1, 23, 30), "GET /\u0001a HTTP/1.1")),
+    (line_with(":30:00", ":30:00\u0001"), None),
     (None, None),
 ]
 
