@@ -92,14 +92,14 @@ def sample_for_trees(features: DataFrame, trees: int = DEFAULT_TREES,
         1.0, (pool_size + 10.0 * math.sqrt(pool_size) + 100.0) / n)
     while True:
         candidates = drawn if threshold >= 1.0 else drawn.where(F.col("_u") < F.lit(threshold))
+        # At most trees * psi rows: kept so growing the trees does not redo the ranking.
         ranked = (candidates
                   .withColumn("rank", F.row_number().over(Window.orderBy(*order)) - 1)
                   .where(F.col("rank") < pool_size)
-                  .drop("_u"))
-        if threshold >= 1.0:
-            break
-        if ranked.count() == pool_size:
+                  .drop("_u")).persist()
+        if ranked.count() == pool_size or threshold >= 1.0:
             break
+        ranked.unpersist()
         threshold = min(1.0, threshold * 2.0)
     slots = spark.range(trees * psi).select(
         (F.col("id") / psi).cast("int").alias("tree_id"),
@@ -278,6 +278,7 @@ class ScoredTable:
     rows: DataFrame
     weighted: DataFrame
     weight_col: str | None
+    distinct: int | None = None
 
 
 def score_anomalies(features: DataFrame, model: IsolationForestModel,
@@ -290,7 +291,7 @@ def score_anomalies(features: DataFrame, model: IsolationForestModel,
         scored = score_rows(compact, model).persist()
         # Checked above: at most ``broadcast_limit`` distinct feature rows.
         rows = features.join(F.broadcast(scored.drop("_n")), on=cols, how="inner")
-        return ScoredTable(rows, scored, "_n")
+        return ScoredTable(rows, scored, "_n", distinct)
     rows = score_rows(features, model)
     return ScoredTable(rows, rows, None)
 
@@ -312,7 +313,8 @@ def contamination_cutoff(scored: ScoredTable, n: int,
     if n == 0:
         return Cutoff(0, 0, None, 0)
     rank = exact_rank(n, contamination)
-    hit = value_at_rank(scored.weighted, "path_len", rank, scored.weight_col)
+    hit = value_at_rank(scored.weighted, "path_len", rank, scored.weight_col,
+                        known_distinct=scored.distinct, known_total=n)
     if hit is None:
         return Cutoff(n, rank, None, 0)
     return Cutoff(n, rank, hit[0], hit[1])
