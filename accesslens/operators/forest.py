@@ -187,12 +187,13 @@ class IsolationForestModel:
     def path_length(self, *cols: str) -> Column:
         """Mean isolation depth of the standardized ``cols`` (default: the model features)."""
         cols = cols or self.features
-        forest = self.arrays()
+        # Shipped once per executor; at most trees * 2^(depth + 1) nodes.
+        shared = SparkSession.getActiveSession().sparkContext.broadcast(self.arrays())
 
         @F.pandas_udf("double")
         def mean_depth(*series: pd.Series) -> pd.Series:
             x = np.column_stack([s.to_numpy(dtype=np.float64) for s in series])
-            return pd.Series(forest.mean_path_length(x))
+            return pd.Series(shared.value.mean_path_length(x))
 
         return mean_depth(*[self.scaler.z_column(f, F.col(c)) for f, c in zip(self.features, cols)])
 
@@ -375,8 +376,9 @@ def score_with_model(features: DataFrame, model: IsolationForestModel) -> DataFr
 
 
 # ---- one forest per group -------------------------------------------------------
-# Largest number of groups whose statistics and models are held on the driver.
-MAX_GROUPS = 10_000
+# Largest number of groups fitted in one run: every group's forest (about
+# 1.2 MB at the defaults) is held on the driver and broadcast to executors.
+MAX_GROUPS = 500
 
 
 def run_grouped_detector(features: DataFrame, group_col: str,
@@ -401,7 +403,7 @@ def run_grouped_detector(features: DataFrame, group_col: str,
                  F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
     stats = rows.groupBy(group_col).agg(*aggs)
     if stats.count() > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; fit groups in batches")
+        raise ValueError(f"more than {MAX_GROUPS} groups; run the detector on subsets of groups")
     stats = stats.select(
         group_col, "g_n",
         *[F.col(f"m_{c}") for c in cols],
@@ -463,6 +465,8 @@ def run_grouped_detector(features: DataFrame, group_col: str,
         [(g, i, c_by_group[i]) for g, i in index.items()],
         f"{group_col} {dict(stats.dtypes)[group_col]}, gidx int, c_psi double")
 
+    shared = spark.sparkContext.broadcast(forests)
+
     @F.pandas_udf("double")
     def mean_depth(gidx: pd.Series, *zs: pd.Series) -> pd.Series:
         x = np.column_stack([s.to_numpy(dtype=np.float64) for s in zs])
@@ -470,7 +474,7 @@ def run_grouped_detector(features: DataFrame, group_col: str,
         g = gidx.to_numpy()
         for value in np.unique(g):
             mask = g == value
-            out[mask] = forests[int(value)].mean_path_length(x[mask])
+            out[mask] = shared.value[int(value)].mean_path_length(x[mask])
         return pd.Series(out)
 
     compact = rows.groupBy(group_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
