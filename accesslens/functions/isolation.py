@@ -93,21 +93,35 @@ class ForestArrays:
         self.split[t, k] = np.where(f >= 0, s, 0.0)
         self.leaf[t, k] = np.where(f < 0, p, 0.0)
 
+    def state(self) -> dict:
+        """Plain arrays (picklable without this package) for broadcasting."""
+        return {"feature": self.feature, "split": self.split, "leaf": self.leaf,
+                "trees": self.trees, "max_depth": self.max_depth}
+
     def mean_path_length(self, x: np.ndarray) -> np.ndarray:
-        """Mean over trees of the leaf path length each row of ``x`` reaches."""
-        n = x.shape[0]
-        total = np.zeros(n, dtype=np.float64)
-        rows = np.arange(n)
-        for t in range(self.trees):
-            feat_t, split_t = self.feature[t], self.split[t]
-            node = np.ones(n, dtype=np.int64)
-            for _ in range(self.max_depth):
-                f = feat_t[node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                value = x[rows, np.where(inner, f, 0)]
-                right = inner & (value > split_t[node])
-                node = np.where(inner, 2 * node + right, node)
-            total += self.leaf[t][node]
-        return total / self.trees
+        return mean_path_length(self.state(), x)
+
+
+def mean_path_length(forest: dict, x: np.ndarray) -> np.ndarray:
+    """Mean over trees of the leaf path length each row of ``x`` reaches.
+
+    ``forest`` is :meth:`ForestArrays.state`; rows go to child 2k when their
+    value is <= the split, else to 2k + 1.
+    """
+    n = x.shape[0]
+    total = np.zeros(n, dtype=np.float64)
+    rows = np.arange(n)
+    feature, split, leaf = forest["feature"], forest["split"], forest["leaf"]
+    for t in range(forest["trees"]):
+        feat_t, split_t = feature[t], split[t]
+        node = np.ones(n, dtype=np.int64)
+        for _ in range(forest["max_depth"]):
+            f = feat_t[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            value = x[rows, np.where(inner, f, 0)]
+            right = inner & (value > split_t[node])
+            node = np.where(inner, 2 * node + right, node)
+        total += leaf[t][node]
+    return total / forest["trees"]

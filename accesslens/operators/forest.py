@@ -39,6 +39,7 @@ from accesslens.functions.isolation import (
     average_path_length,
     depth_limit,
     grow_tree,
+    mean_path_length,
 )
 from accesslens.operators.features import FEATURES
 from accesslens.operators.quantile import exact_rank, value_at_rank
@@ -188,12 +189,12 @@ class IsolationForestModel:
         """Mean isolation depth of the standardized ``cols`` (default: the model features)."""
         cols = cols or self.features
         # Shipped once per executor; at most trees * 2^(depth + 1) nodes.
-        shared = SparkSession.getActiveSession().sparkContext.broadcast(self.arrays())
+        shared = SparkSession.getActiveSession().sparkContext.broadcast(self.arrays().state())
 
         @F.pandas_udf("double")
         def mean_depth(*series: pd.Series) -> pd.Series:
             x = np.column_stack([s.to_numpy(dtype=np.float64) for s in series])
-            return pd.Series(shared.value.mean_path_length(x))
+            return pd.Series(mean_path_length(shared.value, x))
 
         return mean_depth(*[self.scaler.z_column(f, F.col(c)) for f, c in zip(self.features, cols)])
 
@@ -465,7 +466,7 @@ def run_grouped_detector(features: DataFrame, group_col: str,
         [(g, i, c_by_group[i]) for g, i in index.items()],
         f"{group_col} {dict(stats.dtypes)[group_col]}, gidx int, c_psi double")
 
-    shared = spark.sparkContext.broadcast(forests)
+    shared = spark.sparkContext.broadcast({g: f.state() for g, f in forests.items()})
 
     @F.pandas_udf("double")
     def mean_depth(gidx: pd.Series, *zs: pd.Series) -> pd.Series:
@@ -474,7 +475,7 @@ def run_grouped_detector(features: DataFrame, group_col: str,
         g = gidx.to_numpy()
         for value in np.unique(g):
             mask = g == value
-            out[mask] = shared.value[int(value)].mean_path_length(x[mask])
+            out[mask] = mean_path_length(shared.value[int(value)], x[mask])
         return pd.Series(out)
 
     compact = rows.groupBy(group_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
