@@ -339,6 +339,24 @@ class Detection:
     def labelled(self) -> DataFrame:
         return self.scored.rows.withColumn("anomaly", self.model.label(F.col("path_len")))
 
+    def flag(self, rows: DataFrame) -> DataFrame:
+        """Flagged rows of another table with the same feature columns (for
+        example the same lines with more context), with their ``score``.
+
+        With the distinct feature rows scored, only the flagged ones (a
+        subset of an already size-checked table) are broadcast and joined;
+        otherwise each row is scored in place.
+        """
+        cols = list(self.model.features)
+        if self.model.cutoff is None:
+            return rows.withColumn("score", F.lit(None).cast("double")).limit(0)
+        if self.scored.weight_col is not None:
+            flagged = (self.scored.weighted.where(F.col("path_len") < F.lit(self.model.cutoff))
+                       .select(*cols, "score"))
+            return rows.join(F.broadcast(flagged), on=cols, how="inner")
+        return (score_rows(rows, self.model).where(F.col("path_len") < F.lit(self.model.cutoff))
+                .drop("path_len"))
+
 
 def run_detector(features: DataFrame, cols: tuple[str, ...] = FEATURES,
                  contamination: float = DEFAULT_CONTAMINATION, trees: int = DEFAULT_TREES,

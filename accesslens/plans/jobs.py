@@ -328,12 +328,12 @@ def batch_anomaly_detection(spark: SparkSession, base_dir: str,
 
 def anomalous_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagged lines with their stored text, host and times, for review."""
+    det = detection(spark, base_dir)
     wide = log_features(
         parsed_lines(spark, base_dir, keep=["source_id", "ingested_at", "line"]),
         keep=["ts", "ts_local", "request", "source_id", "ingested_at", "line"],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    det = forest.run_detector(wide)
-    return (det.labelled.where(F.col("anomaly") == -1)
+    )
+    return (det.flag(wide)
             .select("line_id", "source_id", "ingested_at", "line", "ts", "ts_local", "request",
                     "status", "hour", "day_of_week", "score"))
 

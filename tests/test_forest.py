@@ -194,3 +194,13 @@ def test_detect_on_stored_tables(spark, data_root, folder):
     assert len(flagged) <= exact_rank(len(lab), 0.01)
     if len(flagged):
         assert flagged.score.min() > lab[lab.anomaly == 1].score.max()
+
+
+def test_flag_on_wider_rows_matches_labels(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    det = jobs.detection(spark, base)
+    flagged = {r[0] for r in det.labelled.where("anomaly = -1").select("line_id").collect()}
+    wide = jobs.anomalous_lines(spark, base)
+    rows = wide.collect()
+    assert {r["line_id"] for r in rows} == flagged
+    assert all(r["line"] is not None for r in rows)
