@@ -16,7 +16,6 @@ def keep_rows(df: DataFrame, flag_col: str, cols: list[str], keep: bool = True)
     zero-or-one element array through a generator keeps the derivation
     computed once, inside whole-stage code generation.
     """
-    record = F.struct(*[F.col(c) for c in dict.fromkeys([*cols, flag_col])])
-    wanted = F.filter(F.array(record),
-                      lambda r: F.coalesce(r[flag_col], F.lit(not keep)) == F.lit(keep))
-    return df.select(F.inline(wanted)).select(*cols)
+    record = F.struct(*[F.col(c) for c in cols])
+    chosen = F.coalesce(F.col(flag_col), F.lit(not keep)) == F.lit(keep)
+    return df.select(F.inline(F.when(chosen, F.array(record))))
