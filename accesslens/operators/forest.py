@@ -283,17 +283,45 @@ class ScoredTable:
     distinct: int | None = None
 
 
+def feature_counts(features: DataFrame, cols: tuple[str, ...]) -> tuple[DataFrame, int]:
+    """Distinct feature rows with their row counts ``_n`` (kept), and how many there are."""
+    compact = features.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).persist()
+    return compact, compact.count()
+
+
+def weighted_scaler_stats(compact: DataFrame, cols: tuple[str, ...]) -> ScalerStats:
+    """Population mean and deviation per feature from distinct rows and their counts."""
+    n_col = F.col("_n").cast("double")
+    first = compact.agg(F.sum("_n").alias("n"),
+                        *[(F.sum(n_col * F.col(c).cast("double")) / F.sum(n_col)).alias(c)
+                          for c in cols]).first()
+    n = int(first["n"] or 0)
+    if n == 0:
+        return ScalerStats(tuple(cols), tuple(), tuple(), 0)
+    means = tuple(float(first[c]) for c in cols)
+    spread = compact.agg(*[
+        F.sum(n_col * F.pow(F.col(c).cast("double") - F.lit(m), 2)).alias(c)
+        for c, m in zip(cols, means)]).first()
+    scales = tuple(math.sqrt(spread[c] / n) or 1.0 for c in cols)
+    return ScalerStats(tuple(cols), means, scales, n)
+
+
 def score_anomalies(features: DataFrame, model: IsolationForestModel,
-                    broadcast_limit: int = BROADCAST_FEATURE_ROWS) -> ScoredTable:
-    """Score every row; equal feature rows always get equal path length and score."""
+                    broadcast_limit: int = BROADCAST_FEATURE_ROWS,
+                    counted: tuple[DataFrame, int] | None = None) -> ScoredTable:
+    """Score every row; equal feature rows always get equal path length and score.
+
+    ``counted`` passes distinct feature rows already computed by
+    :func:`feature_counts`.
+    """
     cols = list(model.features)
-    compact = features.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    distinct = compact.count()
+    compact, distinct = counted or feature_counts(features, tuple(cols))
     if distinct <= broadcast_limit:
         scored = score_rows(compact, model).persist()
         # Checked above: at most ``broadcast_limit`` distinct feature rows.
         rows = features.join(F.broadcast(scored.drop("_n")), on=cols, how="inner")
         return ScoredTable(rows, scored, "_n", distinct)
+    compact.unpersist()
     rows = score_rows(features, model)
     return ScoredTable(rows, rows, None)
 
@@ -362,13 +390,22 @@ def run_detector(features: DataFrame, cols: tuple[str, ...] = FEATURES,
                  contamination: float = DEFAULT_CONTAMINATION, trees: int = DEFAULT_TREES,
                  max_samples: int = DEFAULT_MAX_SAMPLES, seed: int = DEFAULT_SEED,
                  key_col: str = "line_id") -> Detection:
-    """Fit scaler, forest and cut-off on ``features`` and score the same rows."""
-    model = fit_forest(features, cols, trees, max_samples, seed, key_col)
+    """Fit scaler, forest and cut-off on ``features`` and score the same rows.
+
+    The rows are counted per distinct feature row once; when those are few
+    (the usual case for log features) the scaler statistics come from them,
+    so the full table is read only for the counts, the sampling candidates
+    and the final labels.
+    """
+    counted = feature_counts(features, cols)
+    stats = (weighted_scaler_stats(counted[0], cols) if counted[1] <= BROADCAST_FEATURE_ROWS
+             else None)
+    model = fit_forest(features, cols, trees, max_samples, seed, key_col, stats=stats)
     if model.n == 0:
         empty = features.withColumns({"path_len": F.lit(None).cast("double"),
                                       "score": F.lit(None).cast("double")})
         return Detection(model, ScoredTable(empty, empty, None), Cutoff(0, 0, None, 0))
-    scored = score_anomalies(features, model)
+    scored = score_anomalies(features, model, counted=counted)
     cut = contamination_cutoff(scored, model.n, contamination)
     model = replace(model, cutoff=cut.cutoff, contamination=contamination)
     return Detection(model, scored, cut)

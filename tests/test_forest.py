@@ -204,3 +204,12 @@ def test_flag_on_wider_rows_matches_labels(spark, data_root):
     rows = wide.collect()
     assert {r["line_id"] for r in rows} == flagged
     assert all(r["line"] is not None for r in rows)
+
+
+def test_model_statistics_match_fit_scaler(spark, data_root):
+    base = f"{data_root}/odd"
+    model = jobs.detection(spark, base).model
+    direct = {r["feature"]: (r["mean"], r["scale"]) for r in jobs.fit_scaler(spark, base).collect()}
+    for f, m, s in zip(model.features, model.means, model.scales):
+        assert math.isclose(m, direct[f][0], rel_tol=1e-12, abs_tol=1e-12)
+        assert math.isclose(s, direct[f][1], rel_tol=1e-12)
