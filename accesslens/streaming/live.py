@@ -42,6 +42,23 @@ def read_datagram_stream(spark: SparkSession, path: str,
     return reader.parquet(single_path_glob(path))
 
 
+def read_line_stream(spark: SparkSession, path: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream log records dropped as text files, one record per '\n'-terminated line.
+
+    Returns ``line`` (text as stored, a trailing '\r' kept) and
+    ``valid_utf8``; the bytes are not re-encoded, so records that are not
+    valid UTF-8 can be told apart and skipped like invalid datagrams.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.text(path)
+    return lines.select(
+        F.col("value").alias("line"),
+        F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(False)).alias("valid_utf8"))
+
+
 def decode_payloads(datagrams: DataFrame) -> DataFrame:
     """Add ``valid_utf8`` and ``line`` (the payload decoded unchanged; null when invalid)."""
     text = F.col("payload").cast("string")

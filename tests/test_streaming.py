@@ -101,3 +101,25 @@ def test_every_record_is_feature_or_reject(spark, data_root):
     rejects = {r[0] for r in live_jobs.stream_rejects(spark, base).select("recv_id").collect()}
     all_ids = {r[0] for r in read_table(spark, base, "live_datagrams").select("recv_id").collect()}
     assert feats.isdisjoint(rejects) and feats | rejects == all_ids
+
+
+def test_text_line_stream_matches_batch_parse(spark, scratch, model):
+    from accesslens.operators.features import log_features
+    from accesslens.operators.parsing import parse_access_log
+    # Made-up log lines for the test, one with invalid UTF-8 bytes.
+    lines = [b'10.1.2.3 - - [03/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 -',
+             b'10.1.2.4 - - [04/Mar/2026:23:10:00 -0500] "GET /x HTTP/1.1" 404 -\r',
+             b'10.1.2.5 - - [05/Mar/2026:10:00:00 +0000] "GET /\xff HTTP/1.1" 200 -',
+             b'junk']
+    folder = f"{scratch}/drop"
+    import os
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.log", "wb") as handle:
+        handle.write(b"\n".join(lines) + b"\n")
+    stream = live.read_line_stream(spark, folder).where("valid_utf8")
+    feats = log_features(parse_access_log(stream.withColumn("line_id", F.lit(0).cast("long"))),
+                         key_col=None)
+    out = f"{scratch}/out"
+    live_jobs.run_to_end(live.start_append(feats, f"{out}/sink", f"{out}/cp"))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/sink").collect())
+    assert got == [("10.1.2.3", 10, 1, 200), ("10.1.2.4", 23, 2, 404)]
