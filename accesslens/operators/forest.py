@@ -9,8 +9,8 @@ Spark ML has no Isolation Forest, so the model is built from DataFrame steps:
    depend on partitioning.  Only rows under a draw threshold sized for the
    pool reach the ranking step, so no task ever sees more than about
    ``trees * psi`` rows however large the table is.
-2. **Grow** (:func:`fit_isolation_forest`).  ``groupBy("tree_id")`` +
-   ``applyInPandas``: one bounded group of ``psi`` rows per tree.
+2. **Grow** (:func:`fit_isolation_forest`).  ``groupBy`` + ``applyInPandas``
+   over groups of ten trees, each group at most ``10 * psi`` rows.
 3. **Score** (:func:`score_anomalies`).  The forest (at most ``trees * 511``
    nodes) is shipped to the tasks inside an Arrow-batched pandas UDF.  Log
    features have few distinct rows, so the table is first reduced to its
@@ -111,38 +111,52 @@ def sample_for_trees(features: DataFrame, trees: int = DEFAULT_TREES,
     return slots.join(F.broadcast(ranked), "rank").drop("rank")
 
 
-def fit_isolation_forest(sample_z: DataFrame, z_cols: list[str], psi: int,
+# Trees grown per Python call: amortizes the per-group Arrow and pandas cost
+# while keeping each group at most TREES_PER_CALL * psi rows.
+TREES_PER_CALL = 10
+
+
+def fit_isolation_forest(sample_z: DataFrame, z_cols: list[str], psi: int | str,
                          seed: int = DEFAULT_SEED, feature_names: list[str] | None = None,
                          group_cols: list[str] | None = None) -> DataFrame:
-    """Grow one tree per ``tree_id`` group; one output row per node (``NODE_SCHEMA``).
+    """Grow one tree per ``tree_id``; one output row per node (``NODE_SCHEMA``).
 
     ``group_cols`` adds outer grouping keys (one forest per group), carried
     into the output ahead of the node columns; ``psi`` may then be a column
-    name holding each group's sample size.
+    name holding each group's sample size.  Each tree's random choices come
+    from a generator seeded with (seed, group key, tree id), and its rows are
+    taken in sample order, so the forest does not depend on partitioning.
     """
     names = list(feature_names or [c[:-2] if c.endswith("_z") else c for c in z_cols])
     groups = list(group_cols or [])
     schema = ", ".join([f"{g} {t}" for g, t in _types(sample_z, groups)] + [NODE_SCHEMA])
+    columns = [*groups, "tree_id", "node_id", "depth", "size", "feature", "split", "path_len"]
     seed = int(seed)
 
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("j", kind="stable")
-        tree_id = int(pdf["tree_id"].iloc[0])
-        group_psi = int(pdf[psi].iloc[0]) if isinstance(psi, str) else int(psi)
-        salt = [int(pdf[g].iloc[0]) for g in groups if pd.api.types.is_integer_dtype(pdf[g])]
+    def grow_one(tree: pd.DataFrame) -> pd.DataFrame:
+        tree = tree.sort_values("j", kind="stable")
+        tree_id = int(tree["tree_id"].iloc[0])
+        tree_psi = int(tree[psi].iloc[0]) if isinstance(psi, str) else int(psi)
+        salt = [int(tree[g].iloc[0]) for g in groups if pd.api.types.is_integer_dtype(tree[g])]
         rng = np.random.default_rng([seed, *salt, tree_id])
-        x = pdf[z_cols].to_numpy(dtype=np.float64)
-        nodes = grow_tree(x, rng, depth_limit(group_psi))
-        out = pd.DataFrame(nodes, columns=["node_id", "depth", "size", "fidx", "split", "path_len"])
-        out["feature"] = [names[i] if i >= 0 else None for i in out["fidx"]]
-        out["split"] = out["split"].where(out["fidx"] >= 0, None)
-        out["path_len"] = out["path_len"].where(out["fidx"] < 0, None)
-        out["tree_id"] = tree_id
+        nodes = grow_tree(tree[z_cols].to_numpy(dtype=np.float64), rng, depth_limit(tree_psi))
+        node_id, depth, size, fidx, split, path_len = (np.asarray(v) for v in zip(*nodes))
+        inner = fidx >= 0
+        out = pd.DataFrame({
+            "tree_id": tree_id, "node_id": node_id, "depth": depth, "size": size,
+            "feature": [names[i] if i >= 0 else None for i in fidx],
+            "split": np.where(inner, split, np.nan), "path_len": np.where(inner, np.nan, path_len),
+        })
         for g in groups:
-            out[g] = pdf[g].iloc[0]
-        return out[[*groups, "tree_id", "node_id", "depth", "size", "feature", "split", "path_len"]]
+            out[g] = tree[g].iloc[0]
+        return out[columns]
+
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([grow_one(tree) for _, tree in pdf.groupby("tree_id", sort=True)],
+                         ignore_index=True)
 
-    return sample_z.groupBy(*groups, "tree_id").applyInPandas(grow, schema=schema)
+    batch = (F.col("tree_id") / F.lit(TREES_PER_CALL)).cast("int").alias("_batch")
+    return sample_z.groupBy(*groups, batch).applyInPandas(grow, schema=schema)
 
 
 def _types(df: DataFrame, cols: list[str]) -> list[tuple[str, str]]:
@@ -539,7 +553,8 @@ def run_grouped_detector(features: DataFrame, group_col: str,
               .withColumn("path_len", mean_depth(F.col("gidx"), *[z(c) for c in cols]))
               .withColumn("score", F.when(F.col("c_psi") > 0,
                                           F.pow(F.lit(2.0), -F.col("path_len") / F.col("c_psi")))
-                          .otherwise(F.lit(0.5))))
+                          .otherwise(F.lit(0.5)))
+              .persist())
     q = _exact_fraction(contamination)
     rank_g = F.expr(f"-floor((-(g_n - 1) * {q[0]}) / {q[1]})")
     run = (Window.partitionBy(group_col).orderBy("path_len")
