@@ -555,6 +555,8 @@ def run_grouped_detector(features: DataFrame, group_col: str,
                                           F.pow(F.lit(2.0), -F.col("path_len") / F.col("c_psi")))
                           .otherwise(F.lit(0.5)))
               .persist())
+    # Filled once here, so the cut-off and the labels below do not both run the forest.
+    distinct_rows = scored.count()
     q = _exact_fraction(contamination)
     rank_g = F.expr(f"-floor((-(g_n - 1) * {q[0]}) / {q[1]})")
     run = (Window.partitionBy(group_col).orderBy("path_len")
@@ -566,7 +568,7 @@ def run_grouped_detector(features: DataFrame, group_col: str,
                         .withColumn("anomaly", F.when(F.col("path_len") < F.col("cutoff"), F.lit(-1))
                                     .otherwise(F.lit(1)))
                         .select(group_col, *cols, "score", "anomaly").persist())
-    if labelled_compact.count() <= BROADCAST_FEATURE_ROWS:
+    if distinct_rows <= BROADCAST_FEATURE_ROWS:
         # Checked: bounded number of distinct (group, feature) rows.
         return rows.join(F.broadcast(labelled_compact), [group_col, *cols])
     return rows.join(labelled_compact, [group_col, *cols])

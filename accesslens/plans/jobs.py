@@ -303,11 +303,9 @@ def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_anomalies(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                     fmt: str = "parquet") -> DataFrame:
     """Write the flagged rows and return them read back."""
-    from accesslens.sources.sinks import read_written, write_rows
+    from accesslens.sources.sinks import write_anomalies as write_flagged
     out = out_dir or new_folder(spark, "write_anomalies")
-    flagged = detect_anomalies(spark, base_dir)
-    write_rows(flagged, out, fmt)
-    return read_written(spark, out, fmt, flagged.schema)
+    return write_flagged(detect_anomalies(spark, base_dir), out, fmt)
 
 
 def batch_anomaly_detection(spark: SparkSession, base_dir: str,

@@ -28,3 +28,12 @@ def read_written(spark: SparkSession, path: str, fmt: str, schema: StructType) -
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')
     return reader.load(path).select(*schema.fieldNames())
+
+
+def write_anomalies(flagged: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write flagged rows to ``path`` (replacing earlier output) and return them read back.
+
+    An empty result still leaves a readable output with the full schema.
+    """
+    write_rows(flagged, path, fmt)
+    return read_written(flagged.sparkSession, path, fmt, flagged.schema)

@@ -59,6 +59,13 @@ def read_line_stream(spark: SparkSession, path: str,
         F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(False)).alias("valid_utf8"))
 
 
+def read_log_stream(spark: SparkSession, path: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded stream of valid UTF-8 text records (``line``) from text-file drops."""
+    return (read_line_stream(spark, path, max_files_per_trigger)
+            .where(F.col("valid_utf8")).select("line"))
+
+
 def decode_payloads(datagrams: DataFrame) -> DataFrame:
     """Add ``valid_utf8`` and ``line`` (the payload decoded unchanged; null when invalid)."""
     text = F.col("payload").cast("string")

@@ -97,3 +97,15 @@ def test_write_anomalies_round_trip(spark, data_root):
     assert written.dtypes == direct.dtypes
     assert sorted(written.collect()) == sorted(direct.collect())
     assert written.where(F.col("anomaly") != -1).count() == 0
+
+
+def test_write_anomalies_formats_and_replace(spark, scratch):
+    from accesslens.sources.sinks import write_anomalies
+    rows = spark.createDataFrame([(1, "10.0.0.1", 3, 6, 500, 0.71, -1)],
+                                 "line_id bigint, ip string, hour int, day_of_week int, status bigint, "
+                                 "score double, anomaly int")
+    for fmt in ("parquet", "orc", "json", "csv"):
+        path = f"{scratch}/{fmt}"
+        assert write_anomalies(rows, path, fmt).collect() == rows.collect()
+        again = write_anomalies(rows.limit(0), path, fmt)
+        assert again.count() == 0 and again.dtypes == rows.dtypes
