@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 Each constant is a complete query over views named like the stored tables
-(``access_lines``, ``csv_exports``, ``log_sources``).  They are independent
+(``access_lines``, ``csv_exports``, ``live_datagrams``, ``log_sources``).  They are independent
 re-statements of the parsing and counting rules, used by the tests to check
 the Spark jobs; they are not used by the jobs themselves.  The isolation
 forest jobs have no entry here: they are checked against a NumPy
@@ -219,3 +219,60 @@ SELECT ip, CAST(hour(ts_local) AS INTEGER) AS hour, CAST(isodow(ts_local) - 1 AS
        status_value AS status
 FROM ({_CSV_TYPED}) WHERE ts_local IS NOT NULL AND status_value IS NOT NULL
 """
+
+# ---- live feed: the whole stream's result equals one statement over the table ----
+
+# Payloads decoded as UTF-8 text; null when they are not valid UTF-8.
+_LIVE_TEXT = (
+    "SELECT recv_id, received_at, sender, payload, try(decode(payload)) AS line FROM live_datagrams"
+)
+
+_LIVE_CLASSIFIED = f"""
+  SELECT *, {_time_columns('time_text')} FROM (
+    SELECT recv_id, received_at, sender, payload, line,
+           coalesce(regexp_matches(line, {_LINE}), false) AS matched,
+           CASE WHEN regexp_matches(line, {_LINE}) THEN regexp_extract(line, {_LINE}, 1) END AS ip,
+           CASE WHEN regexp_matches(line, {_LINE}) THEN regexp_extract(line, {_LINE}, 2) END AS time_text,
+           CASE WHEN regexp_matches(line, {_LINE}) THEN regexp_extract(line, {_LINE}, 3) END AS request,
+           CASE WHEN regexp_matches(line, {_LINE}) THEN regexp_extract(line, {_LINE}, 4) END AS status_text
+    FROM ({_LIVE_TEXT}))
+"""
+
+_LIVE_REASONED = f"""
+  SELECT *,
+         CASE WHEN line IS NULL THEN 'invalid_utf8'
+              WHEN NOT matched THEN 'no_match'
+              WHEN ts_local IS NULL THEN 'bad_time'
+              WHEN TRY_CAST(status_text AS BIGINT) IS NULL THEN 'bad_status' END AS reason
+  FROM ({_LIVE_CLASSIFIED})
+"""
+
+_LIVE_FEATURES = f"""
+  SELECT recv_id, received_at, sender, ip, CAST(hour(ts_local) AS INTEGER) AS hour,
+         CAST(isodow(ts_local) - 1 AS INTEGER) AS day_of_week,
+         TRY_CAST(status_text AS BIGINT) AS status
+  FROM ({_LIVE_REASONED}) WHERE reason IS NULL
+"""
+
+READ_LOG_STREAM_SQL = f"SELECT recv_id, received_at, line FROM ({_LIVE_TEXT}) WHERE line IS NOT NULL"
+
+STREAM_LOG_FEATURES_SQL = (
+    f"SELECT recv_id, received_at, ip, hour, day_of_week, status FROM ({_LIVE_FEATURES})"
+)
+
+STREAM_REJECTS_SQL = (
+    f"SELECT recv_id, received_at, sender, payload, reason FROM ({_LIVE_REASONED}) "
+    "WHERE reason IS NOT NULL"
+)
+
+STREAM_WEEKDAY_COUNTS_SQL = f"SELECT day_of_week, count(*) AS n FROM ({_LIVE_FEATURES}) GROUP BY 1"
+
+STREAM_HOUR_WEEKDAY_COUNTS_SQL = (
+    f"SELECT hour, day_of_week, count(*) AS n FROM ({_LIVE_FEATURES}) GROUP BY 1, 2"
+)
+
+STREAM_PARSE_RATE_BY_SENDER_SQL = f"""
+SELECT sender, count(*) AS received, count(line) AS decoded,
+       count(*) FILTER (WHERE reason IS NULL) AS parsed
+FROM ({_LIVE_REASONED}) GROUP BY sender
+"""

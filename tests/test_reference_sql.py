@@ -2,7 +2,7 @@
 
 import pytest
 
-from accesslens.plans import jobs, reference_sql
+from accesslens.plans import jobs, live, reference_sql
 from tests.conftest import duck
 from tests.helpers import rows_of, spark_rows
 
@@ -33,6 +33,14 @@ CHECKED = {
     "hour_density": (jobs.hour_density, reference_sql.HOUR_DENSITY_SQL),
     "rejected_csv_records": (jobs.rejected_csv_records, reference_sql.REJECTED_CSV_RECORDS_SQL),
     "csv_log_features": (jobs.csv_log_features, reference_sql.CSV_LOG_FEATURES_SQL),
+    "read_log_stream": (live.read_log_stream, reference_sql.READ_LOG_STREAM_SQL),
+    "stream_log_features": (live.stream_log_features, reference_sql.STREAM_LOG_FEATURES_SQL),
+    "stream_rejects": (live.stream_rejects, reference_sql.STREAM_REJECTS_SQL),
+    "stream_weekday_counts": (live.stream_weekday_counts, reference_sql.STREAM_WEEKDAY_COUNTS_SQL),
+    "stream_hour_weekday_counts": (live.stream_hour_weekday_counts,
+                                   reference_sql.STREAM_HOUR_WEEKDAY_COUNTS_SQL),
+    "stream_parse_rate_by_sender": (live.stream_parse_rate_by_sender,
+                                    reference_sql.STREAM_PARSE_RATE_BY_SENDER_SQL),
 }
 
 
