@@ -276,3 +276,77 @@ SELECT sender, count(*) AS received, count(line) AS decoded,
        count(*) FILTER (WHERE reason IS NULL) AS parsed
 FROM ({_LIVE_REASONED}) GROUP BY sender
 """
+
+TRAFFIC_DISTRIBUTION_REPORT_SQL = f"""
+SELECT 'hour_histogram' AS chart, bin AS idx, lo, hi, n,
+       CAST(NULL AS DOUBLE) AS density, CAST(NULL AS DOUBLE) AS scaled
+FROM ({HOUR_HISTOGRAM_SQL})
+UNION ALL
+SELECT 'hour_density', point, x, x, CAST(NULL AS BIGINT), density, scaled FROM ({HOUR_DENSITY_SQL})
+UNION ALL
+SELECT 'weekday_counts', day_of_week, CAST(day_of_week AS DOUBLE), CAST(day_of_week AS DOUBLE), n,
+       CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
+FROM ({WEEKDAY_COUNTS_SQL})
+"""
+
+
+def _typed_text(text: str, tag: str) -> str:
+    """SELECT-list fragment typing one candidate text; ``<tag>_ok`` tells whether it parses."""
+    t = f"{tag}_time"
+    return f"""
+      CASE WHEN regexp_matches({text}, {_LINE}) THEN regexp_extract({text}, {_LINE}, 1) END AS {tag}_ip,
+      CASE WHEN regexp_matches({text}, {_LINE}) THEN regexp_extract({text}, {_LINE}, 2) END AS {t},
+      CASE WHEN regexp_matches({text}, {_LINE}) THEN regexp_extract({text}, {_LINE}, 3) END AS {tag}_request,
+      CASE WHEN regexp_matches({text}, {_LINE})
+           THEN TRY_CAST(regexp_extract({text}, {_LINE}, 4) AS BIGINT) END AS {tag}_status"""
+
+
+_SYSLOG_PRI = _lit(r'^<([0-9]{1,3})>([\s\S]*)$')
+
+_WRAPPED = f"""
+  SELECT recv_id,
+         CASE WHEN regexp_matches(line, {_SYSLOG_PRI})
+              THEN CAST(regexp_extract(line, {_SYSLOG_PRI}, 1) AS INTEGER) END AS pri,
+         regexp_matches(line, {_SYSLOG_PRI}) AS has_header,
+         CASE WHEN regexp_matches(line, {_SYSLOG_PRI}) THEN regexp_extract(line, {_SYSLOG_PRI}, 2)
+              ELSE line END AS rest
+  FROM ({_LIVE_TEXT}) WHERE line IS NOT NULL
+"""
+
+_WRAPPED_CANDIDATES = f"""
+  SELECT *, CASE WHEN has_header AND strpos(rest, ': ') > 0
+                 THEN substr(rest, strpos(rest, ': ') + 2) END AS after_tag
+  FROM ({_WRAPPED})
+"""
+
+_WRAPPED_TYPED = f"""
+  SELECT recv_id, pri, has_header, after_tag, {_typed_text('rest', 'a')}, {_typed_text('after_tag', 'b')}
+  FROM ({_WRAPPED_CANDIDATES})
+"""
+
+
+def _timed(tag: str) -> str:
+    return _time_columns(f"{tag}_time").replace(" AS ts_local", f" AS {tag}_ts_local").replace(
+        " AS offset_s", f" AS {tag}_offset_s")
+
+
+_WRAPPED_TIMED = f"""
+  SELECT *, {_timed('a')}, {_timed('b')} FROM ({_WRAPPED_TYPED})
+"""
+
+PARSE_SYSLOG_WRAPPED_LINES_SQL = f"""
+SELECT recv_id, pri,
+       CASE WHEN a_ok THEN a_ip ELSE b_ip END AS ip,
+       CASE WHEN a_ok THEN a_ts_local - to_seconds(a_offset_s)
+            ELSE b_ts_local - to_seconds(b_offset_s) END AS ts,
+       CASE WHEN a_ok THEN a_ts_local ELSE b_ts_local END AS ts_local,
+       CASE WHEN a_ok THEN a_request ELSE b_request END AS request,
+       CASE WHEN a_ok THEN a_status ELSE b_status END AS status
+FROM (
+  SELECT *,
+         coalesce(a_ts_local IS NOT NULL AND a_status IS NOT NULL, false) AS a_ok,
+         coalesce(has_header AND after_tag IS NOT NULL AND b_ts_local IS NOT NULL
+                  AND b_status IS NOT NULL, false) AS b_ok
+  FROM ({_WRAPPED_TIMED}))
+WHERE a_ok OR b_ok
+"""

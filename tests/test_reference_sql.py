@@ -34,6 +34,10 @@ CHECKED = {
     "rejected_csv_records": (jobs.rejected_csv_records, reference_sql.REJECTED_CSV_RECORDS_SQL),
     "csv_log_features": (jobs.csv_log_features, reference_sql.CSV_LOG_FEATURES_SQL),
     "read_log_stream": (live.read_log_stream, reference_sql.READ_LOG_STREAM_SQL),
+    "traffic_distribution_report": (jobs.traffic_distribution_report,
+                                    reference_sql.TRAFFIC_DISTRIBUTION_REPORT_SQL),
+    "parse_syslog_wrapped_lines": (live.parse_syslog_wrapped_lines,
+                                   reference_sql.PARSE_SYSLOG_WRAPPED_LINES_SQL),
     "stream_log_features": (live.stream_log_features, reference_sql.STREAM_LOG_FEATURES_SQL),
     "stream_rejects": (live.stream_rejects, reference_sql.STREAM_REJECTS_SQL),
     "stream_weekday_counts": (live.stream_weekday_counts, reference_sql.STREAM_WEEKDAY_COUNTS_SQL),
