@@ -446,9 +446,12 @@ def score_with_model(features: DataFrame, model: IsolationForestModel) -> DataFr
 
 
 # ---- one forest per group -------------------------------------------------------
-# Largest number of groups fitted in one run: every group's forest (about
-# 1.2 MB at the defaults) is held on the driver and broadcast to executors.
-MAX_GROUPS = 500
+# Groups up to this many are joined to their statistics by broadcast (one
+# small row each); more groups join by shuffle.
+BROADCAST_GROUPS = 100_000
+# Largest number of a group's distinct feature rows scored in one Python call;
+# a group with more is split into parts, each part receiving the group's trees.
+ROWS_PER_SCORING_CALL = 200_000
 
 
 def run_grouped_detector(features: DataFrame, group_col: str,
@@ -462,18 +465,18 @@ def run_grouped_detector(features: DataFrame, group_col: str,
     group's sample never exceeds ``trees * psi`` rows (rows reach the ranking
     only under a per-group draw threshold), its forest is grown as ``trees``
     groups of ``psi`` rows, and scoring and the cut-off work on the group's
-    distinct feature rows.  A group's result does not depend on other groups.
+    distinct feature rows.  Forests stay distributed: each group's distinct
+    feature rows meet that group's tree nodes in a cogroup, so no forest
+    passes through the driver and the number of groups is not limited.  A
+    group's result does not depend on other groups.
     Returns the input columns plus ``score`` and ``anomaly`` for every row.
     """
-    spark = _spark(features)
     rows = features.where(F.col(group_col).isNotNull())
     aggs = [F.count(F.lit(1)).alias("g_n")]
     for c in cols:
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"),
                  F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
     stats = rows.groupBy(group_col).agg(*aggs)
-    if stats.count() > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; run the detector on subsets of groups")
     stats = stats.select(
         group_col, "g_n",
         *[F.col(f"m_{c}") for c in cols],
@@ -484,8 +487,8 @@ def run_grouped_detector(features: DataFrame, group_col: str,
         "thr", F.least(F.lit(1.0), (F.col("pool") + F.lit(10.0) * F.sqrt("pool") + F.lit(100.0))
                        / F.col("g_n"))
     ).persist()
-    # At most MAX_GROUPS rows (checked above).
-    group_stats = F.broadcast(stats)
+    # Broadcast only below a checked number of groups (one row each).
+    group_stats = F.broadcast(stats) if stats.count() <= BROADCAST_GROUPS else stats
 
     def z(c: str) -> Column:
         return (F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}")
@@ -516,47 +519,32 @@ def run_grouped_detector(features: DataFrame, group_col: str,
               .join(group_stats.drop("psi", "pool", "thr", "g_n"), group_col)
               .select(group_col, "tree_id", "j", "psi", *[z(c).alias(f"{c}_z") for c in cols]))
     nodes = fit_isolation_forest(sample, [f"{c}_z" for c in cols], "psi", seed, list(cols),
-                                 group_cols=[group_col]).toPandas()
-    ranked.unpersist()
-
-    meta = stats.select(group_col, "psi").toPandas()
-    group_keys = list(meta[group_col])
-    index = {g: i for i, g in enumerate(group_keys)}
-    forests = {}
-    for g, psi in zip(meta[group_col], meta["psi"]):
-        sub = nodes[nodes[group_col] == g]
-        fidx = [cols.index(f) if isinstance(f, str) else -1 for f in sub["feature"]]
-        forests[index[g]] = ForestArrays(sub["tree_id"].to_numpy(), sub["node_id"].to_numpy(), fidx,
-                                         sub["split"].fillna(0.0).to_numpy(),
-                                         sub["path_len"].fillna(0.0).to_numpy(),
-                                         trees, depth_limit(int(psi)))
-    c_by_group = {index[g]: average_path_length(int(p)) for g, p in zip(meta[group_col], meta["psi"])}
-    group_index = spark.createDataFrame(
-        [(g, i, c_by_group[i]) for g, i in index.items()],
-        f"{group_col} {dict(stats.dtypes)[group_col]}, gidx int, c_psi double")
-
-    shared = spark.sparkContext.broadcast({g: f.state() for g, f in forests.items()})
-
-    @F.pandas_udf("double")
-    def mean_depth(gidx: pd.Series, *zs: pd.Series) -> pd.Series:
-        x = np.column_stack([s.to_numpy(dtype=np.float64) for s in zs])
-        out = np.empty(len(gidx), dtype=np.float64)
-        g = gidx.to_numpy()
-        for value in np.unique(g):
-            mask = g == value
-            out[mask] = mean_path_length(shared.value[int(value)], x[mask])
-        return pd.Series(out)
-
-    compact = rows.groupBy(group_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
-    scored = (compact.join(group_stats.drop("psi", "pool", "thr"), group_col)
-              .join(F.broadcast(group_index), group_col)
-              .withColumn("path_len", mean_depth(F.col("gidx"), *[z(c) for c in cols]))
-              .withColumn("score", F.when(F.col("c_psi") > 0,
-                                          F.pow(F.lit(2.0), -F.col("path_len") / F.col("c_psi")))
-                          .otherwise(F.lit(0.5)))
+                                 group_cols=[group_col])
+
+    # Distinct feature rows per group (partial aggregation absorbs hot groups),
+    # standardized with the group's statistics and cut into scoring parts.
+    compact = (rows.groupBy(group_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
+               .join(group_stats.drop("pool", "thr"), group_col)
+               .select(group_col, *cols, "_n", "g_n", "psi", *[z(c).alias(f"{c}_z") for c in cols])
+               .persist())
+    parts = (compact.groupBy(group_col).agg(F.count(F.lit(1)).alias("_k"))
+             .select(group_col, F.ceil(F.col("_k") / F.lit(ROWS_PER_SCORING_CALL))
+                     .cast("int").alias("_parts")))
+    part_of = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_parts")).cast("int")
+    compact_parts = (compact.join(parts, group_col)
+                     .withColumn("_part", part_of).drop("_parts"))
+    node_parts = (nodes.join(parts, group_col)
+                  .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+                  .drop("_parts"))
+    scored = (compact_parts.groupBy(group_col, "_part")
+              .cogroup(node_parts.groupBy(group_col, "_part"))
+              .applyInPandas(_group_scorer(group_col, cols, trees),
+                             _scored_schema(compact, group_col, cols))
               .persist())
     # Filled once here, so the cut-off and the labels below do not both run the forest.
     distinct_rows = scored.count()
+    compact.unpersist()
+    ranked.unpersist()
     q = _exact_fraction(contamination)
     rank_g = F.expr(f"-floor((-(g_n - 1) * {q[0]}) / {q[1]})")
     run = (Window.partitionBy(group_col).orderBy("path_len")
@@ -574,6 +562,35 @@ def run_grouped_detector(features: DataFrame, group_col: str,
     return rows.join(labelled_compact, [group_col, *cols])
 
 
+def _scored_schema(compact: DataFrame, group_col: str, cols: tuple[str, ...]) -> str:
+    types = dict(compact.dtypes)
+    fields = [f"{c} {types[c]}" for c in (group_col, *cols)]
+    return ", ".join(fields + ["_n bigint", "g_n bigint", "path_len double", "score double"])
+
+
+def _group_scorer(group_col: str, cols: tuple[str, ...], trees: int):
+    """Scores one part of one group's distinct feature rows with that group's trees."""
+    names = list(cols)
+    z_cols = [f"{c}_z" for c in cols]
+
+    def score(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        out = rows[[group_col, *names, "_n", "g_n"]].copy()
+        if rows.empty:
+            return out.assign(path_len=[], score=[])
+        psi = int(rows["psi"].iloc[0])
+        fidx = [names.index(f) if isinstance(f, str) else -1 for f in nodes["feature"]]
+        forest = ForestArrays(nodes["tree_id"].to_numpy(), nodes["node_id"].to_numpy(), fidx,
+                              nodes["split"].fillna(0.0).to_numpy(),
+                              nodes["path_len"].fillna(0.0).to_numpy(), trees, depth_limit(psi))
+        path_len = forest.mean_path_length(rows[z_cols].to_numpy(dtype=np.float64))
+        c_psi = average_path_length(psi)
+        out["path_len"] = path_len
+        out["score"] = np.power(2.0, -path_len / c_psi) if c_psi > 0 else 0.5
+        return out
+
+    return score
+
+
 def _exact_fraction(share: float) -> tuple[int, int]:
     from fractions import Fraction
     q = Fraction(str(share))

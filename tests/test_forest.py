@@ -175,6 +175,23 @@ def test_grouped_detector_is_per_group(spark):
     assert sorted(alone[alone.anomaly == -1].line_id) == sorted(g1[g1.anomaly == -1].line_id)
 
 
+def test_grouped_scoring_parts_do_not_change_results(spark, monkeypatch):
+    a = planted(spark).withColumn("source_id", F.lit(1))
+    b = planted(spark, normal=400, odd=3).withColumn("source_id", F.lit(2)) \
+        .withColumn("line_id", F.col("line_id") + 10_000)
+    both = a.unionByName(b)
+    cols = ["source_id", "line_id", "score", "anomaly"]
+    whole = forest.run_grouped_detector(both, "source_id").select(cols).toPandas()
+    # Two distinct feature rows per scoring call: every group is cut into many parts.
+    monkeypatch.setattr(forest, "ROWS_PER_SCORING_CALL", 2)
+    split = forest.run_grouped_detector(both, "source_id").select(cols).toPandas()
+    whole = whole.sort_values("line_id").reset_index(drop=True)
+    split = split.sort_values("line_id").reset_index(drop=True)
+    assert len(whole) == 1403
+    assert (whole.anomaly == split.anomaly).all()
+    assert np.allclose(whole.score, split.score, rtol=0, atol=1e-12)
+
+
 def test_stored_model_reproduces_labels(spark, data_root, scratch):
     base = f"{data_root}/sf0.001"
     feats = jobs.persisted_features(spark, base)
