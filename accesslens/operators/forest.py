@@ -381,6 +381,23 @@ class Detection:
     def labelled(self) -> DataFrame:
         return self.scored.rows.withColumn("anomaly", self.model.label(F.col("path_len")))
 
+    def label_rows(self, rows: DataFrame) -> DataFrame:
+        """Another table with the same feature columns (for example the same
+        lines with their times), with ``score`` and ``anomaly`` on every row.
+
+        With the distinct feature rows scored, their scores (an already
+        size-checked table) are broadcast and joined; otherwise each row is
+        scored in place.
+        """
+        cols = list(self.model.features)
+        if self.scored.weight_col is not None:
+            scores = self.scored.weighted.select(*cols, "path_len", "score")
+            labelled = rows.join(F.broadcast(scores), on=cols, how="inner")
+        else:
+            labelled = score_rows(rows, self.model)
+        return (labelled.withColumn("anomaly", self.model.label(F.col("path_len")))
+                .drop("path_len"))
+
     def flag(self, rows: DataFrame) -> DataFrame:
         """Flagged rows of another table with the same feature columns (for
         example the same lines with more context), with their ``score``.

@@ -344,6 +344,22 @@ def anomalies_by_ip(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("flagged") > 0))
 
 
+def anomalies_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged lines per real-time UTC hour next to all parsed lines of that hour.
+
+    Every hour holding at least one parsed line appears, with ``flagged`` 0
+    when none was flagged, so bursts such as night-time scanner runs stand
+    out against the hour's traffic.  The lines are parsed once for the report
+    and labelled with the scores of their distinct feature rows.
+    """
+    det = detection(spark, base_dir)
+    timed = log_features(parsed_lines(spark, base_dir), keep=["ts"])
+    return (det.label_rows(timed)
+            .groupBy(aggregates.hour_start("ts").alias("hour_start"))
+            .agg(F.sum((F.col("anomaly") == -1).cast("long")).alias("flagged"),
+                 F.count(F.lit(1)).alias("total")))
+
+
 def flagged_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct flagged feature rows with how many lines share each and their score."""
     det = detection(spark, base_dir)

@@ -133,6 +133,14 @@ def stream_parse_rate_by_sender(spark: SparkSession, base_dir: str) -> DataFrame
                        live.parse_rate_by_sender(feed(spark, base_dir)))
 
 
+def stream_flagged_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running count of flagged live records per sending host, next to the
+    records scored from it, with a model fitted once on the stored history."""
+    model = frozen_model(spark, base_dir)
+    detected = live.stream_detect(live.stream_log_features(feed(spark, base_dir)), model)
+    return _counts_job(spark, "stream_flagged_by_sender", live.flagged_by_sender(detected))
+
+
 def parse_syslog_wrapped(datagrams: DataFrame) -> DataFrame:
     """Parse records that may carry a syslog header ('<PRI>host tag: line').
 

@@ -1,9 +1,11 @@
 """Where jobs put the tables they write.
 
 Jobs write under the folder named by ``spark.checkpoint.dir``; on a cluster
-that must be a shared location every executor can reach.  Only a session
-without that setting (a local run or a test) gets a fresh private folder,
-created once per session and registered as its checkpoint folder.
+that must be a shared location every executor can reach.  Only a local-mode
+session without that setting (a local run or a test) gets a fresh private
+folder, created once per session and registered as its checkpoint folder; a
+cluster session without it is refused, since a folder on one machine would
+not survive the loss of that machine or be visible to the executors.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ _CONF = "spark.checkpoint.dir"
 def workspace_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CONF} to a shared folder (for example on HDFS or S3) "
+                             "before running jobs that write tables on a cluster")
         root = tempfile.mkdtemp(prefix="accesslens-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

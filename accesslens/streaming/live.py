@@ -170,3 +170,11 @@ def parse_rate_by_sender(datagrams: DataFrame, pattern: str = ACCESS_LINE_PATTER
         F.sum(F.col("valid_utf8").cast("long")).alias("decoded"),
         F.sum(F.col("reason").isNull().cast("long")).alias("parsed"),
     )
+
+
+def flagged_by_sender(detected: DataFrame) -> DataFrame:
+    """Scored and flagged live records per sending host."""
+    return detected.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.sum((F.col("anomaly") == -1).cast("long")).alias("flagged"),
+    )

@@ -230,3 +230,20 @@ def test_model_statistics_match_fit_scaler(spark, data_root):
     for f, m, s in zip(model.features, model.means, model.scales):
         assert math.isclose(m, direct[f][0], rel_tol=1e-12, abs_tol=1e-12)
         assert math.isclose(s, direct[f][1], rel_tol=1e-12)
+
+
+def test_anomalies_by_hour_matches_labels_and_times(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    labels = jobs.label_anomalies(spark, base).select("line_id", "anomaly").toPandas()
+    times = (jobs.parse_access_log(spark, base)
+             .select("line_id", F.unix_seconds("ts").alias("secs")).toPandas())
+    both = labels.merge(times, on="line_id")
+    assert len(both) == len(times)
+    both["hour"] = both.secs - both.secs % 3600
+    both["flag"] = (both.anomaly == -1).astype(int)
+    expected = sorted((int(h), int(g.flag.sum()), len(g)) for h, g in both.groupby("hour"))
+    got = sorted((int(r.secs), int(r.flagged), int(r.total)) for r in
+                 jobs.anomalies_by_hour(spark, base)
+                 .select(F.unix_seconds("hour_start").alias("secs"), "flagged", "total").collect())
+    assert got == expected
+    assert sum(f for _, f, _ in got) == int((labels.anomaly == -1).sum())

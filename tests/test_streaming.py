@@ -123,3 +123,16 @@ def test_text_line_stream_matches_batch_parse(spark, scratch, model):
     live_jobs.run_to_end(live.start_append(feats, f"{out}/sink", f"{out}/cp"))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/sink").collect())
     assert got == [("10.1.2.3", 10, 1, 200), ("10.1.2.4", 23, 2, 404)]
+
+
+def test_flagged_by_sender_streamed_in_parts_equals_batch(spark, data_root, scratch, model):
+    datagrams = read_table(spark, f"{data_root}/sf0.01", "live_datagrams")
+    scored = live.stream_detect(live.stream_log_features(datagrams), model)
+    batch = rows_of(live.flagged_by_sender(scored).collect())
+    assert sum(r[2] for r in batch) > 0
+    feed = f"{scratch}/feed"
+    write_feed(spark, datagrams, feed, 3)
+    stream = live.read_datagram_stream(spark, feed, max_files_per_trigger=1)
+    counts = live.flagged_by_sender(live.stream_detect(live.stream_log_features(stream), model))
+    live_jobs.run_to_end(live.start_running_counts(counts, f"{scratch}/sink", f"{scratch}/cp"))
+    assert rows_of(spark.read.parquet(f"{scratch}/sink").collect()) == batch
