@@ -155,9 +155,10 @@ def parse_rate_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     per_source = classified.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(F.col("reject_reason").isNull(), 1).otherwise(0)).cast("long").alias("parsed"))
-    # log_sources holds one row per host: a small dimension table.
+    # Both sides hold one row per host; Spark broadcasts the host table only
+    # while its measured size stays under the broadcast threshold.
     hosts = read_table(spark, base_dir, "log_sources").select("source_id", "host")
-    return (per_source.join(F.broadcast(hosts), "source_id", "left")
+    return (per_source.join(hosts, "source_id", "left")
             .select("source_id", "host", "lines", "parsed",
                     (F.col("lines") - F.col("parsed")).alias("rejected")))
 
