@@ -56,6 +56,16 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chars[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20):
+    """The batch in runs of rows whose texts have about ``max_bytes`` together (one row at least)."""
+    _, offsets = string_buffers(batch.column(column))
+    at = 0
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 class Words:
     """The words of each text of a batch: byte spans, hashes and each text's range of words."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.groups import components, links_within_groups
-from accesslens.llm.hashing import Words, mix, ngram_hashes
+from accesslens.llm.hashing import Words, mix, ngram_hashes, text_slices
 from accesslens.llm.tables import read_corpus_table, stored
 
 #: Shingles that one comparison task holds per block.
@@ -98,8 +98,7 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def sign(batches):
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
+            for part in text_slices(batch, "text"):
                 grams, starts = shingle_sets(part.column("text"), words)
                 sizes = np.diff(starts)
                 full = np.flatnonzero(sizes)
@@ -124,8 +123,7 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def to_sets(batches):
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
+            for part in text_slices(batch, "text"):
                 grams, starts = shingle_sets(part.column("text"), words)
                 yield pa.RecordBatch.from_pydict({
                     "grp": part.column("grp"), "node": part.column("node"), "weight": np.ones(len(part), np.int64),
