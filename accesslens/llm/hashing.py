@@ -16,6 +16,12 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+# 0 separator, 1 ASCII letter, 2 other ASCII, 3 apostrophe or part of a longer character
+_CLASSES = np.full(256, 3, np.uint8)
+_CLASSES[:128] = 2
+_CLASSES[[*range(65, 91), *range(97, 123)]] = 1
+_CLASSES[ord("'")] = 3
+_CLASSES[_SEPARATOR] = 0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -67,9 +73,13 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20):
 
 
 class Words:
-    """The words of each text of a batch: byte spans, hashes and each text's range of words."""
+    """The words of each text of a batch: byte spans, hashes and each text's range of words.
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    ``lower`` ignores the case of ASCII letters; ``cut`` also ends a word between
+    an ASCII letter and any other ASCII character except the apostrophe.
+    """
+
+    def __init__(self, column: pa.Array, lower: bool = False, cut: bool = False):
         chars, offsets = string_buffers(column)
         if lower:
             chars = _LOWER[chars]
@@ -82,6 +92,11 @@ class Words:
         last = inside[:-1] & ~inside[1:]
         tails = offsets[1:][offsets[:-1] < offsets[1:]] - 1
         last[tails] = inside[tails]
+        if cut and len(chars):
+            kind = _CLASSES[chars]
+            joint = kind[1:] * kind[:-1] == 2
+            first[1:] |= joint
+            last[:-1] |= joint
         self.chars, self.offsets = chars, offsets
         self.starts = np.flatnonzero(first)
         self.ends = np.flatnonzero(last) + 1
