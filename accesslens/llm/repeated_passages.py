@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.hashing import Words, mix, ngram_hashes, text_slices
+from accesslens.llm.sketches import in_plane, merged_plane
 from accesslens.llm.tables import read_corpus_table
 
 #: Windows held in a task before they are passed on.
 PENDING_WINDOWS = 1 << 22
-SKETCH_ROWS = 2
-_SEGMENT_BYTES = 1 << 17
 _INDEX_BITS = np.uint64(24)
 
 
@@ -66,69 +65,6 @@ class Windows:
         return first, (second >> np.uint64(32)).astype(np.uint32)
 
 
-def sketch_cells(hashes: np.ndarray, row: int, width: int) -> np.ndarray:
-    return (mix(hashes, 10 + row) & np.uint64(width - 1)).astype(np.int64) + row * width
-
-
-class CountMin:
-    """A count-min sketch whose counters stop at two, kept as two bit planes."""
-
-    def __init__(self, bits: int):
-        self.width = (1 << bits) // SKETCH_ROWS
-        self.planes = np.zeros((2, (1 << bits) // 8), np.uint8)
-
-    def add(self, hashes: np.ndarray) -> None:
-        for row in range(SKETCH_ROWS):
-            cells, times = np.unique(sketch_cells(hashes, row, self.width), return_counts=True)
-            byte, bit = cells >> 3, (1 << (cells & 7)).astype(np.uint8)
-            again = (times > 1) | (self.planes[0][byte] & bit > 0)
-            np.bitwise_or.at(self.planes[1], byte[again], bit[again])
-            np.bitwise_or.at(self.planes[0], byte, bit)
-
-    def segments(self):
-        """Compressed pieces of both planes; pieces without any count are left out."""
-        for k, at in enumerate(range(0, self.planes.shape[1], _SEGMENT_BYTES)):
-            piece = self.planes[:, at:at + _SEGMENT_BYTES]
-            if piece[0].any():
-                yield k, pa.compress(piece.tobytes(), "zstd", asbytes=True)
-
-
-def merge_segments(pieces: list[bytes], size: int) -> np.ndarray:
-    once = twice = np.zeros(size, np.uint8)
-    for piece in pieces:
-        a, b = np.frombuffer(pa.decompress(piece, 2 * size, "zstd"), np.uint8).reshape(2, size)
-        once, twice = once | a, twice | b | (once & a)
-    return twice
-
-
-def repeated_anchor_filter(rows: DataFrame, length: int, gram: int, sketch_bits: int) -> np.ndarray:
-    """Plane of the sketch cells counted at least twice, merged over all partitions.
-
-    It has ``2**(sketch_bits - 3)`` bytes whatever the corpus, so it can be broadcast.
-    """
-    size = min(_SEGMENT_BYTES, (1 << sketch_bits) // 8)
-
-    def count(batches):
-        sketch = CountMin(sketch_bits)
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                found = Windows(part.column("text"), length, gram)
-                sketch.add(found.anchor_hashes[found.anchors])
-        for k, piece in sketch.segments():
-            yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()), "piece": pa.array([piece], pa.binary())})
-
-    def merge(table: pa.Table) -> pa.Table:
-        twice = merge_segments(table["piece"].to_pylist(), size)
-        return pa.table({"segment": table["segment"][:1], "piece": pa.array([twice.tobytes()], pa.binary())})
-
-    merged = (rows.select("text").mapInArrow(count, "segment int, piece binary")
-              .groupBy("segment").applyInArrow(merge, "segment int, piece binary"))
-    plane = np.zeros((1 << sketch_bits) // 8, np.uint8)
-    for segment, piece in merged.collect():
-        plane[segment * size:(segment + 1) * size] = np.frombuffer(piece, np.uint8)
-    return plane
-
-
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 35,
                              gram: int = 8, sketch_bits: int = 28) -> DataFrame:
     """One row per document: ``id_col, n_words, n_removed, kept_sha256, kept_text``.
@@ -147,7 +83,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    plane = spark.sparkContext.broadcast(repeated_anchor_filter(rows, length, gram, sketch_bits))
+
+    def anchors(texts: pa.Array) -> np.ndarray:
+        found = Windows(texts, length, gram)
+        return found.anchor_hashes[found.anchors]
+
+    plane = spark.sparkContext.broadcast(merged_plane(rows.select("text"), anchors, sketch_bits, 2))
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def candidates(batches):
@@ -155,10 +96,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 found = Windows(part.column("text"), length, gram)
-                maybe = np.ones(len(found.anchors), bool)
-                for row in range(SKETCH_ROWS):
-                    cells = sketch_cells(found.anchor_hashes[found.anchors], row, (1 << sketch_bits) // SKETCH_ROWS)
-                    maybe &= (twice[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
+                maybe = in_plane(twice, found.anchor_hashes[found.anchors])
                 at = np.flatnonzero(np.repeat(maybe, np.diff(np.append(found.anchors, len(found.starts)))))
                 if not len(at):
                     continue
