@@ -24,6 +24,9 @@ GRAM_BITS = 14
 SAMPLE_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 32
 RIDGE = 1e-2
+#: Texts are compared in pieces of this size, since a very long text holds almost every n-gram.
+PIECE_BYTES = 2048
+PIECES_AT_ONCE = 512
 
 # Bytes as the kernel sees them: lower-case letters and bytes of longer characters; all else is a gap.
 _LETTERS = np.full(256, 0x20, np.uint8)
@@ -31,17 +34,27 @@ _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
 
 
-def gram_presence(texts: pa.Array) -> np.ndarray:
-    """One row of 0 and 1 per text: which hashed n-grams it holds."""
-    chars, offsets = string_buffers(texts)
-    chars = _LETTERS[chars].astype(np.uint32)
-    row = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    present = np.zeros((len(texts), 1 << GRAM_BITS), np.float32)
+def text_pieces(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each text into equal pieces of about ``PIECE_BYTES``: their bounds, and each text's first piece."""
+    sizes = np.diff(offsets)
+    counts = np.maximum(1, -(-sizes // PIECE_BYTES))
+    first = np.concatenate([[0], np.cumsum(counts)])
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    starts = offsets[owner] + sizes[owner] * (np.arange(len(owner)) - first[owner]) // counts[owner]
+    return np.append(starts, offsets[-1]), first
+
+
+def gram_presence(chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of 0 and 1 per piece: which hashed n-grams it holds."""
+    chars = _LETTERS[chars[bounds[0]:bounds[-1]]].astype(np.uint32)
+    pieces = len(bounds) - 1
+    row = np.repeat(np.arange(pieces), np.diff(bounds))
+    present = np.zeros((pieces, 1 << GRAM_BITS), np.float32)
     flat, code = present.reshape(-1), np.zeros(len(chars), np.uint32)
     for n in range(1, MAX_GRAM + 1):
-        code = code[:len(chars) - n + 1] * np.uint32(256) + chars[n - 1:]
-        if not len(code):
+        if len(chars) < n:
             break
+        code = code[:len(chars) - n + 1] * np.uint32(256) + chars[n - 1:]
         inside = row[:len(code)] == row[n - 1:]
         cell = (code + np.uint32(n << 28)) * np.uint32(2654435769) >> np.uint32(32 - GRAM_BITS)
         flat[(row[:len(code)] << GRAM_BITS)[inside] + cell[inside]] = 1
@@ -63,10 +76,16 @@ class LanguageModel:
     landmarks: np.ndarray  # n-grams x landmarks, columns of unit length
     weights: np.ndarray    # landmarks x languages
 
-    def scores(self, present: np.ndarray) -> np.ndarray:
-        """About 1 for the text's language and 0 for others."""
-        norm = np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
-        return (present @ self.landmarks) / norm @ self.weights
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Mean over each text's pieces: about 1 for its language and 0 for others."""
+        chars, offsets = string_buffers(texts)
+        bounds, first = text_pieces(offsets)
+        found = []
+        for at in range(0, len(bounds) - 1, PIECES_AT_ONCE):
+            present = gram_presence(chars, bounds[at:at + PIECES_AT_ONCE + 1])
+            norm = np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
+            found.append((present @ self.landmarks) / norm @ self.weights)
+        return np.add.reduceat(np.concatenate(found), first[:-1]) / np.diff(first)[:, None]
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
@@ -83,7 +102,10 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def to_bits(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                bits = np.packbits(gram_presence(part.column("text")) > 0, axis=1)
+                chars, offsets = string_buffers(part.column("text"))
+                bounds, first = text_pieces(offsets)
+                one = first[:-1] + part.column("place").to_numpy() % np.diff(first)  # one piece of each text
+                bits = [np.packbits(gram_presence(chars, bounds[i:i + 2]) > 0) for i in one]
                 keep = pa.array(has_letters(part.column("text")))
                 yield pa.RecordBatch.from_pydict({"label": part.column("label"), "place": part.column("place"),
                                                   "bits": pa.array([b.tobytes() for b in bits], pa.binary())}).filter(keep)
@@ -119,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
             for part in text_slices(batch, "text"):
                 pred, score = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
                 if known:
-                    found = known.scores(gram_presence(part.column("text")))
+                    found = known.scores(part.column("text"))
                     sure = has_letters(part.column("text"))
                     pred[sure] = np.array(known.languages, object)[found.argmax(1)][sure]
                     score[sure] = np.clip(found.max(1), 0, 1)[sure]
