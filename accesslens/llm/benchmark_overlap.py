@@ -29,13 +29,17 @@ def allowed_edits(n_words, max_edits: float):
 
 
 def head_lengths(longest: int, min_words: int) -> list[int]:
-    """Window lengths, each a fifth longer than the last; an item uses the longest that it fills."""
+    """Window lengths up to ``longest``, each about 30 percent longer than the last."""
     out = [min_words]
-    while out[-1] * 6 // 5 + 1 <= longest:
-        out.append(out[-1] * 6 // 5 + 1)
+    while next_length(out[-1]) <= longest:
+        out.append(next_length(out[-1]))
     return out
 
 
+def next_length(length: int) -> int:
+    return length * 13 // 10 + 1
+
+
 def walk_keys(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """``WALKS`` keys of each run of ``length`` word hashes from ``starts``.
 
@@ -87,34 +91,47 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     An item is found where a passage differs from it by at most ``max_edits`` of its
     words, ASCII case ignored; ``start_word`` is the best such place (the first of
     equals).  A window is looked at only if it holds as many of the benchmark's
-    three-word runs as that many edits must leave whole, which loses nothing.  Of
-    the windows within the limit more than 99 % then meet their item under some key.
+    three-word runs as that many edits must leave whole, and some key of the
+    benchmark, which loses nothing.  Of the windows within the limit more than 99 % then meet their item under some key.
 
     Items of fewer than ``min_words`` words, null texts and null ids find nothing.
     """
     def word_hashes(batches):
         for batch in batches:
-            words = Words(batch.column("text"), lower=True)
-            yield pa.RecordBatch.from_pydict({"item": batch.column("item"), "n": words.counts.astype(np.int64), "words": pa.array(
-                [words.hashes[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:])], pa.binary())})
+            for part in text_slices(batch, "text"):
+                words = Words(part.column("text"), lower=True)
+                heads = [head_lengths(n, min_words)[-1] for n in words.counts.tolist()]
+                yield pa.RecordBatch.from_pydict({
+                    "item": part.column("item"), "n": words.counts.astype(np.int64), "head": pa.array(heads, pa.int64()),
+                    "words": pa.array([words.hashes[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:])], pa.binary())})
 
     item_texts = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text"))
-    known = stored(item_texts.where("item is not null").mapInArrow(word_hashes, "item long, n long, words binary")
+    known = stored(item_texts.where("item is not null").mapInArrow(word_hashes, "item long, n long, head long, words binary")
                    .where(F.col("n") >= min_words), "benchmark-items")
     spark = docs.sparkSession
-    lengths = head_lengths(known.agg(F.max("n")).first()[0] or 0, min_words)
+    lengths = sorted(r[0] for r in known.select("head").distinct().collect())
 
     def grams(texts: pa.Array) -> np.ndarray:
         return ngram_hashes(Words(texts, lower=True).hashes, GRAM)
 
-    plane = spark.sparkContext.broadcast(merged_plane(item_texts.select("text"), grams, filter_bits, 1))
+    def keys_of_items(texts: pa.Array) -> np.ndarray:
+        words = Words(texts, lower=True)
+        heads = np.array([head_lengths(n, min_words)[-1] for n in words.counts.tolist()])
+        use = words.counts >= min_words
+        found = np.zeros((len(texts), WALKS), np.uint64)
+        for length in np.unique(heads[use]):
+            at = np.flatnonzero(use & (heads == length))
+            found[at] = walk_keys(words.hashes, words.bounds[at], length)
+        return found
+
+    gram_plane = spark.sparkContext.broadcast(merged_plane(item_texts.select("text"), grams, filter_bits, 1))
+    key_plane = spark.sparkContext.broadcast(merged_plane(item_texts.select("text"), lambda t: keys_of_items(t).ravel(), filter_bits, 1))
 
     def item_keys(batches):
         for batch in batches:
-            for item, n, words in zip(*(batch.column(c).to_pylist() for c in ("item", "n", "words"))):
-                length = max(x for x in lengths if x <= n)
-                keys = walk_keys(np.frombuffer(words, np.uint64), np.zeros(1, np.int64), length)[0]
-                yield pa.RecordBatch.from_pydict({"item": np.full(WALKS, item), "key": keys.view(np.int64)})
+            for part in text_slices(batch, "text"):
+                yield pa.RecordBatch.from_pydict({"item": part.column("item").take(pa.array(np.repeat(np.arange(len(part)), WALKS))),
+                                                  "key": keys_of_items(part.column("text")).ravel().view(np.int64)})
 
     def windows(batches):
         for batch in batches:
@@ -123,23 +140,25 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                 hashes = words.hashes
                 hits = np.zeros(len(hashes) + 1, np.int64)
                 runs = ngram_hashes(hashes, GRAM)
-                hits[1:len(runs) + 1] = in_plane(plane.value, runs)
+                hits[1:len(runs) + 1] = in_plane(gram_plane.value, runs)
                 hits = np.cumsum(hits)
                 rows = np.repeat(np.arange(len(part)), words.counts)
                 ends = words.bounds[1:][rows]
+                starts = np.arange(len(hashes))
                 for length in lengths:
-                    longest = length * 6 // 5 + 1
+                    longest = next_length(length)
                     span = longest + int(allowed_edits(longest, max_edits))
                     whole = length - GRAM + 1 - GRAM * int(allowed_edits(length, max_edits))
-                    starts = np.arange(len(hashes))
                     reach = np.minimum(starts + span, ends)
                     at = np.flatnonzero(hits[reach] - hits[starts] >= max(1, whole))
+                    keys = walk_keys(hashes, at, length)
+                    met = in_plane(key_plane.value, keys.ravel()).reshape(keys.shape)
+                    at, keys, met = (x[met.any(1)] for x in (at, keys, met))
                     if len(at):
-                        keys = walk_keys(hashes, at, length)
                         yield pa.RecordBatch.from_pydict({
                             "id": part.column("id").take(pa.array(rows[at])), "start": at - words.bounds[rows[at]],
                             "words": pa.array([hashes[a:b].tobytes() for a, b in zip(at, reach[at])], pa.binary()),
-                            "keys": pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), WALKS).cast(pa.list_(pa.int64()))})
+                            "keys": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(met.sum(1))]).astype(np.int32), keys[met].view(np.int64))})
 
     def verify(batches):
         for batch in batches:
@@ -154,8 +173,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
     near = stored(rows.mapInArrow(windows, "id long, start long, words binary, keys array<long>"), "benchmark-windows")
-    pairs = (near.select("id", "start", F.size("keys").alias("n"), F.explode("keys").alias("key"))
-             .join(known.mapInArrow(item_keys, "item long, key long"), "key").select("id", "start", "item").distinct())
+    pairs = (near.select("id", "start", F.explode("keys").alias("key"))
+             .join(item_texts.where("item is not null").mapInArrow(item_keys, "item long, key long"), "key").select("id", "start", "item").distinct())
     places = near.select("id", "start", "words").groupBy("id", "start").agg(F.max_by("words", F.length("words")).alias("words"))
     found = (pairs.join(places, ["id", "start"]).join(known.selectExpr("item", "words item_hashes"), "item")
              .select("id", "item", "start", "words", "item_hashes")
