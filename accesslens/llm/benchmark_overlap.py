@@ -51,7 +51,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     words = np.append(words, _END)
     for walk in range(WALKS):
         rng = np.random.default_rng([length, walk])
-        noted = np.sort(rng.choice(2 * length, SAMPLES, replace=False))
+        noted = np.sort(rng.choice(3 * length // 2, SAMPLES, replace=False))  # later steps would be past the end
         at, key = starts.copy(), np.full(len(starts), length * WALKS + walk, np.uint64)
         for step in range(noted[-1] + 1):
             word = np.where(at < last, words[np.minimum(at, len(words) - 1)], _END)
