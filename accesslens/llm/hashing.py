@@ -76,7 +76,7 @@ class Words:
     """The words of each text of a batch: byte spans, hashes and each text's range of words.
 
     ``lower`` ignores the case of ASCII letters; ``cut`` also ends a word between
-    an ASCII letter and any other ASCII character except the apostrophe.
+    a letter below U+0100 and any other ASCII character except the apostrophe.
     """
 
     def __init__(self, column: pa.Array, lower: bool = False, cut: bool = False):
@@ -94,6 +94,8 @@ class Words:
         last[tails] = inside[tails]
         if cut and len(chars):
             kind = _CLASSES[chars]
+            latin = np.flatnonzero((chars[:-1] == 0xC3) & (chars[1:] & 0xDF != 0x97))  # the letters from U+00C0 to U+00FF
+            kind[latin] = kind[latin + 1] = 1
             joint = kind[1:] * kind[:-1] == 2
             first[1:] |= joint
             last[:-1] |= joint

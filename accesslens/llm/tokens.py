@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from accesslens.llm.hashing import Words
 
 #: Distinct pieces a worker remembers before it starts afresh.
-MAX_PIECES = 1 << 20
+MAX_PIECES = 1 << 21
 
 
 class TokenEncoder:
