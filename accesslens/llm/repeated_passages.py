@@ -122,11 +122,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         at = order[many[run]]
         at = at[~sure[at]]
         known = [np.concatenate([np.frombuffer(x, t) for x in table[c].to_pylist()]) for c, t in (("known_ids", "i8"), ("known_place", "u4"))]
-        return by_document(np.concatenate([ids[at], known[0]]), np.concatenate([place[at], known[1]]))
+        return by_home(np.concatenate([ids[at], known[0]]), np.concatenate([place[at], known[1]]), buckets)
+
+    def gather(table: pa.Table) -> pa.Table:
+        return by_document(*(np.concatenate([np.frombuffer(x, t) for x in table[c].to_pylist()]) for c, t in (("ids", "i8"), ("places", "u4"))))
 
     packed = "bucket int, first binary, second binary, ids binary, place binary, sure binary, known_ids binary, known_place binary"
-    repeated = (rows.mapInArrow(candidates, packed).groupBy("bucket").applyInArrow(group, "id long, places binary")
-                .groupBy("id").agg(F.collect_list("places").alias("places")))
+    repeated = (rows.mapInArrow(candidates, packed).groupBy("bucket").applyInArrow(group, "home int, ids binary, places binary")
+                .groupBy("home").applyInArrow(gather, "id long, places binary"))
 
     def cut(batches):
         for batch in batches:
@@ -135,10 +138,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 words = Words(texts)
                 marks = np.zeros(len(words.starts) + length + 1, np.int64)
                 for at, places in zip(words.bounds, part.column("places").to_pylist()):
-                    for piece in places or ():
-                        places_here = at + np.frombuffer(piece, np.uint32).astype(np.int64)
-                        np.add.at(marks, places_here, 1)
-                        np.add.at(marks, places_here + length, -1)
+                    if places:  # each start occurs once
+                        starts = at + np.frombuffer(places, np.uint32).astype(np.int64)
+                        marks[starts] += 1
+                        marks[starts + length] -= 1
                 kept = np.cumsum(marks)[:len(words.starts)] == 0
                 chars = np.zeros(len(words.chars) + 1, np.int8)
                 chars[words.starts[kept]] += 1
@@ -175,7 +178,7 @@ def passed_on(pending: list[tuple], buckets: int):
     sent = np.zeros(len(order), bool)
     sent[order[heads]] = True
     bucket = (first % np.uint64(buckets)).astype(np.int64)
-    home = (mix(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    home = homes(ids, buckets)
     sent, known = np.flatnonzero(sent), np.flatnonzero(known)
     sent, known = sent[np.argsort(bucket[sent], kind="stable")], known[np.argsort(home[known], kind="stable")]
     a = np.searchsorted(bucket[sent], np.arange(buckets + 1))
@@ -190,6 +193,19 @@ def passed_on(pending: list[tuple], buckets: int):
                     ("sure", sure[s]), ("known_ids", ids[w]), ("known_place", place[w]))}})
 
 
+def homes(ids: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket in which the repeated places of each document come together."""
+    return (mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+
+def by_home(ids: np.ndarray, place: np.ndarray, buckets: int) -> pa.Table:
+    home = homes(ids, buckets)
+    order = np.argsort(home, kind="stable")
+    found, starts = np.unique(home[order], return_index=True)
+    return pa.table({"home": pa.array(found, pa.int32()), **{
+        c: pa.array([x.tobytes() for x in np.split(v[order], starts[1:])][:len(found)], pa.binary()) for c, v in (("ids", ids), ("places", place))}})
+
+
 def by_document(ids: np.ndarray, place: np.ndarray) -> pa.Table:
     order = np.argsort(ids, kind="stable")
     ids, place = ids[order], place[order]
