@@ -55,12 +55,12 @@ def local_components(linked: np.ndarray) -> np.ndarray:
     return label
 
 
-def links_within_groups(members: DataFrame, linked: Callable[[pa.Array], np.ndarray],
+def links_within_groups(members: DataFrame, payloads: DataFrame, linked: Callable[[pa.Array], np.ndarray],
                         block_size: int) -> DataFrame:
     """Compare all members of each group; ``(node, n_links, other)`` partial rows.
 
-    ``members(grp, node, weight, size, payload)``: ``linked`` maps a column of
-    payloads to their square link matrix.  A group is cut into blocks by a hash
+    ``members(grp, node, weight, size)`` and ``payloads(node, payload)``: ``linked``
+    maps a column of payloads to their square link matrix.  A group is cut into blocks by a hash
     of the node so that a block's ``size`` sums to about ``block_size``; each
     task compares two blocks, so neither memory nor one task's work grows with
     the group.  ``n_links`` adds up the weights of the members linked in that
@@ -71,7 +71,8 @@ def links_within_groups(members: DataFrame, linked: Callable[[pa.Array], np.ndar
     placed = (members.join(groups, "grp")
               .withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .selectExpr("grp", "least(own, other) i", "greatest(own, other) j", "own", "node", "weight", "payload"))
+              .selectExpr("grp", "least(own, other) i", "greatest(own, other) j", "own", "node", "weight")
+              .join(payloads, "node"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("node")

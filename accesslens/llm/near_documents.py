@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.groups import components, links_within_groups
 from accesslens.llm.hashing import Words, mix, ngram_hashes, text_slices
+from accesslens.llm.sketches import id_filter
 from accesslens.llm.tables import read_corpus_table, stored
 
 #: Shingles that one comparison task holds per block.
@@ -126,8 +127,7 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for part in text_slices(batch, "text"):
                 grams, starts = shingle_sets(part.column("text"), words)
                 yield pa.RecordBatch.from_pydict({
-                    "grp": part.column("grp"), "node": part.column("node"), "weight": np.ones(len(part), np.int64),
-                    "size": np.diff(starts).astype(np.int64),
+                    "node": part.column("node"),
                     "payload": pa.array([grams[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())})
 
     def linked(payload: pa.Array) -> np.ndarray:
@@ -136,9 +136,10 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         common = overlaps(sets)
         return 100 * common >= min_similarity * (sizes[:, None] + sizes[None, :] - common)
 
-    members = (rows.join(groups, "node").selectExpr("component grp", "node", "text")
-               .mapInArrow(to_sets, "grp long, node long, weight long, size long, payload binary"))
-    found = links_within_groups(members, linked, BLOCK_SHINGLES)
+    members = classes.join(groups, "node").selectExpr("component grp", "node", "1L weight", "n_shingles size")
+    in_groups = id_filter(groups.select("node"))
+    sets = rows.where(in_groups(F.col("node"))).mapInArrow(to_sets, "node long, payload binary")
+    found = links_within_groups(members, sets, linked, BLOCK_SHINGLES)
     exact = components(found.selectExpr("node a", "other b"))
     per_class = (classes.select("mark", "node").join(exact, "node", "left")
                  .selectExpr("mark", "coalesce(component, node) component_id"))

@@ -106,8 +106,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             out[np.ix_(at, at)] = x @ x.T >= min_cosine
         return out
 
-    members = distinct.join(groups, "node").selectExpr("component grp", "node", "weight", "size(v) size", "v payload")
-    found = stored(links_within_groups(members, linked, BLOCK_COMPONENTS), "vector-links")
+    members = distinct.join(groups, "node").selectExpr("component grp", "node", "weight", "size(v) size")
+    found = stored(links_within_groups(members, distinct.selectExpr("node", "v payload"), linked, BLOCK_COMPONENTS), "vector-links")
     exact = components(found.selectExpr("node a", "other b"))
     per_class = (classes.join(found.groupBy(F.col("node").alias("rep")).agg(F.sum("n_links").alias("n")), "rep", "left")
                  .join(exact.withColumnRenamed("node", "rep"), "rep", "left")

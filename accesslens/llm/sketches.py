@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from accesslens.llm.hashing import mix, text_slices
 
@@ -50,8 +52,8 @@ def merge_segments(pieces: list[bytes], size: int) -> np.ndarray:
     return np.stack([once, twice])
 
 
-def merged_plane(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], sketch_bits: int, times: int) -> np.ndarray:
-    """Bits of the cells that the hashes of all ``texts(text)`` reach at least ``times`` (1 or 2) times.
+def merged_plane(rows: DataFrame, hashes: Callable[[pa.Array], np.ndarray], sketch_bits: int, times: int) -> np.ndarray:
+    """Bits of the cells that the hashes of a one-column table reach at least ``times`` (1 or 2) times.
 
     It has ``2**(sketch_bits - 3)`` bytes whatever the input, so it can be broadcast.
     """
@@ -60,8 +62,8 @@ def merged_plane(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], ske
     def count(batches: Iterator[pa.RecordBatch]):
         sketch = CountMin(sketch_bits)
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                sketch.add(hashes(part.column("text")))
+            for part in text_slices(batch, "text") if batch.schema.names == ["text"] else [batch]:
+                sketch.add(hashes(part.column(0)))
         for k, piece in sketch.segments():
             yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()), "piece": pa.array([piece], pa.binary())})
 
@@ -69,7 +71,7 @@ def merged_plane(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray], ske
         plane = merge_segments(table["piece"].to_pylist(), size)[times - 1]
         return pa.table({"segment": table["segment"][:1], "piece": pa.array([plane.tobytes()], pa.binary())})
 
-    merged = (texts.mapInArrow(count, "segment int, piece binary")
+    merged = (rows.mapInArrow(count, "segment int, piece binary")
               .groupBy("segment").applyInArrow(merge, "segment int, piece binary"))
     plane = np.zeros((1 << sketch_bits) // 8, np.uint8)
     for segment, piece in merged.collect():
@@ -84,3 +86,26 @@ def in_plane(plane: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         cells = sketch_cells(hashes, row, 8 * len(plane) // SKETCH_ROWS)
         found &= (plane[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
     return found
+
+
+def id_filter(ids: DataFrame, sketch_bits: int = 26) -> Callable[[Column], Column]:
+    """A test of a column that is true for all values of the one-column table ``ids`` and for few others.
+
+    Its size is fixed, so it can run where a large table is read, before a join moves rows.
+    """
+    def hashes(column: pa.Array) -> np.ndarray:
+        return mix(column.drop_null().to_numpy().astype(np.int64).view(np.uint64))
+
+    plane = ids.sparkSession.sparkContext.broadcast(merged_plane(ids, hashes, sketch_bits, 1))
+
+    @F.pandas_udf("boolean")
+    def known(values: pd.Series) -> pd.Series:
+        return pd.Series(in_plane(plane.value, mix(values.to_numpy(np.int64).view(np.uint64))))
+
+    return lambda column: known(F.coalesce(column.cast("long"), F.lit(0)))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the rows whose id is in ``ids(id_col)``; only rows that may be in it are joined."""
+    known = id_filter(ids.select(id_col))
+    return docs.where(~known(F.col(id_col))).union(docs.where(known(F.col(id_col))).join(ids, id_col, "left_anti").select(docs.columns))
