@@ -14,6 +14,7 @@ from accesslens.llm.languages import UNKNOWN, fit_languages, identify_languages
 from accesslens.llm.near_documents import near_documents
 from accesslens.llm.packing import default_tokenizer, pack_documents
 from accesslens.llm.personal_data import find_personal_data
+from accesslens.llm.sketches import without_ids
 from accesslens.llm.tables import read_corpus_table, stored
 
 
@@ -25,13 +26,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-equal ones."""
-    return docs.join(near_documents(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, stored(near_documents(docs).where("not kept").select("doc_id"), "near-copies"), "doc_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, exactly or with a few words changed."""
     found = benchmark_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, stored(found.select("doc_id").distinct(), "benchmark-copies"), "doc_id")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
