@@ -25,7 +25,6 @@ Spark ML has no Isolation Forest, so the model is built from DataFrame steps:
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass, field, replace
 
@@ -43,15 +42,12 @@ from accesslens.functions.isolation import (
 )
 from accesslens.operators.features import FEATURES
 from accesslens.operators.quantile import exact_rank, value_at_rank
-from accesslens.operators.scaling import ScalerStats, scaler_stats, standardize
+from accesslens.operators.scaling import ScalerStats, standardize
 
 DEFAULT_SEED = 7
 DEFAULT_TREES = 100
 DEFAULT_MAX_SAMPLES = 256
 DEFAULT_CONTAMINATION = 0.01
-# Largest number of distinct feature rows that is scored once and broadcast
-# back to all rows; above it each row is scored where it lies.
-BROADCAST_FEATURE_ROWS = 500_000
 
 NODE_SCHEMA = (
     "tree_id int, node_id bigint, depth int, size bigint, feature string, "
@@ -102,13 +98,42 @@ def sample_for_trees(features: DataFrame, trees: int = DEFAULT_TREES,
             break
         ranked.unpersist()
         threshold = min(1.0, threshold * 2.0)
-    slots = spark.range(trees * psi).select(
-        (F.col("id") / psi).cast("int").alias("tree_id"),
-        (F.col("id") % psi).cast("int").alias("j"),
-        (F.col("id") % pool_size).alias("rank"),
-    )
-    # The pool holds at most trees * psi rows, a bound fixed by the parameters.
-    return slots.join(F.broadcast(ranked), "rank").drop("rank")
+    # Each tree takes the pool rows with its own smallest draws.
+    own = Window.partitionBy("tree_id").orderBy(F.xxhash64(F.lit(int(seed)), "tree_id", "rank"), "rank")
+    return (ranked.withColumn("tree_id", F.explode(F.expr(f"sequence(0, {trees - 1})")))
+            .withColumn("j", F.row_number().over(own) - 1).where(F.col("j") < psi)
+            .select("tree_id", "j", key_col, *keep))
+
+
+# Parts into which distinct feature rows are dealt to find a row by its position.
+POSITION_BUCKETS = 4096
+
+
+def sample_from_counts(compact: DataFrame, cols: tuple[str, ...], n: int, trees: int, psi: int,
+                       seed: int) -> DataFrame:
+    """``(tree_id, j, *cols)``: for each tree, ``psi`` of the ``n`` rows behind ``compact``.
+
+    ``compact`` holds distinct feature rows and how often each occurs (``_n``).
+    Every tree draws ``psi`` different positions on its own, so no key is needed
+    and repeated rows are drawn as often as they occur.
+    """
+    bucketed = compact.withColumn("_b", F.pmod(F.xxhash64(*cols), F.lit(POSITION_BUCKETS)).cast("int"))
+    sizes = np.zeros(POSITION_BUCKETS, np.int64)
+    for bucket, size in bucketed.groupBy("_b").agg(F.sum("_n")).collect():
+        sizes[bucket] = size
+    ends = np.cumsum(sizes)
+    place = np.concatenate([np.random.default_rng([int(seed), t]).choice(n, psi, replace=False)
+                            for t in range(trees)])
+    bucket = np.searchsorted(ends, place, "right")
+    drawn = _spark(compact).createDataFrame(pd.DataFrame({
+        "tree_id": np.repeat(np.arange(trees, dtype=np.int32), psi), "j": np.tile(np.arange(psi, dtype=np.int32), trees),
+        "_b": bucket.astype(np.int32), "_at": place - ends[bucket] + sizes[bucket]}))
+    run = Window.partitionBy("_b").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = bucketed.withColumn("_end", F.sum("_n").over(run))
+    # The draws number trees * psi, a bound fixed by the parameters.
+    return (placed.join(F.broadcast(drawn), "_b")
+            .where((F.col("_at") < F.col("_end")) & (F.col("_at") >= F.col("_end") - F.col("_n")))
+            .select("tree_id", "j", *cols))
 
 
 # Trees grown per Python call: amortizes the per-group Arrow and pandas cost
@@ -137,7 +162,7 @@ def fit_isolation_forest(sample_z: DataFrame, z_cols: list[str], psi: int | str,
         tree = tree.sort_values("j", kind="stable")
         tree_id = int(tree["tree_id"].iloc[0])
         tree_psi = int(tree[psi].iloc[0]) if isinstance(psi, str) else int(psi)
-        salt = [int(tree[g].iloc[0]) for g in groups if pd.api.types.is_integer_dtype(tree[g])]
+        salt = [int(tree[g].iloc[0]) & (2 ** 63 - 1) for g in groups if pd.api.types.is_integer_dtype(tree[g])]
         rng = np.random.default_rng([seed, *salt, tree_id])
         nodes = grow_tree(tree[z_cols].to_numpy(dtype=np.float64), rng, depth_limit(tree_psi))
         node_id, depth, size, fidx, split, path_len = (np.asarray(v) for v in zip(*nodes))
@@ -230,7 +255,8 @@ class IsolationForestModel:
         return spark.createDataFrame(row, METADATA_SCHEMA)
 
     def nodes_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.nodes[NODE_COLUMNS], NODE_SCHEMA)
+        nodes = spark.createDataFrame(self.nodes[NODE_COLUMNS], NODE_SCHEMA)
+        return nodes.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("split", "path_len")})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store tree nodes and one metadata row as Parquet tables under ``path``."""
@@ -247,11 +273,6 @@ class IsolationForestModel:
                    None if meta["cutoff"] is None else float(meta["cutoff"]),
                    float(meta["contamination"]))
 
-    def describe(self) -> str:
-        return json.dumps({"n": self.n, "psi": self.psi, "trees": self.trees,
-                           "features": list(self.features), "seed": self.seed,
-                           "cutoff": self.cutoff})
-
 
 NODE_COLUMNS = ["tree_id", "node_id", "depth", "size", "feature", "split", "path_len"]
 METADATA_SCHEMA = (
@@ -260,20 +281,21 @@ METADATA_SCHEMA = (
 )
 
 
-def fit_forest(features: DataFrame, cols: tuple[str, ...] = FEATURES,
-               trees: int = DEFAULT_TREES, max_samples: int = DEFAULT_MAX_SAMPLES,
-               seed: int = DEFAULT_SEED, key_col: str = "line_id",
-               stats: ScalerStats | None = None) -> IsolationForestModel:
-    """Fit the scaler and grow the forest (no cut-off yet)."""
-    stats = stats or scaler_stats(features, cols)
+def fit_forest(features: DataFrame, cols: tuple[str, ...] = FEATURES, trees: int = DEFAULT_TREES,
+               max_samples: int = DEFAULT_MAX_SAMPLES, seed: int = DEFAULT_SEED,
+               compact: DataFrame | None = None) -> IsolationForestModel:
+    """Fit the scaler and grow the forest (no cut-off yet) on the distinct feature rows and
+    their counts; ``compact`` passes those of :func:`feature_counts` if already known."""
+    if compact is None:
+        compact = feature_counts(features, cols)[0]
+    stats = weighted_scaler_stats(compact, cols)
     n = stats.n
-    psi = min(max_samples, n) if n else 0
+    psi = min(max_samples, n)
     if n == 0:
         nodes = pd.DataFrame({c: [] for c in NODE_COLUMNS})
         return IsolationForestModel(tuple(cols), (0.0,) * len(cols), (1.0,) * len(cols), 0, 0,
                                     trees, seed, nodes)
-    sample = sample_for_trees(features, trees, max_samples, seed, key_col, n=n, keep=list(cols))
-    sample_z = standardize(sample, stats)
+    sample_z = standardize(sample_from_counts(compact, cols, n, trees, psi, seed), stats)
     z_cols = [f"{c}_z" for c in cols]
     nodes = fit_isolation_forest(sample_z, z_cols, psi, seed, list(cols)).toPandas()
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
@@ -321,23 +343,17 @@ def weighted_scaler_stats(compact: DataFrame, cols: tuple[str, ...]) -> ScalerSt
 
 
 def score_anomalies(features: DataFrame, model: IsolationForestModel,
-                    broadcast_limit: int = BROADCAST_FEATURE_ROWS,
                     counted: tuple[DataFrame, int] | None = None) -> ScoredTable:
     """Score every row; equal feature rows always get equal path length and score.
 
-    ``counted`` passes distinct feature rows already computed by
-    :func:`feature_counts`.
+    The forest runs once per distinct feature row; Spark chooses how the scores
+    are joined back.  ``counted`` passes distinct feature rows already computed
+    by :func:`feature_counts`.
     """
     cols = list(model.features)
     compact, distinct = counted or feature_counts(features, tuple(cols))
-    if distinct <= broadcast_limit:
-        scored = score_rows(compact, model).persist()
-        # Checked above: at most ``broadcast_limit`` distinct feature rows.
-        rows = features.join(F.broadcast(scored.drop("_n")), on=cols, how="inner")
-        return ScoredTable(rows, scored, "_n", distinct)
-    compact.unpersist()
-    rows = score_rows(features, model)
-    return ScoredTable(rows, rows, None)
+    scored = score_rows(compact, model).persist()
+    return ScoredTable(features.join(scored.drop("_n"), on=cols, how="inner"), scored, "_n", distinct)
 
 
 @dataclass(frozen=True)
@@ -383,55 +399,35 @@ class Detection:
 
     def label_rows(self, rows: DataFrame) -> DataFrame:
         """Another table with the same feature columns (for example the same
-        lines with their times), with ``score`` and ``anomaly`` on every row.
-
-        With the distinct feature rows scored, their scores (an already
-        size-checked table) are broadcast and joined; otherwise each row is
-        scored in place.
-        """
+        lines with their times), with ``score`` and ``anomaly`` on every row."""
         cols = list(self.model.features)
-        if self.scored.weight_col is not None:
-            scores = self.scored.weighted.select(*cols, "path_len", "score")
-            labelled = rows.join(F.broadcast(scores), on=cols, how="inner")
-        else:
-            labelled = score_rows(rows, self.model)
+        labelled = rows.join(self.scored.weighted.select(*cols, "path_len", "score"), on=cols, how="inner")
         return (labelled.withColumn("anomaly", self.model.label(F.col("path_len")))
                 .drop("path_len"))
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Flagged rows of another table with the same feature columns (for
-        example the same lines with more context), with their ``score``.
-
-        With the distinct feature rows scored, only the flagged ones (a
-        subset of an already size-checked table) are broadcast and joined;
-        otherwise each row is scored in place.
-        """
+        example the same lines with more context), with their ``score``."""
         cols = list(self.model.features)
         if self.model.cutoff is None:
             return rows.withColumn("score", F.lit(None).cast("double")).limit(0)
-        if self.scored.weight_col is not None:
-            flagged = (self.scored.weighted.where(F.col("path_len") < F.lit(self.model.cutoff))
-                       .select(*cols, "score"))
-            return rows.join(F.broadcast(flagged), on=cols, how="inner")
-        return (score_rows(rows, self.model).where(F.col("path_len") < F.lit(self.model.cutoff))
-                .drop("path_len"))
+        flagged = (self.scored.weighted.where(F.col("path_len") < F.lit(self.model.cutoff))
+                   .select(*cols, "score"))
+        return rows.join(flagged, on=cols, how="inner")
 
 
 def run_detector(features: DataFrame, cols: tuple[str, ...] = FEATURES,
                  contamination: float = DEFAULT_CONTAMINATION, trees: int = DEFAULT_TREES,
-                 max_samples: int = DEFAULT_MAX_SAMPLES, seed: int = DEFAULT_SEED,
-                 key_col: str = "line_id") -> Detection:
+                 max_samples: int = DEFAULT_MAX_SAMPLES, seed: int = DEFAULT_SEED) -> Detection:
     """Fit scaler, forest and cut-off on ``features`` and score the same rows.
 
-    The rows are counted per distinct feature row once; when those are few
-    (the usual case for log features) the scaler statistics come from them,
-    so the full table is read only for the counts, the sampling candidates
-    and the final labels.
+    The rows are counted per distinct feature row once; the scaler statistics,
+    the trees' samples, the scores and the cut-off all come from those counts, so
+    the full table is read only for the counts and the final labels.  Rows need
+    no key.
     """
     counted = feature_counts(features, cols)
-    stats = (weighted_scaler_stats(counted[0], cols) if counted[1] <= BROADCAST_FEATURE_ROWS
-             else None)
-    model = fit_forest(features, cols, trees, max_samples, seed, key_col, stats=stats)
+    model = fit_forest(features, cols, trees, max_samples, seed, counted[0])
     if model.n == 0:
         empty = features.withColumns({"path_len": F.lit(None).cast("double"),
                                       "score": F.lit(None).cast("double")})
@@ -442,9 +438,8 @@ def run_detector(features: DataFrame, cols: tuple[str, ...] = FEATURES,
     return Detection(model, scored, cut)
 
 
-def label_anomalies(features: DataFrame, **params) -> DataFrame:
+def label_anomalies(features: DataFrame, key_col: str = "line_id", **params) -> DataFrame:
     """Every row labelled -1 (outlier) or 1, with its score."""
-    key_col = params.get("key_col", "line_id")
     det = run_detector(features, **params)
     cols = [c for c in [key_col, "ip", *det.model.features] if c in features.columns]
     return det.labelled.select(*cols, "score", "anomaly")
@@ -463,9 +458,6 @@ def score_with_model(features: DataFrame, model: IsolationForestModel) -> DataFr
 
 
 # ---- one forest per group -------------------------------------------------------
-# Groups up to this many are joined to their statistics by broadcast (one
-# small row each); more groups join by shuffle.
-BROADCAST_GROUPS = 100_000
 # Largest number of a group's distinct feature rows scored in one Python call;
 # a group with more is split into parts, each part receiving the group's trees.
 ROWS_PER_SCORING_CALL = 200_000
@@ -504,8 +496,6 @@ def run_grouped_detector(features: DataFrame, group_col: str,
         "thr", F.least(F.lit(1.0), (F.col("pool") + F.lit(10.0) * F.sqrt("pool") + F.lit(100.0))
                        / F.col("g_n"))
     ).persist()
-    # Broadcast only below a checked number of groups (one row each).
-    group_stats = F.broadcast(stats) if stats.count() <= BROADCAST_GROUPS else stats
 
     def z(c: str) -> Column:
         return (F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}")
@@ -515,13 +505,13 @@ def run_grouped_detector(features: DataFrame, group_col: str,
     boost = 1.0
     order = ["_u", key_col, *cols]
     while True:
-        cand = drawn.join(group_stats.select(group_col, "pool", "thr"), group_col).where(
+        cand = drawn.join(stats.select(group_col, "pool", "thr"), group_col).where(
             (F.col("thr") >= 1.0) | (F.col("_u") < F.least(F.lit(1.0), F.col("thr") * boost)))
         ranked = (cand.withColumn("rank", F.row_number().over(
             Window.partitionBy(group_col).orderBy(*order)) - 1)
             .where(F.col("rank") < F.col("pool")).drop("_u", "thr").persist())
         short = (ranked.groupBy(group_col).agg(F.count(F.lit(1)).alias("got"))
-                 .join(group_stats.select(group_col, "pool"), group_col)
+                 .join(stats.select(group_col, "pool"), group_col)
                  .where(F.col("got") < F.col("pool")).count())
         if short == 0:
             break
@@ -533,7 +523,7 @@ def run_grouped_detector(features: DataFrame, group_col: str,
                      (F.col("id") % F.col("psi")).cast("int").alias("j"),
                      (F.col("id") % F.col("pool")).alias("rank")))
     sample = (slots.join(ranked.drop("pool"), [group_col, "rank"])
-              .join(group_stats.drop("psi", "pool", "thr", "g_n"), group_col)
+              .join(stats.drop("psi", "pool", "thr", "g_n"), group_col)
               .select(group_col, "tree_id", "j", "psi", *[z(c).alias(f"{c}_z") for c in cols]))
     nodes = fit_isolation_forest(sample, [f"{c}_z" for c in cols], "psi", seed, list(cols),
                                  group_cols=[group_col])
@@ -541,7 +531,7 @@ def run_grouped_detector(features: DataFrame, group_col: str,
     # Distinct feature rows per group (partial aggregation absorbs hot groups),
     # standardized with the group's statistics and cut into scoring parts.
     compact = (rows.groupBy(group_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
-               .join(group_stats.drop("pool", "thr"), group_col)
+               .join(stats.drop("pool", "thr"), group_col)
                .select(group_col, *cols, "_n", "g_n", "psi", *[z(c).alias(f"{c}_z") for c in cols])
                .persist())
     parts = (compact.groupBy(group_col).agg(F.count(F.lit(1)).alias("_k"))
@@ -559,7 +549,7 @@ def run_grouped_detector(features: DataFrame, group_col: str,
                              _scored_schema(compact, group_col, cols))
               .persist())
     # Filled once here, so the cut-off and the labels below do not both run the forest.
-    distinct_rows = scored.count()
+    scored.count()
     compact.unpersist()
     ranked.unpersist()
     q = _exact_fraction(contamination)
@@ -573,9 +563,6 @@ def run_grouped_detector(features: DataFrame, group_col: str,
                         .withColumn("anomaly", F.when(F.col("path_len") < F.col("cutoff"), F.lit(-1))
                                     .otherwise(F.lit(1)))
                         .select(group_col, *cols, "score", "anomaly").persist())
-    if distinct_rows <= BROADCAST_FEATURE_ROWS:
-        # Checked: bounded number of distinct (group, feature) rows.
-        return rows.join(F.broadcast(labelled_compact), [group_col, *cols])
     return rows.join(labelled_compact, [group_col, *cols])
 
 

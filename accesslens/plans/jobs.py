@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.patterns import ACCESS_LINE_WITH_SIZE_PATTERN
+from accesslens.functions.rows import keep_rows
 from accesslens.operators import aggregates, distributions, forest
+from accesslens.operators.csv_records import CSV_COLUMNS, classify_csv_records, type_csv_records
 from accesslens.operators.csv_records import (
     rejected_csv_records as csv_rejects,
 )
-from accesslens.operators.csv_records import type_csv_records
 from accesslens.operators.features import FEATURES, log_features
 from accesslens.operators.parsing import (
     cast_status as cast_status_op,
@@ -36,28 +37,21 @@ from accesslens.operators.scaling import fit_scaler as fit_scaler_op
 from accesslens.operators.scaling import scaler_stats
 from accesslens.operators.scaling import standardize as standardize_op
 from accesslens.plans.workspace import new_folder
+from accesslens.sources.logs import read_log_csv, read_plain_log
 from accesslens.sources.logs import read_log_lines as read_lines
 from accesslens.sources.tables import read_table, table_path
 
+INGESTED_LINES_SCHEMA = ("line_id bigint, line string, reject_reason string, ip string, ts timestamp, "
+                         "ts_local timestamp_ntz, request string, status bigint, outcome string")
+INGESTED_RECORDS_SCHEMA = ("raw_ip string, raw_datetime string, raw_request string, raw_status string, ts timestamp, "
+                           "ts_local timestamp_ntz, typed_status bigint, outcome string")
+
 CONTAMINATION_SHARES = (0.001, 0.005, 0.01, 0.02, 0.05, 0.1)
 
 
 # ---- inputs -------------------------------------------------------------------
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a scan that yields fewer splits than the session has cores.
-
-    Parsing is CPU-bound per line; a small table stored in a few row groups
-    would otherwise parse on a few cores.  Large inputs already have more
-    splits than cores and are left as they are, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def access_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "access_lines"), "line_id")
+    return read_table(spark, base_dir, "access_lines")
 
 
 def parsed_lines(spark: SparkSession, base_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -140,12 +134,12 @@ def ingest_access_logs(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def typed_access_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/lines").where(F.col("outcome") == "accepted")
+    return (spark.read.schema(INGESTED_LINES_SCHEMA).parquet(f"{out_dir}/lines").where(F.col("outcome") == "accepted")
             .select("line_id", "ip", "ts", "ts_local", "request", "status"))
 
 
 def quarantined_access_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/lines").where(F.col("outcome") == "rejected")
+    return (spark.read.schema(INGESTED_LINES_SCHEMA).parquet(f"{out_dir}/lines").where(F.col("outcome") == "rejected")
             .select("line_id", "line", "reject_reason"))
 
 
@@ -276,7 +270,7 @@ def sample_for_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = forest.fit_forest(persisted_features(spark, base_dir))
+    model = forest.fit_forest(line_features(spark, base_dir))
     return model.nodes_frame(spark)
 
 
@@ -432,26 +426,26 @@ def csv_log_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outlier detection over typed CSV export records (repeated records count each time).
-
-    Exports carry no key, so the sampling draw is keyed by a hash of the
-    record's four fields: the sample then does not depend on file layout, and
-    repeated records share one draw.
-    """
-    records = csv_records(spark, base_dir).withColumn(
-        "_row", F.xxhash64("ip", "datetime", "request", "status"))
-    feats = (log_features(type_csv_records_keep(records), key_col="_row")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    det = forest.run_detector(feats, key_col="_row")
+    """Outlier detection over typed CSV export records (repeated records count each time)."""
+    det = forest.run_detector(csv_features(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK))
     return (det.labelled.where(F.col("anomaly") == -1)
             .select("ip", "hour", "day_of_week", "status", "score", "anomaly"))
 
 
-def type_csv_records_keep(records: DataFrame) -> DataFrame:
-    from accesslens.operators.csv_records import classify_csv_records
-    from accesslens.functions.rows import keep_rows
-    typed = classify_csv_records(records).withColumn("status", F.col("status_value"))
-    return keep_rows(typed, "accepted", ["_row", "ip", "ts", "ts_local", "request", "status"])
+def detect_in_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Flagged lines of ordinary access-log text files: one request per line, no key."""
+    rows = log_features(parse_op(read_plain_log(spark, path), key_col="line"), key_col="line")
+    return (forest.run_detector(rows).flag(rows)
+            .select("line", "ip", "hour", "day_of_week", "status", "score", F.lit(-1).alias("anomaly")))
+
+
+def detect_in_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Flagged records of headed CSV log files, with their fields as exported."""
+    records = classify_csv_records(read_log_csv(spark, path)).withColumn("status", F.col("status_value"))
+    typed = keep_rows(records, "accepted", ["ip", "datetime", "request", "ts", "ts_local", "status"])
+    rows = log_features(typed, key_col=None, keep=["datetime", "request"])
+    return (forest.run_detector(rows).flag(rows)
+            .select("ip", "datetime", "request", "hour", "day_of_week", "status", "score", F.lit(-1).alias("anomaly")))
 
 
 def score_with_saved_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -473,8 +467,6 @@ def ingest_csv_export_files(spark: SparkSession, csv_path: str, out_dir: str | N
     by outcome into ``<out>/records/outcome=accepted`` (typed) and
     ``outcome=rejected`` (the four original fields).
     """
-    from accesslens.operators.csv_records import CSV_COLUMNS, classify_csv_records
-    from accesslens.sources.logs import read_log_csv
     out = out_dir or new_folder(spark, "ingest_csv_exports")
     classified = classify_csv_records(read_log_csv(spark, csv_path))
     ok = F.col("accepted")
@@ -487,13 +479,13 @@ def ingest_csv_export_files(spark: SparkSession, csv_path: str, out_dir: str | N
 
 
 def typed_csv_exports(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/records").where(F.col("outcome") == "accepted")
+    return (spark.read.schema(INGESTED_RECORDS_SCHEMA).parquet(f"{out_dir}/records").where(F.col("outcome") == "accepted")
             .select(F.col("raw_ip").alias("ip"), "ts", "ts_local",
                     F.col("raw_request").alias("request"), F.col("typed_status").alias("status")))
 
 
 def quarantined_csv_exports(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/records").where(F.col("outcome") == "rejected")
+    return (spark.read.schema(INGESTED_RECORDS_SCHEMA).parquet(f"{out_dir}/records").where(F.col("outcome") == "rejected")
             .select(*[F.col(f"raw_{c}").alias(c) for c in ("ip", "datetime", "request", "status")]))
 
 

@@ -188,7 +188,7 @@ def refit_on_newer_history(spark: SparkSession, base_dir: str, feed_path: str,
     newer = received.select("ip", "hour", "day_of_week", "status",
                             (-F.col("recv_id") - 1).alias("key"))
     combined = history.unionByName(newer).persist()
-    det = run_detector(combined, key_col="key")
+    det = run_detector(combined)
     det.model.save(spark, model_dir)
     combined.unpersist()
     return IsolationForestModel.load(spark, model_dir)

@@ -141,7 +141,29 @@ def test_sample_is_per_tree_without_replacement(spark):
 def test_large_table_sample_uses_threshold(spark):
     feats = spark.range(60_000).select(F.col("id").alias("line_id"), (F.col("id") % 24).cast("int").alias("hour"))
     sample = forest.sample_for_trees(feats, trees=10, max_samples=64, n=60_000, keep=["hour"]).toPandas()
-    assert len(sample) == 640 and sample.line_id.nunique() == 640
+    assert len(sample) == 640 and (sample.groupby("tree_id").line_id.nunique() == 64).all()
+
+
+def test_trees_draw_their_samples_independently(spark):
+    rows = spark.range(512).select(F.col("id").alias("line_id"), F.col("id").cast("double").alias("x"))
+    keyed = forest.sample_for_trees(rows, n=512).toPandas().groupby("tree_id").line_id.apply(frozenset)
+    compact = forest.feature_counts(rows, ("x",))[0]
+    counted = forest.sample_from_counts(compact, ("x",), 512, 100, 256, 7).toPandas().groupby("tree_id").x.apply(frozenset)
+    assert keyed.nunique() == counted.nunique() == 100
+    assert (keyed.map(len) == 256).all() and (counted.map(len) == 256).all()
+
+
+def test_repeated_rows_are_drawn_as_often_as_they_occur(spark):
+    rows = spark.range(4000).select(F.when(F.col("id") < 3000, F.lit(-1.0)).otherwise(F.col("id").cast("double")).alias("x"))
+    drawn = forest.sample_from_counts(forest.feature_counts(rows, ("x",))[0], ("x",), 4000, 100, 256, 7).toPandas()
+    assert len(drawn) == 25_600 and abs((drawn.x == -1).mean() - 0.75) < 0.02
+
+
+def test_stored_nodes_hold_nulls_not_nan(spark):
+    nodes = forest.fit_forest(planted(spark)).nodes_frame(spark)
+    inner = F.col("feature").isNotNull()
+    assert nodes.where(inner & F.col("path_len").isNotNull() | ~inner & F.col("split").isNotNull()).count() == 0
+    assert nodes.where(inner & F.col("split").isNull() | ~inner & F.col("path_len").isNull()).count() == 0
 
 
 def test_value_at_rank_bucketed_matches_sort(spark):

@@ -109,3 +109,24 @@ def test_write_anomalies_formats_and_replace(spark, scratch):
         assert write_anomalies(rows, path, fmt).collect() == rows.collect()
         again = write_anomalies(rows.limit(0), path, fmt)
         assert again.count() == 0 and again.dtypes == rows.dtypes
+
+
+def test_csv_fields_keep_line_breaks(spark, scratch):
+    # Requests made up for the test.
+    rows = [("1.2.3.4", "t", 'GET /a\nb "q", c', "200"), ("1.2.3.5", "t", "GET /a\rb", "200"), (None, "t", "GET /\r\n", "404")]
+    write_log_csv(spark.createDataFrame(rows, "ip string, datetime string, request string, status string"), f"{scratch}/csv")
+    assert sorted(map(tuple, read_log_csv(spark, f"{scratch}/csv").collect()), key=str) == sorted(rows, key=str)
+
+
+def test_detection_in_plain_log_files_does_not_depend_on_their_number(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/access_lines.parquet").where("line is not null").select("line")
+    found = []
+    for files in (1, 7):
+        lines.repartition(files).write.option("lineSep", "\n").text(f"{scratch}/logs{files}")
+        found.append(sorted(map(str, jobs.detect_in_log_files(spark, f"{scratch}/logs{files}").collect())))
+    assert found[0] == found[1]
+
+
+def test_ingest_of_empty_tables(spark, data_root, scratch):
+    spark.read.parquet(f"{data_root}/sf0.001/access_lines.parquet").limit(0).write.parquet(f"{scratch}/access_lines.parquet")
+    assert jobs.ingest_access_logs(spark, scratch).count() == 0
