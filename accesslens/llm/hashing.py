@@ -62,7 +62,7 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chars[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20):
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20):
     """The batch in runs of rows whose texts have about ``max_bytes`` together (one row at least)."""
     _, offsets = string_buffers(batch.column(column))
     at = 0

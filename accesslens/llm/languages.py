@@ -26,7 +26,7 @@ LANDMARKS_PER_LANGUAGE = 32
 RIDGE = 1e-2
 #: Texts are compared in pieces of this size, since a very long text holds almost every n-gram.
 PIECE_BYTES = 2048
-PIECES_AT_ONCE = 512
+PIECES_AT_ONCE = 256
 
 # Bytes as the kernel sees them: lower-case letters and bytes of longer characters; all else is a gap.
 _LETTERS = np.full(256, 0x20, np.uint8)
@@ -110,17 +110,18 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 yield pa.RecordBatch.from_pydict({"label": part.column("label"), "place": part.column("place"),
                                                   "bits": pa.array([b.tobytes() for b in bits], pa.binary())}).filter(keep)
 
-    sample = (rows.select("id", "text").join(chosen, "id").select("text", "label", "place")
+    # At most SAMPLE_PER_LANGUAGE rows of id and label per language, so no text is moved to find its label.
+    sample = (rows.select("id", "text").join(F.broadcast(chosen), "id").select("text", "label", "place")
               .mapInArrow(to_bits, "label string, place int, bits binary").toPandas().sort_values(["place", "label", "bits"]))
     if sample.empty:
         return None
-    present = np.unpackbits(np.frombuffer(b"".join(sample.bits), np.uint8).reshape(len(sample), -1), axis=1).astype(np.float64)
-    unit = present / np.linalg.norm(present, axis=1, keepdims=True)
+    present = np.unpackbits(np.frombuffer(b"".join(sample.bits), np.uint8).reshape(len(sample), -1), axis=1).astype(np.float32)
+    present /= np.linalg.norm(present, axis=1, keepdims=True)
     languages = sorted(sample.label.unique())
-    landmarks = unit[(sample.groupby("label").cumcount() < LANDMARKS_PER_LANGUAGE).to_numpy()]
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
+    landmarks = present[(sample.groupby("label").cumcount() < LANDMARKS_PER_LANGUAGE).to_numpy()]
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
-    features = unit @ landmarks.T @ root
+    features = (present @ landmarks.T).astype(np.float64) @ root
     answers = (sample.label.to_numpy()[:, None] == np.array(languages)).astype(np.float64)
     size = np.sqrt(len(sample) / answers.sum(0) / len(languages))[answers.argmax(1)][:, None]  # languages weigh alike
     solved = np.linalg.solve((features * size).T @ (features * size) + RIDGE * np.eye(len(root)), (features * size).T @ (answers * size))

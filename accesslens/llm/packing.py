@@ -136,7 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def pack(batches):
         encoder, packer = TokenEncoder(tokenizer_path), WindowPacker(TaskContext.get().partitionId())
         for batch in batches:
-            for part in text_slices(batch, "text", 4 << 20):
+            for part in text_slices(batch, "text", 2 << 20):
                 ids, starts = encoder.encode(part.column("text"))
                 for doc, a, b in zip(part.column("id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):
                     packer.add(doc, np.append(ids[a:b], np.uint32(END_ID)))
