@@ -8,6 +8,8 @@ random byte values, followed by a bit mixer; they are the same on every machine.
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 
@@ -70,6 +72,15 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1)
         yield batch.slice(at, to - at)
         at = to
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; Spark keeps Python workers, and what they hold, between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
 
 
 class Words:

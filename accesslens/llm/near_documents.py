@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.groups import components, links_within_groups
 from accesslens.llm.hashing import Words, mix, ngram_hashes, text_slices
-from accesslens.llm.sketches import id_filter
+from accesslens.llm.sketches import hashed_ids, id_plane, in_plane
 from accesslens.llm.tables import read_corpus_table, stored
 
 #: Shingles that one comparison task holds per block.
@@ -122,8 +122,11 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = components(keys.join(heads, "key").selectExpr("node a", "head b"))
 
+    in_groups = id_plane(groups.select("node"))
+
     def to_sets(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(in_plane(in_groups.value, hashed_ids(batch.column("node")))))
             for part in text_slices(batch, "text"):
                 grams, starts = shingle_sets(part.column("text"), words)
                 yield pa.RecordBatch.from_pydict({
@@ -137,8 +140,7 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return 100 * common >= min_similarity * (sizes[:, None] + sizes[None, :] - common)
 
     members = classes.join(groups, "node").selectExpr("component grp", "node", "1L weight", "n_shingles size")
-    in_groups = id_filter(groups.select("node"))
-    sets = rows.where(in_groups(F.col("node"))).mapInArrow(to_sets, "node long, payload binary")
+    sets = rows.mapInArrow(to_sets, "node long, payload binary")
     found = links_within_groups(members, sets, linked, BLOCK_SHINGLES)
     exact = components(found.selectExpr("node a", "other b"))
     per_class = (classes.select("mark", "node").join(exact, "node", "left")

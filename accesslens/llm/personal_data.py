@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.llm.hashing import text_slices
 from accesslens.llm.tables import read_corpus_table
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -114,14 +115,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     def scan(batches):
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            spans = [find_spans(t) if t else [] for t in texts]
-            masked = [mask_spans(t, s) if s else t for t, s in zip(texts, spans)]
-            yield pa.RecordBatch.from_arrays([
-                *(batch.column(i) for i in range(batch.num_columns - 1)),
-                pa.array([[{"start": a, "end": b, "kind": k, "score": x} for a, b, k, x in s] for s in spans],
-                         pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("score", pa.float64())]))),
-                pa.array(masked, pa.string())], names=["kept", "pii_spans", "masked_text"])
+            for part in text_slices(batch, "text"):
+                texts = part.column("text").to_pylist()
+                spans = [find_spans(t) if t else [] for t in texts]
+                masked = [mask_spans(t, s) if s else t for t, s in zip(texts, spans)]
+                yield pa.RecordBatch.from_arrays([
+                    *(part.column(i) for i in range(part.num_columns - 1)),
+                    pa.array([[{"start": a, "end": b, "kind": k, "score": x} for a, b, k, x in s] for s in spans],
+                             pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("score", pa.float64())]))),
+                    pa.array(masked, pa.string())], names=["kept", "pii_spans", "masked_text"])
 
     others = [c for c in docs.columns if c not in ("pii_spans", "masked_text")]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("kept"), F.col(text_col).cast("string").alias("text"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,24 +89,27 @@ def in_plane(plane: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-def id_filter(ids: DataFrame, sketch_bits: int = 26) -> Callable[[Column], Column]:
-    """A test of a column that is true for all values of the one-column table ``ids`` and for few others.
+def hashed_ids(column: pa.Array) -> np.ndarray:
+    return mix(column.fill_null(0).to_numpy().astype(np.int64).view(np.uint64))
 
-    Its size is fixed, so it can run where a large table is read, before a join moves rows.
-    """
-    def hashes(column: pa.Array) -> np.ndarray:
-        return mix(column.drop_null().to_numpy().astype(np.int64).view(np.uint64))
-
-    plane = ids.sparkSession.sparkContext.broadcast(merged_plane(ids, hashes, sketch_bits, 1))
 
-    @F.pandas_udf("boolean")
-    def known(values: pd.Series) -> pd.Series:
-        return pd.Series(in_plane(plane.value, mix(values.to_numpy(np.int64).view(np.uint64))))
+def id_plane(ids: DataFrame, sketch_bits: int = 26) -> Broadcast:
+    """A sketch of the one-column table ``ids`` for :func:`in_plane` and :func:`hashed_ids`.
 
-    return lambda column: known(F.coalesce(column.cast("long"), F.lit(0)))
+    Its size is fixed, so it can be used where a large table is read, before a join moves rows.
+    """
+    return ids.sparkSession.sparkContext.broadcast(merged_plane(ids, hashed_ids, sketch_bits, 1))
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """``docs`` without the rows whose id is in ``ids(id_col)``; only rows that may be in it are joined."""
-    known = id_filter(ids.select(id_col))
+    plane = id_plane(ids.select(id_col))
+
+    @F.pandas_udf("boolean")
+    def maybe(values: pd.Series) -> pd.Series:
+        return pd.Series(in_plane(plane.value, hashed_ids(pa.Array.from_pandas(values))))
+
+    def known(column: Column) -> Column:
+        return maybe(F.coalesce(column.cast("long"), F.lit(0)))
+
     return docs.where(~known(F.col(id_col))).union(docs.where(known(F.col(id_col))).join(ids, id_col, "left_anti").select(docs.columns))
