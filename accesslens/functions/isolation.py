@@ -36,6 +36,12 @@ def depth_limit(psi: int) -> int:
     return int(math.ceil(math.log2(max(psi, 2))))
 
 
+def draw_positions(n: int, trees: int, psi: int, seed: list[int]) -> np.ndarray:
+    """``psi`` different positions below ``n`` for each tree in turn."""
+    return np.concatenate([np.random.default_rng([*seed, t]).choice(n, psi, replace=False)
+                           for t in range(trees)])
+
+
 def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
     """Grow one isolation tree on the rows of ``x`` (rows x features).
 

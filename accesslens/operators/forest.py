@@ -2,21 +2,17 @@
 
 Spark ML has no Isolation Forest, so the model is built from DataFrame steps:
 
-1. **Sample** (:func:`sample_for_trees`).  Every row gets a uniform draw from
-   ``xxhash64(seed, key)``.  The ``trees * psi`` smallest draws form a ranked
-   pool; tree ``t`` takes pool ranks ``(t * psi + j) mod P`` for ``j < psi``,
-   so each tree's rows are drawn without replacement and the result does not
-   depend on partitioning.  Only rows under a draw threshold sized for the
-   pool reach the ranking step, so no task ever sees more than about
-   ``trees * psi`` rows however large the table is.
+1. **Sample** (:func:`sample_from_counts`).  The table is reduced to its distinct
+   feature rows and their counts; every tree draws its own ``psi`` positions
+   among the rows behind those counts.  No key is needed, and no task sees
+   more than one part of the distinct rows.  :func:`sample_for_trees` draws
+   from tables with a unique key instead and returns the keys.
 2. **Grow** (:func:`fit_isolation_forest`).  ``groupBy`` + ``applyInPandas``
    over groups of ten trees, each group at most ``10 * psi`` rows.
 3. **Score** (:func:`score_anomalies`).  The forest (at most ``trees * 511``
-   nodes) is shipped to the tasks inside an Arrow-batched pandas UDF.  Log
-   features have few distinct rows, so the table is first reduced to its
-   distinct feature rows, those are scored, and the scores are broadcast back
-   (only after checking how many there are; beyond the limit every row is
-   scored directly and nothing is broadcast).
+   nodes) is shipped to the tasks of an Arrow-batched pandas UDF, which scores
+   every distinct feature row once; Spark chooses how the scores are joined
+   back to the rows.
 4. **Cut off** (:func:`contamination_cutoff`).  The path length at position
    ``ceil(contamination * (n - 1))`` of all rows sorted ascending, found with
    :func:`accesslens.operators.quantile.value_at_rank`; rows strictly below
@@ -27,6 +23,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field, replace
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -37,6 +34,7 @@ from accesslens.functions.isolation import (
     ForestArrays,
     average_path_length,
     depth_limit,
+    draw_positions,
     grow_tree,
     mean_path_length,
 )
@@ -109,6 +107,10 @@ def sample_for_trees(features: DataFrame, trees: int = DEFAULT_TREES,
 POSITION_BUCKETS = 4096
 
 
+def position_bucket(cols: tuple[str, ...]) -> Column:
+    return F.pmod(F.xxhash64(*cols), F.lit(POSITION_BUCKETS)).cast("int")
+
+
 def sample_from_counts(compact: DataFrame, cols: tuple[str, ...], n: int, trees: int, psi: int,
                        seed: int) -> DataFrame:
     """``(tree_id, j, *cols)``: for each tree, ``psi`` of the ``n`` rows behind ``compact``.
@@ -117,13 +119,12 @@ def sample_from_counts(compact: DataFrame, cols: tuple[str, ...], n: int, trees:
     Every tree draws ``psi`` different positions on its own, so no key is needed
     and repeated rows are drawn as often as they occur.
     """
-    bucketed = compact.withColumn("_b", F.pmod(F.xxhash64(*cols), F.lit(POSITION_BUCKETS)).cast("int"))
+    bucketed = compact.withColumn("_b", position_bucket(cols))
     sizes = np.zeros(POSITION_BUCKETS, np.int64)
     for bucket, size in bucketed.groupBy("_b").agg(F.sum("_n")).collect():
         sizes[bucket] = size
     ends = np.cumsum(sizes)
-    place = np.concatenate([np.random.default_rng([int(seed), t]).choice(n, psi, replace=False)
-                            for t in range(trees)])
+    place = draw_positions(n, trees, psi, [int(seed)])
     bucket = np.searchsorted(ends, place, "right")
     drawn = _spark(compact).createDataFrame(pd.DataFrame({
         "tree_id": np.repeat(np.arange(trees, dtype=np.int32), psi), "j": np.tile(np.arange(psi, dtype=np.int32), trees),
@@ -136,6 +137,39 @@ def sample_from_counts(compact: DataFrame, cols: tuple[str, ...], n: int, trees:
             .select("tree_id", "j", *cols))
 
 
+def sample_groups_from_counts(compact: DataFrame, group_col: str, cols: tuple[str, ...], trees: int,
+                              max_samples: int, seed: int) -> DataFrame:
+    """``(group_col, tree_id, j, psi, *cols)``: :func:`sample_from_counts` for every group at once.
+
+    The positions of a group are drawn in one task from its at most
+    ``POSITION_BUCKETS`` part sizes, with a generator seeded by the group's key.
+    """
+    bucketed = compact.withColumn("_b", position_bucket(cols))
+    sizes = (bucketed.groupBy(group_col, "_b").agg(F.sum("_n").alias("_size"))
+             .withColumn("_salt", F.xxhash64(group_col).bitwiseAND(F.lit(2 ** 63 - 1))))
+
+    def draw(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("_b")
+        size = parts["_size"].to_numpy()
+        ends = np.cumsum(size)
+        psi = min(max_samples, int(ends[-1]))
+        place = draw_positions(int(ends[-1]), trees, psi, [int(seed), int(parts["_salt"].iloc[0])])
+        part = np.searchsorted(ends, place, "right")
+        return pd.DataFrame({
+            group_col: parts[group_col].iloc[0], "tree_id": np.repeat(np.arange(trees), psi),
+            "j": np.tile(np.arange(psi), trees), "psi": psi,
+            "_b": parts["_b"].to_numpy()[part], "_at": place - ends[part] + size[part]})
+
+    key_type = dict(compact.dtypes)[group_col]
+    drawn = sizes.groupBy(group_col).applyInPandas(
+        draw, f"`{group_col}` {key_type}, tree_id int, j int, psi int, _b int, _at bigint")
+    run = (Window.partitionBy(group_col, "_b").orderBy(*cols)
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (bucketed.withColumn("_end", F.sum("_n").over(run)).join(drawn, [group_col, "_b"])
+            .where((F.col("_at") < F.col("_end")) & (F.col("_at") >= F.col("_end") - F.col("_n")))
+            .select(group_col, "tree_id", "j", "psi", *cols))
+
+
 # Trees grown per Python call: amortizes the per-group Arrow and pandas cost
 # while keeping each group at most TREES_PER_CALL * psi rows.
 TREES_PER_CALL = 10
@@ -463,83 +497,74 @@ def score_with_model(features: DataFrame, model: IsolationForestModel) -> DataFr
 ROWS_PER_SCORING_CALL = 200_000
 
 
+def grouped_scaler_stats(compact: DataFrame, group_col: str, cols: tuple[str, ...]) -> DataFrame:
+    """Per group: its rows ``g_n``, and mean ``m_<c>`` and deviation ``s_<c>`` (1 if constant) of each feature."""
+    weight = F.col("_n").cast("double")
+    means = compact.groupBy(group_col).agg(
+        F.sum("_n").alias("g_n"),
+        *[(F.sum(weight * F.col(c).cast("double")) / F.sum(weight)).alias(f"m_{c}") for c in cols])
+    spread = compact.join(means, group_col).groupBy(group_col).agg(*[
+        F.sqrt(F.sum(weight * F.pow(F.col(c).cast("double") - F.col(f"m_{c}"), 2)) / F.sum(weight)).alias(f"s_{c}")
+        for c in cols])
+    return means.join(spread, group_col).withColumns(
+        {f"s_{c}": F.when(F.col(f"s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"s_{c}")) for c in cols})
+
+
+def grouped_cutoffs(scored: DataFrame, group_col: str, contamination: float) -> DataFrame:
+    """``(group_col, cutoff)``: each group's path length at position ``ceil(contamination * (g_n - 1))``.
+
+    Counts per cell of path lengths, first 1/64 and then 1/262,144 wide, lead to
+    the cell that holds the position; only the path lengths in it are sorted.
+    """
+    share = Fraction(str(contamination))
+    left = (scored.groupBy(group_col, "path_len").agg(F.sum("_n").alias("w"), F.first("g_n").alias("g_n"))
+            .withColumn("rank", F.expr(f"((g_n - 1) * {share.numerator} + {share.denominator - 1}) div {share.denominator}"))
+            .drop("g_n"))
+    for cells_per_unit in (2 ** 6, 2 ** 18):
+        left = left.withColumn("cell", F.floor(F.col("path_len") * cells_per_unit))
+        upto = F.sum("w").over(Window.partitionBy(group_col).orderBy("cell"))
+        hit = (left.groupBy(group_col, "cell", "rank").agg(F.sum("w").alias("w")).withColumn("upto", upto)
+               .where("rank < upto and rank >= upto - w")
+               .select(group_col, "cell", (F.col("upto") - F.col("w")).alias("below")))
+        left = (left.join(hit, [group_col, "cell"]).withColumn("rank", F.col("rank") - F.col("below"))
+                .drop("cell", "below"))
+    upto = F.sum("w").over(Window.partitionBy(group_col).orderBy("path_len"))
+    return (left.withColumn("upto", upto).where("rank < upto and rank >= upto - w")
+            .select(group_col, F.col("path_len").alias("cutoff")))
+
+
 def run_grouped_detector(features: DataFrame, group_col: str,
                          cols: tuple[str, ...] = FEATURES,
                          contamination: float = DEFAULT_CONTAMINATION,
                          trees: int = DEFAULT_TREES, max_samples: int = DEFAULT_MAX_SAMPLES,
-                         seed: int = DEFAULT_SEED, key_col: str = "line_id") -> DataFrame:
+                         seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit and apply a separate scaler, forest and cut-off per group.
 
-    Rows with a null group are left out.  Every step is bounded per group: a
-    group's sample never exceeds ``trees * psi`` rows (rows reach the ranking
-    only under a per-group draw threshold), its forest is grown as ``trees``
-    groups of ``psi`` rows, and scoring and the cut-off work on the group's
-    distinct feature rows.  Forests stay distributed: each group's distinct
-    feature rows meet that group's tree nodes in a cogroup, so no forest
-    passes through the driver and the number of groups is not limited.  A
-    group's result does not depend on other groups.
+    Rows with a null group are left out.  As in :func:`run_detector`, statistics,
+    samples, scores and cut-offs come from each group's counted distinct
+    feature rows.  Forests stay distributed: a group's distinct feature rows
+    meet its tree nodes in a cogroup, so no forest passes through the driver
+    and the number of groups is not limited.  A group's result does not depend
+    on other groups.
     Returns the input columns plus ``score`` and ``anomaly`` for every row.
     """
     rows = features.where(F.col(group_col).isNotNull())
-    aggs = [F.count(F.lit(1)).alias("g_n")]
-    for c in cols:
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"),
-                 F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
-    stats = rows.groupBy(group_col).agg(*aggs)
-    stats = stats.select(
-        group_col, "g_n",
-        *[F.col(f"m_{c}") for c in cols],
-        *[F.when(F.coalesce(F.col(f"s_{c}"), F.lit(0.0)) == 0, F.lit(1.0))
-          .otherwise(F.col(f"s_{c}")).alias(f"s_{c}") for c in cols],
-        F.least(F.col("g_n"), F.lit(max_samples)).alias("psi"),
-    ).withColumn("pool", F.least(F.col("psi") * trees, F.col("g_n"))).withColumn(
-        "thr", F.least(F.lit(1.0), (F.col("pool") + F.lit(10.0) * F.sqrt("pool") + F.lit(100.0))
-                       / F.col("g_n"))
-    ).persist()
-
-    def z(c: str) -> Column:
-        return (F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}")
-
-    drawn = rows.select(group_col, key_col, *cols).withColumn(
-        "_u", uniform_draw(seed, F.col(key_col)))
-    boost = 1.0
-    order = ["_u", key_col, *cols]
-    while True:
-        cand = drawn.join(stats.select(group_col, "pool", "thr"), group_col).where(
-            (F.col("thr") >= 1.0) | (F.col("_u") < F.least(F.lit(1.0), F.col("thr") * boost)))
-        ranked = (cand.withColumn("rank", F.row_number().over(
-            Window.partitionBy(group_col).orderBy(*order)) - 1)
-            .where(F.col("rank") < F.col("pool")).drop("_u", "thr").persist())
-        short = (ranked.groupBy(group_col).agg(F.count(F.lit(1)).alias("got"))
-                 .join(stats.select(group_col, "pool"), group_col)
-                 .where(F.col("got") < F.col("pool")).count())
-        if short == 0:
-            break
-        ranked.unpersist()
-        boost *= 2.0
-    slots = (stats.select(group_col, "psi", "pool",
-                          F.explode(F.sequence(F.lit(0), F.col("psi") * trees - 1)).alias("id"))
-             .select(group_col, "psi", (F.col("id") / F.col("psi")).cast("int").alias("tree_id"),
-                     (F.col("id") % F.col("psi")).cast("int").alias("j"),
-                     (F.col("id") % F.col("pool")).alias("rank")))
-    sample = (slots.join(ranked.drop("pool"), [group_col, "rank"])
-              .join(stats.drop("psi", "pool", "thr", "g_n"), group_col)
-              .select(group_col, "tree_id", "j", "psi", *[z(c).alias(f"{c}_z") for c in cols]))
+    compact = rows.groupBy(group_col, *cols).agg(F.count(F.lit(1)).alias("_n")).persist()
+    stats = grouped_scaler_stats(compact, group_col, cols)
+    z_cols = [((F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}")).alias(f"{c}_z") for c in cols]
+
+    sample = (sample_groups_from_counts(compact, group_col, cols, trees, max_samples, seed)
+              .join(stats, group_col).select(group_col, "tree_id", "j", "psi", *z_cols))
     nodes = fit_isolation_forest(sample, [f"{c}_z" for c in cols], "psi", seed, list(cols),
                                  group_cols=[group_col])
 
-    # Distinct feature rows per group (partial aggregation absorbs hot groups),
-    # standardized with the group's statistics and cut into scoring parts.
-    compact = (rows.groupBy(group_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
-               .join(stats.drop("pool", "thr"), group_col)
-               .select(group_col, *cols, "_n", "g_n", "psi", *[z(c).alias(f"{c}_z") for c in cols])
-               .persist())
-    parts = (compact.groupBy(group_col).agg(F.count(F.lit(1)).alias("_k"))
-             .select(group_col, F.ceil(F.col("_k") / F.lit(ROWS_PER_SCORING_CALL))
-                     .cast("int").alias("_parts")))
-    part_of = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_parts")).cast("int")
-    compact_parts = (compact.join(parts, group_col)
-                     .withColumn("_part", part_of).drop("_parts"))
+    # Groups with many distinct feature rows are scored in parts, each with all of the group's trees.
+    parts = (compact.groupBy(group_col)
+             .agg(F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_SCORING_CALL)).cast("int").alias("_parts")))
+    part_of = F.pmod(F.xxhash64(*cols), F.col("_parts")).cast("int").alias("_part")
+    compact_parts = (compact.join(stats, group_col).join(parts, group_col)
+                     .select(group_col, *cols, "_n", "g_n", F.least("g_n", F.lit(max_samples)).alias("psi"),
+                             *z_cols, part_of))
     node_parts = (nodes.join(parts, group_col)
                   .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
                   .drop("_parts"))
@@ -551,19 +576,10 @@ def run_grouped_detector(features: DataFrame, group_col: str,
     # Filled once here, so the cut-off and the labels below do not both run the forest.
     scored.count()
     compact.unpersist()
-    ranked.unpersist()
-    q = _exact_fraction(contamination)
-    rank_g = F.expr(f"-floor((-(g_n - 1) * {q[0]}) / {q[1]})")
-    run = (Window.partitionBy(group_col).orderBy("path_len")
-           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cuts = (scored.withColumn("cum", F.sum("_n").over(run)).withColumn("rank_g", rank_g)
-            .where((F.col("cum") - F.col("_n") <= F.col("rank_g")) & (F.col("cum") > F.col("rank_g")))
-            .groupBy(group_col).agg(F.min("path_len").alias("cutoff")))
-    labelled_compact = (scored.join(cuts, group_col, "left")
-                        .withColumn("anomaly", F.when(F.col("path_len") < F.col("cutoff"), F.lit(-1))
-                                    .otherwise(F.lit(1)))
-                        .select(group_col, *cols, "score", "anomaly").persist())
-    return rows.join(labelled_compact, [group_col, *cols])
+    labels = (scored.join(grouped_cutoffs(scored, group_col, contamination), group_col)
+              .withColumn("anomaly", F.when(F.col("path_len") < F.col("cutoff"), F.lit(-1)).otherwise(F.lit(1)))
+              .select(group_col, *cols, "score", "anomaly"))
+    return rows.join(labels, [group_col, *cols])
 
 
 def _scored_schema(compact: DataFrame, group_col: str, cols: tuple[str, ...]) -> str:
@@ -593,9 +609,3 @@ def _group_scorer(group_col: str, cols: tuple[str, ...], trees: int):
         return out
 
     return score
-
-
-def _exact_fraction(share: float) -> tuple[int, int]:
-    from fractions import Fraction
-    q = Fraction(str(share))
-    return q.numerator, q.denominator

@@ -33,6 +33,7 @@ from accesslens.operators.parsing import (
     parse_log_time as parse_time_op,
     rejected_log_lines as rejected_op,
 )
+from accesslens.operators.quantile import exact_rank
 from accesslens.operators.scaling import fit_scaler as fit_scaler_op
 from accesslens.operators.scaling import scaler_stats
 from accesslens.operators.scaling import standardize as standardize_op
@@ -386,18 +387,18 @@ def contamination_sweep(spark: SparkSession, base_dir: str,
 def approx_contamination_cutoff(spark: SparkSession, base_dir: str,
                                 contamination: float = forest.DEFAULT_CONTAMINATION,
                                 accuracy: int = 100_000) -> DataFrame:
-    """Cut-off from a mergeable quantile sketch (``percentile_approx``) in one pass."""
-    det = detection(spark, base_dir)
-    n = det.model.n
-    if n == 0:
+    """Cut-off from a mergeable quantile sketch (``percentile_approx``) in one pass over the scored rows."""
+    feats = persisted_features(spark, base_dir)
+    counted = forest.feature_counts(feats, FEATURES)
+    model = forest.fit_forest(feats, compact=counted[0])
+    if model.n == 0:
         return spark.createDataFrame([], "n bigint, cutoff double, flagged bigint")
-    from accesslens.operators.quantile import exact_rank
-    rank = exact_rank(n, contamination)
-    share = min(1.0, (rank + 0.5) / n)
-    rows = det.scored.rows
-    cutoff = rows.agg(F.percentile_approx("path_len", F.lit(share), F.lit(accuracy)).alias("c")).first()["c"]
-    flagged = rows.where(F.col("path_len") < F.lit(cutoff)).count()
-    return spark.createDataFrame([(n, float(cutoff), flagged)], "n bigint, cutoff double, flagged bigint")
+    scored = forest.score_anomalies(feats, model, counted)
+    share = min(1.0, (exact_rank(model.n, contamination) + 0.5) / model.n)
+    cutoff = scored.rows.agg(F.percentile_approx("path_len", F.lit(share), F.lit(accuracy))).first()[0]
+    return scored.weighted.agg(
+        F.lit(model.n).cast("long").alias("n"), F.lit(cutoff).alias("cutoff"),
+        F.coalesce(F.sum(F.when(F.col("path_len") < cutoff, F.col("_n"))), F.lit(0)).alias("flagged"))
 
 
 def fit_anomaly_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:

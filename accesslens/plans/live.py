@@ -39,15 +39,9 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """Rows a sink holds, or none with the full schema when nothing was written."""
-    if not path_exists(spark, sink):
+    if not live.path_exists(spark, sink):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
 
@@ -112,25 +106,26 @@ def live_log_monitoring(spark: SparkSession, base_dir: str) -> DataFrame:
                          "score", "anomaly")
 
 
-def _counts_job(spark: SparkSession, name: str, counts: DataFrame) -> DataFrame:
+def _counts_job(spark: SparkSession, name: str, counts: DataFrame, *keys: str) -> DataFrame:
     out = new_folder(spark, name)
     run_to_end(live.start_running_counts(counts, f"{out}/sink", f"{out}/checkpoint"))
-    return read_sink(spark, f"{out}/sink", counts.schema)
+    return live.latest_counts(spark, f"{out}/sink", counts.schema, list(keys))
 
 
 def stream_weekday_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _counts_job(spark, "stream_weekday_counts",
-                       live.weekday_counts(live.stream_log_features(feed(spark, base_dir))))
+                       live.weekday_counts(live.stream_log_features(feed(spark, base_dir))), "day_of_week")
 
 
 def stream_hour_weekday_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _counts_job(spark, "stream_hour_weekday_counts",
-                       live.hour_weekday_counts(live.stream_log_features(feed(spark, base_dir))))
+                       live.hour_weekday_counts(live.stream_log_features(feed(spark, base_dir))),
+                       "hour", "day_of_week")
 
 
 def stream_parse_rate_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
     return _counts_job(spark, "stream_parse_rate_by_sender",
-                       live.parse_rate_by_sender(feed(spark, base_dir)))
+                       live.parse_rate_by_sender(feed(spark, base_dir)), "sender")
 
 
 def stream_flagged_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +133,7 @@ def stream_flagged_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
     records scored from it, with a model fitted once on the stored history."""
     model = frozen_model(spark, base_dir)
     detected = live.stream_detect(live.stream_log_features(feed(spark, base_dir)), model)
-    return _counts_job(spark, "stream_flagged_by_sender", live.flagged_by_sender(detected))
+    return _counts_job(spark, "stream_flagged_by_sender", live.flagged_by_sender(detected), "sender")
 
 
 def parse_syslog_wrapped(datagrams: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from accesslens.functions.patterns import ACCESS_LINE_PATTERN
 from accesslens.functions.rows import keep_rows
@@ -26,6 +27,12 @@ REJECT_INVALID_UTF8 = "invalid_utf8"
 FEATURE_COLUMNS = ["recv_id", "received_at", "sender", "ip", "hour", "day_of_week", "status"]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def single_path_glob(path: str) -> str:
     """A glob matching exactly ``path``; the file stream source accepts a
     single stored table file only through a glob."""
@@ -115,18 +122,21 @@ def start_alerts(detected: DataFrame, sink: str, checkpoint: str,
     """Write flagged records to ``<sink>/batch_id=<id>`` and call ``callback``.
 
     Batches without a flagged record write nothing and make no call.  A retried
-    batch overwrites its own folder, so every alert lands in the sink exactly
+    batch overwrites its own folder, also when a newer model no longer flags
+    anything in it, so the sink holds the alerts of each batch's last attempt
     once; the callback may see a retried batch again and can drop repeats by
     batch id.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerts = batch.where(F.col("anomaly") == -1).persist()
+        folder = f"{sink}/batch_id={batch_id}"
         try:
-            if alerts.isEmpty():
+            quiet = alerts.isEmpty()
+            if quiet and not path_exists(batch.sparkSession, folder):
                 return
-            alerts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-            if callback is not None:
+            alerts.write.mode("overwrite").parquet(folder)
+            if callback is not None and not quiet:
                 callback(alerts, batch_id)
         finally:
             alerts.unpersist()
@@ -138,22 +148,33 @@ def start_alerts(detected: DataFrame, sink: str, checkpoint: str,
 
 def start_running_counts(counts: DataFrame, sink: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep a streaming aggregate's full current result in ``sink``.
+    """Write the changed rows of a streaming aggregate to ``<sink>/batch_id=<id>``.
 
     The counts live in the checkpoint's state store (one row per key, no
-    watermark, so late records still count); every batch replaces the sink
-    with the updated table, which makes a retried batch harmless.
+    watermark, so late records still count).  A batch writes only the keys it
+    changed, and a retried batch overwrites its own folder.
+    :func:`latest_counts` reads the current table at any time.
     """
 
-    def replace_table(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace_table)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def latest_counts(spark: SparkSession, sink: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The newest row of every key that :func:`start_running_counts` wrote to ``sink``."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    changes = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(sink)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+    return newest.select(*keys, "newest.*").select(*schema.fieldNames())
+
+
 def weekday_counts(features: DataFrame) -> DataFrame:
     return features.groupBy("day_of_week").agg(F.count(F.lit(1)).alias("n"))
 

@@ -4,6 +4,7 @@ rules and the detector's properties on small frames built here."""
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,6 +215,20 @@ def test_grouped_scoring_parts_do_not_change_results(spark, monkeypatch):
     assert np.allclose(whole.score, split.score, rtol=0, atol=1e-12)
 
 
+def test_groups_need_no_key_and_cut_off_at_the_exact_position(spark):
+    rng = np.random.default_rng(4)
+    rows = pd.DataFrame({"host": np.repeat(["a", "b", "c"], [3000, 500, 1]), "hour": rng.normal(12, 3, 3501),
+                         "day_of_week": rng.integers(0, 7, 3501), "status": 200})
+    rows = pd.concat([rows, rows.iloc[:1000]])
+    lab = forest.run_grouped_detector(spark.createDataFrame(rows), "host").toPandas()
+    assert len(lab) == len(rows)
+    for host, part in lab.groupby("host"):
+        scores = np.sort(part.score.to_numpy())[::-1]
+        limit = scores[exact_rank(len(part), 0.01)]
+        assert (part.anomaly == np.where(part.score > limit, -1, 1)).all()
+    assert (lab[lab.host != "c"].groupby("host").anomaly.min() == -1).all()
+
+
 def test_stored_model_reproduces_labels(spark, data_root, scratch):
     base = f"{data_root}/sf0.001"
     feats = jobs.persisted_features(spark, base)

@@ -1,6 +1,9 @@
 """Live feed: stream results equal the batch job, however the feed is split,
 and a restart from the checkpoint neither loses nor repeats records."""
 
+import os
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,7 +95,7 @@ def test_running_counts_survive_restart(spark, data_root, scratch):
     stream = live.read_datagram_stream(spark, feed, max_files_per_trigger=1)
     counts = live.weekday_counts(live.stream_log_features(stream))
     live_jobs.run_to_end(live.start_running_counts(counts, f"{scratch}/sink", f"{scratch}/cp"))
-    assert rows_of(spark.read.parquet(f"{scratch}/sink").collect()) == batch
+    assert rows_of(live.latest_counts(spark, f"{scratch}/sink", counts.schema, ["day_of_week"]).collect()) == batch
 
 
 def test_every_record_is_feature_or_reject(spark, data_root):
@@ -112,7 +115,6 @@ def test_text_line_stream_matches_batch_parse(spark, scratch, model):
              b'10.1.2.5 - - [05/Mar/2026:10:00:00 +0000] "GET /\xff HTTP/1.1" 200 -',
              b'junk']
     folder = f"{scratch}/drop"
-    import os
     os.makedirs(folder)
     with open(f"{folder}/part-0.log", "wb") as handle:
         handle.write(b"\n".join(lines) + b"\n")
@@ -135,4 +137,18 @@ def test_flagged_by_sender_streamed_in_parts_equals_batch(spark, data_root, scra
     stream = live.read_datagram_stream(spark, feed, max_files_per_trigger=1)
     counts = live.flagged_by_sender(live.stream_detect(live.stream_log_features(stream), model))
     live_jobs.run_to_end(live.start_running_counts(counts, f"{scratch}/sink", f"{scratch}/cp"))
-    assert rows_of(spark.read.parquet(f"{scratch}/sink").collect()) == batch
+    assert rows_of(live.latest_counts(spark, f"{scratch}/sink", counts.schema, ["sender"]).collect()) == batch
+
+
+def test_retried_batch_replaces_alerts_of_an_older_model(spark, data_root, scratch, model):
+    feed = f"{scratch}/feed"
+    write_feed(spark, read_table(spark, f"{data_root}/sf0.01", "live_datagrams"), feed, 1)
+    out = f"{scratch}/run"
+    assert live_jobs.run_alerts(spark, feed, model, out).count() > 0
+    # Without its commit entry the batch counts as interrupted and is run again.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{out}/checkpoint/commits/{name}")
+    calls = []
+    flags_nothing = replace(model, cutoff=0.0)
+    again = live_jobs.run_alerts(spark, feed, flags_nothing, out, callback=lambda df, b: calls.append(b))
+    assert again.count() == 0 and calls == []
