@@ -39,6 +39,23 @@ def components(links: DataFrame) -> DataFrame:
     return edges.selectExpr("a node", "b component").union(edges.selectExpr("b", "b").distinct())
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as join the same nodes as ``a[i] - b[i]`` do: each node to the smallest it reaches."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[:len(a)], place[len(a):]
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        joined = root.copy()
+        np.minimum.at(joined, root[a], low)
+        np.minimum.at(joined, root[b], low)
+        root = joined[root]
+        while (root != root[root]).any():
+            root = root[root]
+    others = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[others], nodes[root[others]]
+
+
 def local_components(linked: np.ndarray) -> np.ndarray:
     """Smallest member index reachable from each member of a square boolean link matrix."""
     label = np.full(len(linked), -1)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm.groups import components, links_within_groups
+from accesslens.llm.groups import components, links_within_groups, spanning_links
 from accesslens.llm.tables import read_corpus_table, stored
 
 #: Vector components that one comparison task holds per block.
@@ -90,10 +90,12 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 at = np.flatnonzero(group == g)
                 x = np.frombuffer(b"".join(table["q"].take(at).to_pylist()), np.int8).reshape(len(at), -1).astype(np.float32)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                for k in range(1, min(window, len(at) - 1) + 1):
-                    close = np.flatnonzero(np.einsum("ij,ij->i", x[k:], x[:-k]) >= min_cosine - 0.02)
-                    if len(close):
-                        yield pa.RecordBatch.from_pydict({"a": node[at[close]], "b": node[at[close + k]]})
+                close = [np.flatnonzero(np.einsum("ij,ij->i", x[k:], x[:-k]) >= min_cosine - 0.02)
+                         for k in range(1, min(window, len(at) - 1) + 1)]
+                if any(map(len, close)):
+                    a, b = spanning_links(node[at[np.concatenate(close)]],
+                                          node[at[np.concatenate([i + k for k, i in enumerate(close, 1)])]])
+                    yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
     ordered = distinct.select("node", "v").mapInArrow(order, "pass int, dim int, key binary, node long, q binary")
     ordered = ordered.repartitionByRange("pass", "dim", "key", "node").sortWithinPartitions("pass", "dim", "key", "node")

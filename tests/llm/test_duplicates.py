@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from accesslens.llm.groups import components
+from accesslens.llm.groups import components, spanning_links
 from accesslens.llm.near_documents import near_documents
 from accesslens.llm.near_vectors import near_vectors
 from accesslens.llm.repeated_passages import remove_repeated_passages
@@ -49,6 +49,15 @@ def test_components_of_chains_and_stars(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_spanning_links_join_the_same_nodes():
+    rng = np.random.default_rng(1)
+    for _ in range(100):
+        a, b = rng.integers(0, 40, (2, rng.integers(1, 60))) * 7
+        found = dict(zip(*(x.tolist() for x in spanning_links(a, b))))
+        want = roots({*a.tolist(), *b.tolist()}, zip(a.tolist(), b.tolist()))
+        assert {n: found.get(n, n) for n in want} == want
+
+
 def test_near_documents_equal_brute_force(spark):
     rows = corpus(1)
     sets = {}
