@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all documents its predecessor kept and returns those that stay,
-with the columns of ``documents``; the last one returns the packed pieces.
+with the columns of ``documents``; the last one returns the packed pieces.  Further
+columns pass through unchanged, whatever their names.  Documents without id are
+never dropped as copies.
 """
 
 from __future__ import annotations
@@ -18,10 +20,15 @@ from accesslens.llm.sketches import without_ids
 from accesslens.llm.tables import read_corpus_table, stored
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one column ``doc``, so that its columns meet no others of the same name."""
+    return docs.select(F.struct("*").alias("doc"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a language; fill in the language where it is missing."""
-    found = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify_languages(whole_rows(docs), fit_languages(docs), "doc.text").where(F.col("lang_pred") != UNKNOWN)
+    return found.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +44,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the names of their kinds."""
-    masked = find_personal_data(docs).withColumn("text", F.col("masked_text"))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    masked = F.col("doc").withField("text", F.col("masked_text")).withField("n_chars", F.char_length("masked_text").cast("long"))
+    return find_personal_data(whole_rows(docs), text_col="doc.text").select(masked.alias("doc")).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
