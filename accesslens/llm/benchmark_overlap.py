@@ -89,7 +89,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     """One row per document and item found in it: ``id_col, item_col, edits, item_words, start_word``.
 
     An item is found where a passage differs from it by at most ``max_edits`` of its
-    words, ASCII case ignored; ``start_word`` is the best such place (the first of
+    words, case ignored; ``start_word`` is the best such place (the first of
     equals).  A window is looked at only if it holds as many of the benchmark's
     three-word runs as that many edits must leave whole, and some key of the
     benchmark, which loses nothing.  Of the windows within the limit more than 99 % then meet their item under some key.
@@ -99,23 +99,23 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     def word_hashes(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                words = Words(part.column("text"), lower=True)
+                words = Words(part.column("text"))
                 heads = [head_lengths(n, min_words)[-1] for n in words.counts.tolist()]
                 yield pa.RecordBatch.from_pydict({
                     "item": part.column("item"), "n": words.counts.astype(np.int64), "head": pa.array(heads, pa.int64()),
                     "words": pa.array([words.hashes[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:])], pa.binary())})
 
-    item_texts = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text"))
+    item_texts = items.select(F.col(item_col).cast("long").alias("item"), F.lower(F.col(item_text_col).cast("string")).alias("text"))
     known = stored(item_texts.where("item is not null").mapInArrow(word_hashes, "item long, n long, head long, words binary")
                    .where(F.col("n") >= min_words), "benchmark-items")
     spark = docs.sparkSession
     lengths = sorted(r[0] for r in known.select("head").distinct().collect())
 
     def grams(texts: pa.Array) -> np.ndarray:
-        return ngram_hashes(Words(texts, lower=True).hashes, GRAM)
+        return ngram_hashes(Words(texts).hashes, GRAM)
 
     def keys_of_items(texts: pa.Array) -> np.ndarray:
-        words = Words(texts, lower=True)
+        words = Words(texts)
         heads = np.array([head_lengths(n, min_words)[-1] for n in words.counts.tolist()])
         use = words.counts >= min_words
         found = np.zeros((len(texts), WALKS), np.uint64)
@@ -136,7 +136,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     def windows(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                words = Words(part.column("text"), lower=True)
+                words = Words(part.column("text"))
                 hashes = words.hashes
                 hits = np.zeros(len(hashes) + 1, np.int64)
                 runs = ngram_hashes(hashes, GRAM)
@@ -171,7 +171,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                     "id": part.column("id"), "item": part.column("item"), "start": part.column("start"), "edits": edits,
                     "item_words": sizes}).filter(pa.array(edits <= allowed_edits(sizes, max_edits)))
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(F.col(text_col).cast("string")).alias("text")).where("id is not null")
     near = stored(rows.mapInArrow(windows, "id long, start long, words binary, keys array<long>"), "benchmark-windows")
     pairs = (near.select("id", "start", F.explode("keys").alias("key"))
              .join(item_texts.where("item is not null").mapInArrow(item_keys, "item long, key long"), "key").select("id", "start", "item").distinct())
