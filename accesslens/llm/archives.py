@@ -68,14 +68,15 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Of pages with equal payloads of at least ``min_payload`` bytes the one with the
     largest id becomes the response, the others revisit records that refer to it.
     Only ids and digests are grouped; payloads move once, to be written.  A null
-    html is an empty payload, a null url leaves its header out.
+    html is an empty payload, a null url leaves its header out.  Pages without id and
+    all rows that repeat the largest id of a payload are responses.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
-                        F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"))
+                        F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload")).withColumn("digest", F.sha1("payload"))
     date = rows.sparkSession.range(1).select(F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")).first()[0]
-    headers = stored(rows.where(F.octet_length("payload") >= min_payload).select("id", F.sha1("payload").alias("digest")), "page-digests")
+    headers = stored(rows.where(F.octet_length("payload") >= min_payload).select("id", "digest"), "page-digests")
     originals = headers.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = headers.join(originals, "digest").where("id <> refers_to").select("id", "refers_to")
+    revisits = headers.join(originals, "digest").where("id <> refers_to").select("id", "digest", "refers_to").distinct()
 
     def render(batches):
         for batch in batches:
@@ -84,7 +85,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 yield pa.RecordBatch.from_pydict({"value": pa.array(
                     [warc_record(i, u, p, r, date) for i, u, p, r in zip(*columns)], pa.binary()).cast(pa.string())})
 
-    (rows.join(revisits, "id", "left").select("id", "url", "payload", "refers_to").mapInArrow(render, "value string")
+    (rows.join(revisits, ["id", "digest"], "left").select("id", "url", "payload", "refers_to").mapInArrow(render, "value string")
      .write.option("lineSep", _RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 

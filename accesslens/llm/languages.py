@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from accesslens.llm.hashing import string_buffers, text_slices
 from accesslens.llm.tables import read_corpus_table
@@ -151,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
 
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("kept"), F.col(text_col).cast("string").alias("text"))
-    return (rows.mapInArrow(predict, f"kept {rows.schema['kept'].dataType.simpleString()}, lang_pred string, score double")
+    return (rows.mapInArrow(predict, StructType([rows.schema["kept"]]).add("lang_pred", "string").add("score", "double"))
             .select("kept.*", "lang_pred", "score"))
 
 

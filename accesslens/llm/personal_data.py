@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from accesslens.llm.hashing import text_slices
 from accesslens.llm.tables import read_corpus_table
@@ -107,7 +108,7 @@ def mask_spans(text: str, spans: list[tuple[int, int, str, float]]) -> str:
     return "".join([*out, text[free:]])
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``pii_spans`` (start, end, kind, score) and ``masked_text`` added.
 
     Offsets count code points of the whole text.  A null text stays null and has
@@ -127,8 +128,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     others = [c for c in docs.columns if c not in ("pii_spans", "masked_text")]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("kept"), F.col(text_col).cast("string").alias("text"))
-    schema = (f"kept {rows.schema['kept'].dataType.simpleString()}, "
-              "pii_spans array<struct<start: long, end: long, kind: string, score: double>>, masked_text string")
+    spans = DataType.fromDDL("array<struct<start: long, end: long, kind: string, score: double>>")
+    schema = StructType([rows.schema["kept"]]).add("pii_spans", spans).add("masked_text", "string")
     return rows.mapInArrow(scan, schema).select("kept.*", "pii_spans", "masked_text")
 
 

@@ -17,6 +17,7 @@ from accesslens.llm.tables import read_corpus_table
 #: Windows held in a task before they are passed on.
 PENDING_WINDOWS = 1 << 22
 _INDEX_BITS = np.uint64(24)
+_NO_ID = -1 << 63
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -78,8 +79,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     partition; the merged sketch overestimates, so no repeated window is missed.
     The second pass groups the windows estimated repeated by 96-bit fingerprints.
     The sketch has a fixed size: a corpus that fills it sends more windows to the
-    second pass, with the same result.  Null texts have no words; ids must be
-    unique integers.
+    second pass, with the same result.  Null texts have no words.  Ids are unique
+    integers; rows that share one lose the places of each of them, and rows without
+    id lose nothing, though their passages count for others.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -100,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 at = np.flatnonzero(np.repeat(maybe, np.diff(np.append(found.anchors, len(found.starts)))))
                 if not len(at):
                     continue
-                ids = part.column("id").to_numpy(zero_copy_only=False)[found.rows[at]]
+                ids = part.column("id").fill_null(_NO_ID).to_numpy()[found.rows[at]]
                 place = found.starts[at] - found.words.bounds[found.rows[at]]
                 pending.append((*found.fingerprints(length, at), ids.astype(np.int64), place.astype(np.uint32)))
                 held += len(at)
@@ -137,9 +139,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 texts = pc.binary_join_element_wise(part.column("text").fill_null("").cast(pa.large_string()), pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
                 words = Words(texts)
                 marks = np.zeros(len(words.starts) + length + 1, np.int64)
-                for at, places in zip(words.bounds, part.column("places").to_pylist()):
-                    if places:  # each start occurs once
-                        starts = at + np.frombuffer(places, np.uint32).astype(np.int64)
+                for at, size, places in zip(words.bounds, words.counts, part.column("places").to_pylist()):
+                    if places:
+                        starts = np.unique(np.frombuffer(places, np.uint32)).astype(np.int64)
+                        starts = at + starts[starts + length <= size]  # another row with this id may be longer
                         marks[starts] += 1
                         marks[starts + length] -= 1
                 kept = np.cumsum(marks)[:len(words.starts)] == 0
