@@ -93,12 +93,17 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   seed: int = 3) -> LanguageModel | None:
     """Fit on at most ``SAMPLE_PER_LANGUAGE`` labelled texts per language, chosen by a hash of the id.
 
-    Rows without label or letters are not used; without any other row there is no model.
+    Rows without id, label or letters are not used; without any other row there is
+    no model.  Texts are read only once they are chosen, so a language of which
+    many texts are null is learned from fewer.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("string").alias("label"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "id"), "id"))
-    chosen = (rows.where("label is not null and text is not null").select("id", "label").withColumn("place", place)
-              .where(F.col("place") <= SAMPLE_PER_LANGUAGE))
+    labelled = rows.where("id is not null and label is not null").select("id", "label", F.xxhash64(F.lit(seed), "id").alias("draw"))
+    counts = F.broadcast(labelled.groupBy("label").agg(F.count("*").alias("n")))  # a row per language
+    # Ranked are about four times as many rows as are needed, however many there are.
+    few = labelled.join(counts, "label").where((F.col("draw") / 2.0 ** 64 + 0.5) * F.col("n") < 4 * SAMPLE_PER_LANGUAGE)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "id"))
+    chosen = few.select("id", "label", place.alias("place")).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
 
     def to_bits(batches):
         for batch in batches:
