@@ -10,7 +10,6 @@ back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,10 +62,16 @@ def line_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_features(parsed_lines(spark, base_dir))
 
 
-def persisted_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The narrow feature table, kept for the several passes of a fit so the
-    regular expressions run once."""
-    return line_features(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def stored_once(features: DataFrame) -> DataFrame:
+    """A narrow feature table written to the work folder for the several passes of a
+    fit, so that the regular expressions run once, even if executors are lost."""
+    path = new_folder(features.sparkSession, "features")
+    features.write.parquet(path)
+    return features.sparkSession.read.schema(features.schema).parquet(path)
+
+
+def stored_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stored_once(line_features(spark, base_dir))
 
 
 def csv_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -247,7 +252,7 @@ def traffic_distribution_report(spark: SparkSession, base_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Hour histogram, density curve and weekday counts over all parsed lines."""
     out = out_dir or new_folder(spark, "traffic_distribution_report")
-    feats = persisted_features(spark, base_dir)
+    feats = stored_features(spark, base_dir)
     return write_report(distribution_report(feats), out)
 
 
@@ -257,7 +262,7 @@ def fit_scaler(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = persisted_features(spark, base_dir)
+    feats = stored_features(spark, base_dir)
     stats = scaler_stats(feats)
     if stats.n == 0:
         return feats.select("line_id", *[F.lit(None).cast("double").alias(f"{c}_z") for c in FEATURES]).limit(0)
@@ -265,7 +270,7 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_for_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = persisted_features(spark, base_dir)
+    feats = stored_features(spark, base_dir)
     return (forest.sample_for_trees(feats, keep=list(FEATURES))
             .select(F.col("tree_id").cast("int"), "line_id"))
 
@@ -276,7 +281,7 @@ def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detection(spark: SparkSession, base_dir: str, **params) -> forest.Detection:
-    return forest.run_detector(persisted_features(spark, base_dir), **params)
+    return forest.run_detector(stored_features(spark, base_dir), **params)
 
 
 def score_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,14 +314,13 @@ def batch_anomaly_detection(spark: SparkSession, base_dir: str,
     """The main batch job: parse, featurize, flag outliers, write them and the report."""
     from accesslens.sources.sinks import write_rows
     out = out_dir or new_folder(spark, "batch_anomaly_detection")
-    feats = persisted_features(spark, base_dir)
+    feats = stored_features(spark, base_dir)
     det = forest.run_detector(feats)
     flagged = det.labelled.where(F.col("anomaly") == -1).select(*forest.LABEL_COLUMNS)
     write_rows(flagged, f"{out}/anomalies", "parquet")
     write_report(distribution_report(feats), f"{out}/report")
     det.model.save(spark, f"{out}/model")
     det.scored.weighted.unpersist()
-    feats.unpersist()
     return spark.read.parquet(f"{out}/anomalies")
 
 
@@ -388,7 +392,7 @@ def approx_contamination_cutoff(spark: SparkSession, base_dir: str,
                                 contamination: float = forest.DEFAULT_CONTAMINATION,
                                 accuracy: int = 100_000) -> DataFrame:
     """Cut-off from a mergeable quantile sketch (``percentile_approx``) in one pass over the scored rows."""
-    feats = persisted_features(spark, base_dir)
+    feats = stored_features(spark, base_dir)
     counted = forest.feature_counts(feats, FEATURES)
     model = forest.fit_forest(feats, compact=counted[0])
     if model.n == 0:
@@ -428,7 +432,7 @@ def csv_log_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outlier detection over typed CSV export records (repeated records count each time)."""
-    det = forest.run_detector(csv_features(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK))
+    det = forest.run_detector(stored_once(csv_features(spark, base_dir)))
     return (det.labelled.where(F.col("anomaly") == -1)
             .select("ip", "hour", "day_of_week", "status", "score", "anomaly"))
 
@@ -492,8 +496,7 @@ def quarantined_csv_exports(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def detect_anomalies_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """A separate scaler, forest and cut-off per log-writing host; flagged rows only."""
-    feats = log_features(parsed_lines(spark, base_dir, keep=["source_id"]),
-                         keep=["source_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = stored_once(log_features(parsed_lines(spark, base_dir, keep=["source_id"]), keep=["source_id"]))
     labelled = forest.run_grouped_detector(feats, "source_id")
     return (labelled.where(F.col("anomaly") == -1)
             .select("source_id", "line_id", "ip", "hour", "day_of_week", "status", "score", "anomaly"))

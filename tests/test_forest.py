@@ -231,7 +231,7 @@ def test_groups_need_no_key_and_cut_off_at_the_exact_position(spark):
 
 def test_stored_model_reproduces_labels(spark, data_root, scratch):
     base = f"{data_root}/sf0.001"
-    feats = jobs.persisted_features(spark, base)
+    feats = jobs.stored_features(spark, base)
     det = forest.run_detector(feats)
     det.model.save(spark, f"{scratch}/model")
     loaded = forest.IsolationForestModel.load(spark, f"{scratch}/model")

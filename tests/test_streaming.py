@@ -28,7 +28,7 @@ PROBE_PAYLOADS = [
 
 @pytest.fixture(scope="module")
 def model(spark, data_root):
-    return forest.run_detector(jobs.persisted_features(spark, f"{data_root}/sf0.001")).model
+    return forest.run_detector(jobs.stored_features(spark, f"{data_root}/sf0.001")).model
 
 
 def write_feed(spark, datagrams, folder, parts):
