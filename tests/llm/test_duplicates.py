@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from accesslens.llm.groups import components, spanning_links
 from accesslens.llm.near_documents import near_documents
@@ -86,6 +87,24 @@ def test_near_vectors_equal_brute_force(spark):
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (degree[i], want[i]) for i in range(187)}
 
 
+def test_near_vectors_find_all_pairs_of_a_dense_cluster(spark):
+    rng = np.random.default_rng(4)
+    n, pairs = 20_000, 300
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    apart = unit(rng.normal(size=(n, 64)))
+    apart[-pairs:] = unit(apart[:pairs] + 0.75 * unit(rng.normal(size=(pairs, 64))))
+    x = unit(np.sqrt(0.85) * unit(np.ones((1, 64))) + np.sqrt(0.15) * apart).astype(np.float32)
+    links = [(i + a, b) for i in range(0, n, 1000) for a, b in np.argwhere(x[i:i + 1000].astype(float) @ x.T.astype(float) >= 0.95).tolist() if i + a < b]
+    assert len(links) > 250
+    table = pa.table({"vec_id": np.arange(n), "embedding": pa.FixedSizeListArray.from_arrays(x.ravel(), 64).cast(pa.list_(pa.float32()))})
+    found = near_vectors(spark.createDataFrame(table)).where("n_links > 0").collect()
+    want, degree = roots(range(n), links), Counter(i for pair in links for i in pair)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (degree[i], want[i]) for i in degree}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = corpus(3) + [(500, "a b " * 40)]
     words = {i: WORD.findall(t or "") for i, t in rows}
