@@ -26,8 +26,15 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a language; fill in the language where it is missing."""
-    found = identify_languages(whole_rows(docs), fit_languages(docs), "doc.text").where(F.col("lang_pred") != UNKNOWN)
+    """Drop texts without a language; fill in the language where it is missing.
+
+    If no labelled text has letters, there is nothing to learn languages from: then
+    only null texts and texts without letters are dropped, and ``lang`` stays as it is.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(whole_rows(docs), model, "doc.text").where(F.col("lang_pred") != UNKNOWN)
     return found.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")).select("doc.*")
 
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from accesslens.llm.archives import read_archives, write_archives
@@ -93,6 +94,15 @@ def test_empty_tables(spark, scratch):
         assert found.count() == 0
 
 
+def test_language_stage_without_labels_drops_only_texts_without_letters(spark, scratch):
+    docs, _ = odd_documents(spark)
+    for label in ("cast(null as string)", "if(doc_id = 7, 'xx', null)"):  # text 7 has no letters
+        rows = docs.withColumn("lang", F.expr(label))
+        left = corpus_pipeline.keep_known_languages(spark, rows, scratch)
+        assert left.columns == docs.columns
+        assert sorted(left.collect(), key=str) == sorted((r for r in rows.collect() if any(map(str.isalpha, r.text or ""))), key=str)
+
+
 @needs_tokenizer
 def test_stages_keep_clean_rows_and_all_columns(spark, scratch):
     docs, item = odd_documents(spark)
