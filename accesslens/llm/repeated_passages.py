@@ -16,7 +16,8 @@ from accesslens.llm.tables import read_corpus_table
 
 #: Windows held in a task before they are passed on.
 PENDING_WINDOWS = 1 << 22
-_INDEX_BITS = np.uint64(24)
+#: Bits in which the place of a run of words stands below its hash.
+INDEX_BITS = 24
 _NO_ID = -1 << 63
 
 
@@ -28,6 +29,18 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the least of each ``width`` consecutive values, by all but their last ``INDEX_BITS`` bits; the first of equals."""
+    mask = np.uint64((1 << INDEX_BITS) - 1)
+    step = (1 << INDEX_BITS) - width + 1
+    out = np.empty(len(values) - width + 1, np.int64)
+    for at in range(0, len(out), step):  # places count from the start of a block, so that they fit
+        block = values[at:at + step + width - 1] & ~mask
+        block |= np.arange(len(block), dtype=np.uint64)
+        out[at:at + step] = (sliding_min(block, width) & mask).astype(np.int64) + at
+    return out
+
+
 class Windows:
     """All runs of ``length`` words inside the texts of a column, each with an anchor.
 
@@ -47,13 +60,7 @@ class Windows:
         self.starts = np.flatnonzero(row[:n - length + 1] == row[length - 1:])
         self.rows = row[self.starts]
         grams = ngram_hashes(self.words.hashes, gram)
-        place = np.arange(len(grams), dtype=np.uint64)
-        if len(grams) >> int(_INDEX_BITS):  # a single enormous text: anchor every gram
-            least = place[:n - length + 1]
-        else:
-            mask = (np.uint64(1) << _INDEX_BITS) - np.uint64(1)
-            least = sliding_min((grams & ~mask) | place, length - gram + 1) & mask
-        least = least[self.starts].astype(np.int64)
+        least = least_places(grams, length - gram + 1)[self.starts]
         self.anchor_hashes = grams[least]
         fresh = np.ones(len(least), bool)
         fresh[1:] = least[1:] != least[:-1]

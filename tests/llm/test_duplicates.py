@@ -8,10 +8,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from accesslens.llm import repeated_passages
 from accesslens.llm.groups import components, spanning_links
 from accesslens.llm.near_documents import near_documents
 from accesslens.llm.near_vectors import near_vectors
-from accesslens.llm.repeated_passages import remove_repeated_passages
+from accesslens.llm.repeated_passages import Windows, least_places, remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -105,6 +106,21 @@ def test_near_vectors_find_all_pairs_of_a_dense_cluster(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (degree[i], want[i]) for i in degree}
 
 
+def test_a_passage_has_the_same_anchors_in_texts_of_any_length():
+    rng = random.Random(6)
+    passage = " ".join(str(rng.random()) for _ in range(60))
+    filler = "a b c d e f g h i j k l m n o p " * (1 << 20)  # 16.8 million words
+    short, long = (Windows(pa.array([t]), 35, 8) for t in (passage, f"{filler}{passage}"))
+    assert (long.anchor_hashes[-26:] == short.anchor_hashes).all()
+
+
+def test_least_places_of_several_blocks(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "INDEX_BITS", 6)
+    values = np.random.default_rng(7).integers(0, 1 << 63, 1000, dtype=np.uint64)
+    for n in (28, 63, 64, 65, 101, 1000):
+        assert least_places(values[:n], 28).tolist() == [i + int(values[i:i + 28].argmin()) for i in range(n - 27)]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = corpus(3) + [(500, "a b " * 40)]
     words = {i: WORD.findall(t or "") for i, t in rows}
