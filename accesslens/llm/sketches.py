@@ -101,15 +101,23 @@ def id_plane(ids: DataFrame, sketch_bits: int = 26) -> Broadcast:
     return ids.sparkSession.sparkContext.broadcast(merged_plane(ids, hashed_ids, sketch_bits, 1))
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` without the rows whose id is in ``ids(id_col)``; only rows that may be in it are joined."""
-    plane = id_plane(ids.select(id_col))
-
+def may_be_in(plane: Broadcast, id_col: str) -> Column:
+    """Whether the id of a row may be in a sketch of ids; null counts as 0."""
     @F.pandas_udf("boolean")
     def maybe(values: pd.Series) -> pd.Series:
         return pd.Series(in_plane(plane.value, hashed_ids(pa.Array.from_pandas(values))))
 
-    def known(column: Column) -> Column:
-        return maybe(F.coalesce(column.cast("long"), F.lit(0)))
+    return maybe(F.coalesce(F.col(id_col).cast("long"), F.lit(0)))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the rows whose id is in ``ids(id_col)``; only rows that may be in it are joined."""
+    known = may_be_in(id_plane(ids.select(id_col)), id_col)
+    return docs.where(~known).union(docs.where(known).join(ids, id_col, "left_anti").select([f"`{c}`" for c in docs.columns]))
+
 
-    return docs.where(~known(F.col(id_col))).union(docs.where(known(F.col(id_col))).join(ids, id_col, "left_anti").select(docs.columns))
+def without_repeated_rows(docs: DataFrame, id_col: str, text_col: str, sketch_bits: int = 26) -> DataFrame:
+    """One row of ``docs`` per id and text, null being an id too; only rows whose id may repeat are moved."""
+    ids = docs.select(F.col(id_col).cast("long"))
+    again = may_be_in(docs.sparkSession.sparkContext.broadcast(merged_plane(ids, hashed_ids, sketch_bits, 2)), id_col)
+    return docs.where(~again).union(docs.where(again).dropDuplicates([id_col, text_col]))

@@ -3,7 +3,7 @@
 Each stage takes all documents its predecessor kept and returns those that stay,
 with the columns of ``documents``; the last one returns the packed pieces.  Further
 columns pass through unchanged, whatever their names.  Documents without id are
-never dropped as copies.
+dropped as copies only if another one without id has the same text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from accesslens.llm.languages import UNKNOWN, fit_languages, identify_languages
 from accesslens.llm.near_documents import near_documents
 from accesslens.llm.packing import default_tokenizer, pack_documents
 from accesslens.llm.personal_data import find_personal_data
-from accesslens.llm.sketches import without_ids
+from accesslens.llm.sketches import without_ids, without_repeated_rows
 from accesslens.llm.tables import read_corpus_table, stored
 
 
@@ -39,8 +39,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-equal ones."""
-    return without_ids(docs, stored(near_documents(docs).where("not kept").select("doc_id"), "near-copies"), "doc_id")
+    """Keep the document with the smallest id of each group of near-equal ones, and one of rows with equal id and text."""
+    return without_ids(without_repeated_rows(docs, "doc_id", "text"), stored(near_documents(docs).where("not kept").select("doc_id"), "near-copies"), "doc_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

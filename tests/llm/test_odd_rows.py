@@ -103,6 +103,13 @@ def test_language_stage_without_labels_drops_only_texts_without_letters(spark, s
         assert sorted(left.collect(), key=str) == sorted((r for r in rows.collect() if any(map(str.isalpha, r.text or ""))), key=str)
 
 
+def test_rows_stored_twice_are_kept_once(spark, scratch):
+    rows = [(1, prose(1)), (2, prose(2)), (3, prose(1)), (4, "short"), (4, "other"), (None, prose(5)), (None, prose(6))]
+    docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, `two words` string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs), scratch).collect()
+    assert sorted(((r.doc_id, r.text) for r in left), key=str) == sorted((r for r in rows if r[0] != 3), key=str)
+
+
 @needs_tokenizer
 def test_stages_keep_clean_rows_and_all_columns(spark, scratch):
     docs, item = odd_documents(spark)
