@@ -81,20 +81,28 @@ def ngram_hashes_2d(values: np.ndarray, seed: int) -> np.ndarray:
     return total
 
 
+def chunks_needed(min_similarity: int, chunk_values: int) -> int:
+    """Fewest chunks with which 99.98 % of the pairs at ``min_similarity`` percent meet."""
+    same = min(max(min_similarity, 1), 99) / 100
+    apart = 1 - same ** chunk_values - chunk_values * (1 - same) * same ** (chunk_values - 1)  # two differences or more
+    return int(np.ceil(np.log(2e-4) / np.log(apart)))
+
+
 def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_similarity: int = 80,
-                   words: int = 5, chunks: int = 6, chunk_values: int = 6) -> DataFrame:
+                   words: int = 5, chunks: int | None = None, chunk_values: int = 6) -> DataFrame:
     """One row per document: ``id_col, n_shingles, component_id, kept``.
 
     Documents whose sets of ``words``-word shingles (ASCII case ignored) have a
     Jaccard similarity of at least ``min_similarity`` percent are linked.
     Signatures of ``chunks * chunk_values`` MinHash values select candidates: all
-    pairs that differ in fewer than ``2 * chunks`` values meet, and with them more
-    than 99.98 % of the pairs at a similarity of 80 percent.  Links are then
-    confirmed on the full sets.
+    pairs that differ in fewer than ``2 * chunks`` values meet.  Unless ``chunks`` is
+    given, there are as many as let 99.98 % of the pairs at ``min_similarity`` meet
+    (8 at 80 percent, 6 at 85).  Links are then confirmed on the full sets.
 
     Equal sets are compared once.  Null and empty texts and texts without words
     have no shingles and are linked with nothing; ids must be unique integers.
     """
+    chunks = chunks or chunks_needed(min_similarity, chunk_values)
     rows = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
 
     def sign(batches):

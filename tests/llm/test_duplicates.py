@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from accesslens.llm import repeated_passages
 from accesslens.llm.groups import components, spanning_links
-from accesslens.llm.near_documents import near_documents
+from accesslens.llm.near_documents import chunk_keys, chunks_needed, near_documents
 from accesslens.llm.near_vectors import near_vectors
 from accesslens.llm.repeated_passages import Windows, least_places, remove_repeated_passages
 
@@ -74,6 +74,15 @@ def test_near_documents_equal_brute_force(spark):
     assert near_documents(docs.limit(0)).count() == 0
 
 
+def test_signatures_at_the_least_similarity_meet():
+    rng = np.random.default_rng(8)
+    for similarity, chunks in ((80, 8), (85, 6)):
+        assert chunks_needed(similarity, 6) == chunks
+        a = rng.integers(0, 1 << 16, (50_000, 6 * chunks), dtype=np.uint16)
+        b = np.where(rng.random(a.shape) < similarity / 100, a, a + np.uint16(1))
+        assert (chunk_keys(a, chunks) == chunk_keys(b, chunks)).any(1).mean() > 0.9996
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
