@@ -148,7 +148,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                 for length in lengths:
                     longest = next_length(length)
                     span = longest + int(allowed_edits(longest, max_edits))
-                    whole = length - GRAM + 1 - GRAM * int(allowed_edits(length, max_edits))
+                    sizes = np.arange(length, longest)  # of the items whose head is this long
+                    whole = int((sizes - GRAM + 1 - GRAM * allowed_edits(sizes, max_edits)).min())
                     reach = np.minimum(starts + span, ends)
                     at = np.flatnonzero(hits[reach] - hits[starts] >= max(1, whole))
                     keys = walk_keys(hashes, at, length)

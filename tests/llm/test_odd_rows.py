@@ -66,6 +66,17 @@ def test_benchmark_items_are_found_in_capitals_of_any_alphabet(spark):
     assert [(r.doc_id, r.item_id, r.edits) for r in found] == [(1, 7, 0)]
 
 
+def test_ten_word_items_are_found_with_two_words_changed(spark):
+    items = [(i, prose(100 + i, 10)) for i in range(20)]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        words[2], words[5] = "changed", "too"  # two runs of three words stay whole
+        docs.append((i, " ".join([prose(200 + i), *words, prose(300 + i)])))
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert len([r for r in found.collect() if r.doc_id == r.item_id and r.edits == 2]) >= 19
+
+
 def test_archives_hold_each_repeated_page_once_per_row(spark, scratch):
     pages = [(1, "u", "same"), (1, "u", "same"), (1, "u", "other"), (2, "u", "same"), (2, "u", "same"), (None, "u", "same"), (None, None, None)]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/warc")
