@@ -54,55 +54,10 @@ NODE_SCHEMA = (
 LABEL_COLUMNS = ["line_id", "ip", "hour", "day_of_week", "status", "score", "anomaly"]
 
 
-def uniform_draw(seed: int, key: Column) -> Column:
-    """A reproducible uniform number in [0, 1) per key."""
-    return F.pmod(F.xxhash64(F.lit(int(seed)).cast("long"), key), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
-
-
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def sample_for_trees(features: DataFrame, trees: int = DEFAULT_TREES,
-                     max_samples: int = DEFAULT_MAX_SAMPLES, seed: int = DEFAULT_SEED,
-                     key_col: str = "line_id", n: int | None = None,
-                     keep: list[str] | None = None) -> DataFrame:
-    """``(tree_id, j, key, *keep)``: each tree's ``psi = min(max_samples, n)`` rows.
-
-    ``j`` is the position of the row within its tree's sample.  Rows with
-    equal keys are told apart by the ``keep`` columns.
-    """
-    spark = _spark(features)
-    keep = list(keep or [])
-    if n is None:
-        n = features.count()
-    if n == 0:
-        return features.select(F.lit(0).alias("tree_id"), F.lit(0).alias("j"),
-                               key_col, *keep).limit(0)
-    psi = min(max_samples, n)
-    pool_size = min(trees * psi, n)
-    order = ["_u", key_col, *keep]
-    drawn = features.select(key_col, *keep).withColumn("_u", uniform_draw(seed, F.col(key_col)))
-    threshold = 1.0 if pool_size == n else min(
-        1.0, (pool_size + 10.0 * math.sqrt(pool_size) + 100.0) / n)
-    while True:
-        candidates = drawn if threshold >= 1.0 else drawn.where(F.col("_u") < F.lit(threshold))
-        # At most trees * psi rows: kept so growing the trees does not redo the ranking.
-        ranked = (candidates
-                  .withColumn("rank", F.row_number().over(Window.orderBy(*order)) - 1)
-                  .where(F.col("rank") < pool_size)
-                  .drop("_u")).persist()
-        if ranked.count() == pool_size or threshold >= 1.0:
-            break
-        ranked.unpersist()
-        threshold = min(1.0, threshold * 2.0)
-    # Each tree takes the pool rows with its own smallest draws.
-    own = Window.partitionBy("tree_id").orderBy(F.xxhash64(F.lit(int(seed)), "tree_id", "rank"), "rank")
-    return (ranked.withColumn("tree_id", F.explode(F.expr(f"sequence(0, {trees - 1})")))
-            .withColumn("j", F.row_number().over(own) - 1).where(F.col("j") < psi)
-            .select("tree_id", "j", key_col, *keep))
-
-
 # Parts into which distinct feature rows are dealt to find a row by its position.
 POSITION_BUCKETS = 4096
 
@@ -113,11 +68,12 @@ def position_bucket(cols: tuple[str, ...]) -> Column:
 
 def sample_from_counts(compact: DataFrame, cols: tuple[str, ...], n: int, trees: int, psi: int,
                        seed: int) -> DataFrame:
-    """``(tree_id, j, *cols)``: for each tree, ``psi`` of the ``n`` rows behind ``compact``.
+    """``(tree_id, j, nth, *cols)``: for each tree, ``psi`` of the ``n`` rows behind ``compact``.
 
     ``compact`` holds distinct feature rows and how often each occurs (``_n``).
     Every tree draws ``psi`` different positions on its own, so no key is needed
-    and repeated rows are drawn as often as they occur.
+    and repeated rows are drawn as often as they occur; ``nth`` (from 0) tells which
+    of the equal rows was drawn.
     """
     bucketed = compact.withColumn("_b", position_bucket(cols))
     sizes = np.zeros(POSITION_BUCKETS, np.int64)
@@ -134,15 +90,45 @@ def sample_from_counts(compact: DataFrame, cols: tuple[str, ...], n: int, trees:
     # The draws number trees * psi, a bound fixed by the parameters.
     return (placed.join(F.broadcast(drawn), "_b")
             .where((F.col("_at") < F.col("_end")) & (F.col("_at") >= F.col("_end") - F.col("_n")))
-            .select("tree_id", "j", *cols))
+            .select("tree_id", "j", (F.col("_at") - F.col("_end") + F.col("_n")).alias("nth"), *cols))
+
+
+def sample_for_trees(features: DataFrame, trees: int = DEFAULT_TREES,
+                     max_samples: int = DEFAULT_MAX_SAMPLES, seed: int = DEFAULT_SEED,
+                     key_col: str = "line_id", cols: tuple[str, ...] = FEATURES) -> DataFrame:
+    """``(tree_id, j, key, *cols)``: the rows on which :func:`fit_forest` grows each tree.
+
+    The forest draws positions among equal feature rows; here each position is
+    traced to a row.  Equal rows are numbered by parts (a hash of the key) and by
+    key within a part, and only parts that hold a drawn row are put in order,
+    so no task sees more than one part of the equal rows.  ``j`` is the row's
+    position within its tree's sample.
+    """
+    compact, _ = feature_counts(features, cols)
+    n = compact.agg(F.sum("_n")).first()[0] or 0
+    if n == 0:
+        return features.select(F.lit(0).alias("tree_id"), F.lit(0).alias("j"), key_col, *cols).limit(0)
+    drawn = sample_from_counts(compact, cols, n, trees, min(max_samples, n), seed)
+    parted = features.select(key_col, *cols).withColumn("_part", F.pmod(F.xxhash64(key_col), F.lit(POSITION_BUCKETS)))
+    run = Window.partitionBy(*cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = parted.groupBy(*cols, "_part").agg(F.count(F.lit(1)).alias("_n")).withColumn("_end", F.sum("_n").over(run))
+    places = (ends.join(drawn, list(cols)).where("nth < _end and nth >= _end - _n")
+              .withColumn("nth", F.col("nth") - F.col("_end") + F.col("_n")).drop("_n", "_end"))
+    places = _spark(features).createDataFrame(places.collect(), places.schema)  # trees * max_samples rows at most
+    compact.unpersist()
+    within = Window.partitionBy(*cols, "_part").orderBy(key_col)
+    ordered = (parted.join(places.select(*cols, "_part").distinct(), [*cols, "_part"], "left_semi")
+               .withColumn("nth", (F.row_number().over(within) - 1).cast("long")))
+    return ordered.join(places, [*cols, "_part", "nth"]).select("tree_id", "j", key_col, *cols)
 
 
 def sample_groups_from_counts(compact: DataFrame, group_col: str, cols: tuple[str, ...], trees: int,
-                              max_samples: int, seed: int) -> DataFrame:
+                              max_samples: int, seed: int, own_seeds: bool = True) -> DataFrame:
     """``(group_col, tree_id, j, psi, *cols)``: :func:`sample_from_counts` for every group at once.
 
     The positions of a group are drawn in one task from its at most
-    ``POSITION_BUCKETS`` part sizes, with a generator seeded by the group's key.
+    ``POSITION_BUCKETS`` part sizes, with a generator seeded by the group's key too
+    unless ``own_seeds`` is false.
     """
     bucketed = compact.withColumn("_b", position_bucket(cols))
     sizes = (bucketed.groupBy(group_col, "_b").agg(F.sum("_n").alias("_size"))
@@ -153,7 +139,7 @@ def sample_groups_from_counts(compact: DataFrame, group_col: str, cols: tuple[st
         size = parts["_size"].to_numpy()
         ends = np.cumsum(size)
         psi = min(max_samples, int(ends[-1]))
-        place = draw_positions(int(ends[-1]), trees, psi, [int(seed), int(parts["_salt"].iloc[0])])
+        place = draw_positions(int(ends[-1]), trees, psi, [int(seed), *([int(parts["_salt"].iloc[0])] if own_seeds else [])])
         part = np.searchsorted(ends, place, "right")
         return pd.DataFrame({
             group_col: parts[group_col].iloc[0], "tree_id": np.repeat(np.arange(trees), psi),
@@ -540,20 +526,36 @@ def run_grouped_detector(features: DataFrame, group_col: str,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit and apply a separate scaler, forest and cut-off per group.
 
-    Rows with a null group are left out.  As in :func:`run_detector`, statistics,
-    samples, scores and cut-offs come from each group's counted distinct
-    feature rows.  Forests stay distributed: a group's distinct feature rows
-    meet its tree nodes in a cogroup, so no forest passes through the driver
-    and the number of groups is not limited.  A group's result does not depend
-    on other groups.
+    Rows with a null group are left out.  As in :func:`run_detector`, everything
+    comes from each group's counted distinct feature rows
+    (:func:`label_counted_groups`).  A group's result does not depend on other groups.
     Returns the input columns plus ``score`` and ``anomaly`` for every row.
     """
     rows = features.where(F.col(group_col).isNotNull())
-    compact = rows.groupBy(group_col, *cols).agg(F.count(F.lit(1)).alias("_n")).persist()
+    compact = rows.groupBy(group_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
+    labels = label_counted_groups(compact, group_col, cols, contamination, trees, max_samples, seed)
+    return rows.join(labels, [group_col, *cols])
+
+
+def label_counted_groups(compact: DataFrame, group_col: str, cols: tuple[str, ...] = FEATURES,
+                         contamination: float = DEFAULT_CONTAMINATION, trees: int = DEFAULT_TREES,
+                         max_samples: int = DEFAULT_MAX_SAMPLES, seed: int = DEFAULT_SEED,
+                         own_seeds: bool = True) -> DataFrame:
+    """``(group_col, *cols, score, anomaly)`` for every row of ``compact``.
+
+    ``compact`` holds each group's distinct feature rows and how often each occurs
+    (``_n``).  Rows with ``_n`` 0 take no part in fitting and are only scored; every group
+    needs some other row.  Forests stay distributed: a group's feature rows meet its
+    tree nodes in a cogroup, so no forest passes through the driver and the number of
+    groups is not limited.  Without ``own_seeds`` a group is fitted exactly as
+    :func:`run_detector` would fit its rows alone; an integer group column always
+    seeds the trees too.
+    """
+    compact = compact.persist()
     stats = grouped_scaler_stats(compact, group_col, cols)
     z_cols = [((F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}")).alias(f"{c}_z") for c in cols]
 
-    sample = (sample_groups_from_counts(compact, group_col, cols, trees, max_samples, seed)
+    sample = (sample_groups_from_counts(compact, group_col, cols, trees, max_samples, seed, own_seeds)
               .join(stats, group_col).select(group_col, "tree_id", "j", "psi", *z_cols))
     nodes = fit_isolation_forest(sample, [f"{c}_z" for c in cols], "psi", seed, list(cols),
                                  group_cols=[group_col])
@@ -576,10 +578,9 @@ def run_grouped_detector(features: DataFrame, group_col: str,
     # Filled once here, so the cut-off and the labels below do not both run the forest.
     scored.count()
     compact.unpersist()
-    labels = (scored.join(grouped_cutoffs(scored, group_col, contamination), group_col)
-              .withColumn("anomaly", F.when(F.col("path_len") < F.col("cutoff"), F.lit(-1)).otherwise(F.lit(1)))
-              .select(group_col, *cols, "score", "anomaly"))
-    return rows.join(labels, [group_col, *cols])
+    return (scored.join(grouped_cutoffs(scored, group_col, contamination), group_col)
+            .withColumn("anomaly", F.when(F.col("path_len") < F.col("cutoff"), F.lit(-1)).otherwise(F.lit(1)))
+            .select(group_col, *cols, "score", "anomaly"))
 
 
 def _scored_schema(compact: DataFrame, group_col: str, cols: tuple[str, ...]) -> str:

@@ -271,8 +271,7 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_for_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = stored_features(spark, base_dir)
-    return (forest.sample_for_trees(feats, keep=list(FEATURES))
-            .select(F.col("tree_id").cast("int"), "line_id"))
+    return forest.sample_for_trees(feats).select(F.col("tree_id").cast("int"), "line_id")
 
 
 def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from accesslens.plans.jobs import fit_and_store_model
 from accesslens.plans.workspace import new_folder
 from accesslens.sources.tables import read_table, table_path
 from accesslens.streaming import live
+from accesslens.streaming.incidents import client_incidents, incident_rows
 
 ALERT_COLUMNS = ["recv_id", "received_at", "sender", "ip", "hour", "day_of_week", "status",
                  "score", "anomaly"]
@@ -106,9 +107,29 @@ def live_log_monitoring(spark: SparkSession, base_dir: str) -> DataFrame:
                          "score", "anomaly")
 
 
+def run_incidents(spark: SparkSession, feed_path: str, model: IsolationForestModel, out: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed at ``feed_path`` and join its alerts into incidents per client.
+
+    Incidents are kept in ``<out>/checkpoint`` and written to ``<out>/clients``;
+    running it again resumes.
+    """
+    stream = live.read_datagram_stream(spark, feed_path, max_files_per_trigger)
+    parsed = live.parsed_datagrams(stream, ["ip", "ts", "hour", "day_of_week", "status"])
+    clients = client_incidents(live.stream_detect(parsed, model).where(F.col("anomaly") == -1))
+    run_to_end(live.start_running_counts(clients, f"{out}/clients", f"{out}/checkpoint", keys=["ip"]))
+    return incident_rows(live.latest_counts(spark, f"{out}/clients", clients.schema, ["ip"]))
+
+
+def stream_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged live records joined into one incident per client and burst."""
+    return run_incidents(spark, table_path(base_dir, "live_datagrams"), frozen_model(spark, base_dir),
+                         new_folder(spark, "stream_incidents"))
+
+
 def _counts_job(spark: SparkSession, name: str, counts: DataFrame, *keys: str) -> DataFrame:
     out = new_folder(spark, name)
-    run_to_end(live.start_running_counts(counts, f"{out}/sink", f"{out}/checkpoint"))
+    run_to_end(live.start_running_counts(counts, f"{out}/sink", f"{out}/checkpoint", keys=list(keys)))
     return live.latest_counts(spark, f"{out}/sink", counts.schema, list(keys))
 
 

@@ -350,3 +350,40 @@ FROM (
   FROM ({_WRAPPED_TIMED}))
 WHERE a_ok OR b_ok
 """
+
+# ---- several sources ----
+
+UNIFIED_ACCESS_LOG_SQL = f"""
+SELECT ip, ts, ts_local, request, status, CAST(sum(stored) AS BIGINT) AS stored,
+       CAST(sum(exported) AS BIGINT) AS exported, CAST(sum(received) AS BIGINT) AS received
+FROM (
+  SELECT ip, ts, ts_local, request, status, 1 AS stored, 0 AS exported, 0 AS received FROM ({_PARSED})
+  UNION ALL
+  SELECT ip, ts_local - to_seconds(offset_s), ts_local, request, status_value, 0, 1, 0 FROM ({_CSV_TYPED})
+  WHERE ts_local IS NOT NULL AND status_value IS NOT NULL
+  UNION ALL
+  SELECT ip, ts_local - to_seconds(offset_s), ts_local, request, TRY_CAST(status_text AS BIGINT), 0, 0, 1
+  FROM ({_LIVE_REASONED}) WHERE reason IS NULL)
+GROUP BY ip, ts, ts_local, request, status
+"""
+
+TRAFFIC_DRIFT_SQL = f"""
+WITH f AS (
+  SELECT hour, day_of_week, status, 1 AS h, 0 AS l FROM ({_FEATURES})
+  UNION ALL SELECT hour, day_of_week, status, 0, 1 FROM ({_LIVE_FEATURES})),
+v AS (
+  SELECT 'hour' AS feature, hour AS value, h, l FROM f
+  UNION ALL SELECT 'day_of_week', day_of_week, h, l FROM f
+  UNION ALL SELECT 'status', status, h, l FROM f),
+c AS (SELECT feature, value, sum(h) AS h, sum(l) AS l FROM v GROUP BY 1, 2),
+t AS (SELECT feature, nullif(sum(h), 0) AS all_h, nullif(sum(l), 0) AS all_l FROM c GROUP BY 1)
+SELECT feature, value, CAST(h AS BIGINT) AS history_n, CAST(l AS BIGINT) AS live_n, h / all_h AS history_share, l / all_l AS live_share,
+       sum(abs(h / all_h - l / all_l)) OVER (PARTITION BY feature) / 2 AS distance
+FROM c JOIN t USING (feature)
+"""
+
+CLIENT_FEATURES_SQL = f"""
+SELECT ip, count(*) AS requests, count(DISTINCT request) / count(*) AS distinct_share,
+       count(*) FILTER (WHERE status >= 400) / count(*) AS error_share
+FROM ({_PARSED}) GROUP BY ip
+"""

@@ -24,6 +24,8 @@ from accesslens.operators.parsing import with_parsed_fields
 from accesslens.sources.tables import LIVE_DATAGRAMS_SCHEMA
 
 REJECT_INVALID_UTF8 = "invalid_utf8"
+#: Batches after which the running counts are written as a whole.
+COMPACT_EVERY = 50
 FEATURE_COLUMNS = ["recv_id", "received_at", "sender", "ip", "hour", "day_of_week", "status"]
 
 
@@ -87,12 +89,18 @@ def classify_datagrams(datagrams: DataFrame, pattern: str = ACCESS_LINE_PATTERN)
     return parsed.withColumn("reason", reason).drop("reject_reason")
 
 
-def stream_log_features(datagrams: DataFrame, pattern: str = ACCESS_LINE_PATTERN) -> DataFrame:
-    """Records that decode and parse, with hour / weekday of the written clock and status."""
+def parsed_datagrams(datagrams: DataFrame, cols: list[str], pattern: str = ACCESS_LINE_PATTERN) -> DataFrame:
+    """Records that decode and parse, projected to ``cols``: their own columns, the typed
+    fields, and hour / weekday of the written clock."""
     classified = classify_datagrams(datagrams, pattern).withColumns({
         "hour": F.hour("ts_local"), "day_of_week": F.weekday("ts_local"),
         "_kept": F.col("reason").isNull()})
-    return keep_rows(classified, "_kept", FEATURE_COLUMNS)
+    return keep_rows(classified, "_kept", cols)
+
+
+def stream_log_features(datagrams: DataFrame, pattern: str = ACCESS_LINE_PATTERN) -> DataFrame:
+    """Records that decode and parse, with hour / weekday of the written clock and status."""
+    return parsed_datagrams(datagrams, FEATURE_COLUMNS, pattern)
 
 
 def stream_rejects(datagrams: DataFrame, pattern: str = ACCESS_LINE_PATTERN) -> DataFrame:
@@ -147,17 +155,23 @@ def start_alerts(detected: DataFrame, sink: str, checkpoint: str,
 
 
 def start_running_counts(counts: DataFrame, sink: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Write the changed rows of a streaming aggregate to ``<sink>/batch_id=<id>``.
+                         available_now: bool = True, keys: list[str] | None = None,
+                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Write the changed rows of a streaming aggregate or state to ``<sink>/changes/batch_id=<id>``.
 
-    The counts live in the checkpoint's state store (one row per key, no
+    The values live in the checkpoint's state store (one row per key, no
     watermark, so late records still count).  A batch writes only the keys it
-    changed, and a retried batch overwrites its own folder.
-    :func:`latest_counts` reads the current table at any time.
+    changed, and a retried batch overwrites its own folder.  With ``keys`` given, every
+    ``compact_every``-th batch also writes the whole current table to
+    ``<sink>/tables/upto=<id>``, so that :func:`latest_counts` never reads more than
+    one table and the batches since.  Older folders are no longer read and may be deleted.
     """
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{sink}/changes/batch_id={batch_id}")
+        if keys and (batch_id + 1) % compact_every == 0:
+            table = latest_counts(batch.sparkSession, sink, batch.schema, keys, before=batch_id)
+            table.write.mode("overwrite").parquet(f"{sink}/tables/upto={batch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint))
@@ -165,13 +179,34 @@ def start_running_counts(counts: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
-def latest_counts(spark: SparkSession, sink: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The newest row of every key that :func:`start_running_counts` wrote to ``sink``."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    changes = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(sink)
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Completely written folders ``<path>/<prefix>=<number>`` by their number."""
+    if not path_exists(spark, path):
+        return {}
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    names = [s.getPath().getName() for s in
+             hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)]
+    found = {int(n.split("=")[1]): f"{path}/{n}" for n in names if n.startswith(f"{prefix}=")}
+    return {k: p for k, p in found.items() if path_exists(spark, f"{p}/_SUCCESS")}
+
+
+def latest_counts(spark: SparkSession, sink: str, schema: StructType, keys: list[str],
+                  before: int | None = None) -> DataFrame:
+    """The newest row of every key that :func:`start_running_counts` wrote to ``sink``.
+
+    ``before`` leaves out tables that end with that batch or a later one.
+    """
+    tables = {k: p for k, p in numbered_folders(spark, f"{sink}/tables", "upto").items() if before is None or k < before}
+    start = max(tables, default=-1)
+    changes = [p for k, p in numbered_folders(spark, f"{sink}/changes", "batch_id").items() if k > start]
+    rows = spark.createDataFrame([], StructType([*schema, StructField("batch_id", LongType())]))
+    if tables:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(tables[start]).withColumn("batch_id", F.lit(start).cast("long")))
+    if changes:
+        rows = rows.unionByName(spark.read.schema(rows.schema).option("basePath", f"{sink}/changes").parquet(*changes))
     values = [c for c in schema.fieldNames() if c not in keys]
-    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
     return newest.select(*keys, "newest.*").select(*schema.fieldNames())
 
 

@@ -130,24 +130,49 @@ def test_higher_contamination_flags_superset(spark):
 
 def test_sample_is_per_tree_without_replacement(spark):
     feats = planted(spark)
-    sample = forest.sample_for_trees(feats, n=1000).toPandas()
+    sample = forest.sample_for_trees(feats).toPandas()
     per_tree = sample.groupby("tree_id").line_id.agg(["count", "nunique"])
     assert len(per_tree) == 100
     assert (per_tree["count"] == 256).all() and (per_tree["nunique"] == 256).all()
-    other = forest.sample_for_trees(feats.repartition(5), n=1000).toPandas()
+    other = forest.sample_for_trees(feats.repartition(5)).toPandas()
     assert sorted(map(tuple, sample[["tree_id", "line_id"]].values)) == \
         sorted(map(tuple, other[["tree_id", "line_id"]].values))
 
 
-def test_large_table_sample_uses_threshold(spark):
+def test_few_feature_rows_shared_by_many_lines(spark):
     feats = spark.range(60_000).select(F.col("id").alias("line_id"), (F.col("id") % 24).cast("int").alias("hour"))
-    sample = forest.sample_for_trees(feats, trees=10, max_samples=64, n=60_000, keep=["hour"]).toPandas()
+    sample = forest.sample_for_trees(feats, trees=10, max_samples=64, cols=("hour",)).toPandas()
     assert len(sample) == 640 and (sample.groupby("tree_id").line_id.nunique() == 64).all()
 
 
+def test_every_tree_is_grown_on_its_sample(spark):
+    feats = planted(spark)
+    model = forest.fit_forest(feats)
+    sample = forest.sample_for_trees(feats).toPandas()
+    for tree_id, rows in sample.groupby("tree_id"):
+        nodes = {r.node_id: r for r in model.nodes[model.nodes.tree_id == tree_id].itertuples()}
+        reached = dict.fromkeys(nodes, 0)
+        for row in rows.itertuples():
+            node = 1
+            while True:
+                reached[node] += 1
+                if not isinstance(nodes[node].feature, str):
+                    break
+                i = FEATURES.index(nodes[node].feature)
+                z = (getattr(row, FEATURES[i]) - model.means[i]) / model.scales[i]
+                node = 2 * node + (z > nodes[node].split)
+        assert reached == {k: r.size for k, r in nodes.items()}
+
+
+def test_every_line_is_equally_likely_to_be_drawn(spark):
+    rows = spark.range(2000).select(F.col("id").alias("line_id"), (F.col("id") % 3).alias("x"))
+    times = forest.sample_for_trees(rows, trees=400, max_samples=100, cols=("x",)).groupBy("line_id").count().toPandas()["count"]
+    assert len(times) == 2000 and abs(times.mean() - 20) < 1e-9 and 3.5 < times.std() < 5.5
+
+
 def test_trees_draw_their_samples_independently(spark):
     rows = spark.range(512).select(F.col("id").alias("line_id"), F.col("id").cast("double").alias("x"))
-    keyed = forest.sample_for_trees(rows, n=512).toPandas().groupby("tree_id").line_id.apply(frozenset)
+    keyed = forest.sample_for_trees(rows, cols=("x",)).toPandas().groupby("tree_id").line_id.apply(frozenset)
     compact = forest.feature_counts(rows, ("x",))[0]
     counted = forest.sample_from_counts(compact, ("x",), 512, 100, 256, 7).toPandas().groupby("tree_id").x.apply(frozenset)
     assert keyed.nunique() == counted.nunique() == 100

@@ -2,7 +2,8 @@
 
 import pytest
 
-from accesslens.plans import jobs, live, reference_sql
+from accesslens.operators.clients import client_features
+from accesslens.plans import jobs, live, monitoring, reference_sql
 from tests.conftest import duck
 from tests.helpers import rows_of, spark_rows
 
@@ -43,6 +44,9 @@ CHECKED = {
     "stream_weekday_counts": (live.stream_weekday_counts, reference_sql.STREAM_WEEKDAY_COUNTS_SQL),
     "stream_hour_weekday_counts": (live.stream_hour_weekday_counts,
                                    reference_sql.STREAM_HOUR_WEEKDAY_COUNTS_SQL),
+    "unified_access_log": (monitoring.unified_access_log, reference_sql.UNIFIED_ACCESS_LOG_SQL),
+    "traffic_drift": (monitoring.traffic_drift, reference_sql.TRAFFIC_DRIFT_SQL),
+    "client_features": (lambda spark, base: client_features(jobs.parsed_lines(spark, base)), reference_sql.CLIENT_FEATURES_SQL),
     "stream_parse_rate_by_sender": (live.stream_parse_rate_by_sender,
                                     reference_sql.STREAM_PARSE_RATE_BY_SENDER_SQL),
 }
