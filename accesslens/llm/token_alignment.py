@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,12 @@ from accesslens.llm.hashing import text_slices
 from accesslens.llm.tables import read_corpus_table, stored
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Pieces of text whose alignment a worker remembers before it starts afresh.
-MAX_PIECES = 1 << 19
+#: Pieces of text whose alignment a worker remembers before it forgets the rare ones.
+MAX_PIECES = 3 << 17
 # Neither tokenizer has a token that goes on after a character into the next space.
 # A text's last space stays with what is before it.
-_JOINT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+_JOINT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+_OTHER_SPACE = re.compile(r"\s |^ | $")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -55,8 +57,16 @@ class TokenTable:
         return np.array([made[a:b] == d for a, b, d in zip([0, *ends[:-1].tolist()], ends.tolist(), data)])
 
 
+def pieces_of(text: str) -> list[str]:
+    """The pieces that both tokenizers encode alike wherever they stand, without the space before each."""
+    if not _OTHER_SPACE.search(text):
+        return text.split(" ")
+    first, *rest = _JOINT.split(" " + text)
+    return [first[1:], *rest]
+
+
 class Aligner:
-    """Aligns pieces of text that begin with a space, each distinct one once."""
+    """Aligns pieces of text that stand behind a space, each distinct one once."""
 
     def __init__(self, byte_level_path: str, piece_path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already has a task on every core
@@ -74,21 +84,35 @@ class Aligner:
         self.sizes = np.zeros((0, 4), np.int64)     # tokens of either kind, links, and 1 where the bytes differ
         self.links = np.zeros((0, 2), np.int32)
         self.link_begins = np.zeros(1, np.int64)
+        self.times = np.zeros(0, np.int64)          # how often each was met since it was last decided what to keep
+
+    def forget_rare(self) -> None:
+        """Keep the pieces met more than once, or none if these are many too."""
+        kept = np.flatnonzero(self.times > 1)
+        if len(kept) > MAX_PIECES // 2:
+            return self.forget()
+        names = list(self.place)
+        links = np.repeat(self.times > 1, self.sizes[:, 2])
+        self.place = {names[i]: k for k, i in enumerate(kept.tolist())}
+        self.groups = [self.groups[i] for i in kept.tolist()]
+        self.sizes, self.links = self.sizes[kept], self.links[links]
+        self.link_begins = np.append(0, np.cumsum(self.sizes[:, 2]))
+        self.times = np.zeros(len(kept), np.int64)
 
     def encode(self, pieces: list[str]):
         """Per tokenizer: ids in a row, the character at which each ends in its piece, and tokens per piece."""
-        first = self.first.encode_batch(pieces, add_special_tokens=False)
-        second = self.second.encode([p[1:] for p in pieces], return_type="offset_mapping")  # it adds the space itself
+        first = self.first.encode_batch([" " + p for p in pieces], add_special_tokens=False)
+        second = self.second.encode(pieces, return_type="offset_mapping")  # it adds the space itself
         for ids, ends in (([e.ids for e in first], [[to for _, to in e.offsets] for e in first]),
                           ([e["ids"] for e in second], [[to + 1 for _, to in e["offsets"]] for e in second])):
             yield np.array(list(chain.from_iterable(ids)), np.int64), np.array(list(chain.from_iterable(ends)), np.int64), np.array(list(map(len, ids)))
 
     def learn(self, pieces: list[str]) -> None:
         self.place.update(zip(pieces, range(len(self.place), len(self.place) + len(pieces))))
-        data = [p.encode() for p in pieces]
+        data = [b" " + p.encode() for p in pieces]
         size = np.array(list(map(len, data)))
         begin = np.cumsum(size) - size
-        short = size > np.array(list(map(len, pieces)))  # has characters of several bytes
+        short = size > 1 + np.array(list(map(len, pieces)))  # has characters of several bytes
         ids, ends, counts, right = [], [], [], np.ones(len(pieces), bool)
         encoded = list(self.encode(pieces))
         for table, (token, _, count) in zip((self.a, self.b), encoded):
@@ -120,13 +144,16 @@ class Aligner:
 
     def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
         if len(self.place) > MAX_PIECES:
-            self.forget()
-        cut = [_JOINT.split(" " + t) if t else [] for t in texts]
-        new = {p for pieces in cut for p in pieces if p not in self.place}
-        if new:
-            self.learn(list(new))
+            self.forget_rare()
+        cut = [pieces_of(t) if t else [] for t in texts]
         bounds = np.cumsum([0, *map(len, cut)])
-        piece = np.fromiter((self.place[p] for pieces in cut for p in pieces), np.int64, bounds[-1])
+        pieces = list(chain.from_iterable(cut))
+        piece = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(piece < 0).tolist()
+        if new:
+            self.learn(list(dict.fromkeys(pieces[i] for i in new)))
+            piece[new] = [self.place[pieces[i]] for i in new]
+        self.times = np.bincount(piece, minlength=len(self.place)) + np.pad(self.times, (0, len(self.place) - len(self.times)))
         sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.sizes[piece], 0)])
         sizes = sums[bounds[1:]] - sums[bounds[:-1]]
         right = sizes[:, 3] == 0
@@ -147,6 +174,12 @@ class Aligner:
                 "groups": pa.array(groups, pa.string()), "links": pa.ListArray.from_arrays(row_ends, pairs)}
 
 
+@lru_cache(1)
+def worker_aligner(byte_level_path: str, piece_path: str) -> Aligner:
+    """The aligner of this worker, which keeps what it knows for its next tasks."""
+    return Aligner(byte_level_path, piece_path)
+
+
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col, n_a, n_b, n_groups, groups, links``.
 
@@ -159,7 +192,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_col:
     Both files must exist on every executor; ids must be below 2**20.
     """
     def align(batches):
-        aligner = Aligner(byte_level_path, piece_path)
+        aligner = worker_aligner(byte_level_path, piece_path)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 yield pa.RecordBatch.from_pydict({"id": part.column("id"), **aligner.align(part.column("text").to_pylist())})
