@@ -131,3 +131,31 @@ def mean_path_length(forest: dict, x: np.ndarray) -> np.ndarray:
             node = np.where(inner, 2 * node + right, node)
         total += leaf[t][node]
     return total / forest["trees"]
+
+
+def node_expectations(arrays: ForestArrays, nodes) -> np.ndarray:
+    """Per tree and node id the mean leaf path length of the node's training rows."""
+    size = np.zeros(arrays.leaf.shape)
+    size[nodes["tree_id"], nodes["node_id"]] = nodes["size"]
+    expected = arrays.leaf.copy()
+    for depth in range(arrays.max_depth - 1, -1, -1):
+        k = np.arange(2 ** depth, 2 ** (depth + 1))
+        below = size[:, 2 * k] * expected[:, 2 * k] + size[:, 2 * k + 1] * expected[:, 2 * k + 1]
+        inner = arrays.feature[:, k] >= 0
+        expected[:, k] = np.where(inner, below / np.maximum(size[:, k], 1), expected[:, k])
+    return expected
+
+
+def path_credits(forest: dict, x: np.ndarray, n_features: int) -> np.ndarray:
+    """By how much each feature's splits lower the expected path length on the way of each row, as a mean over trees."""
+    total = np.zeros((x.shape[0], n_features))
+    rows = np.arange(x.shape[0])
+    for feature, split, expected in zip(forest["feature"], forest["split"], forest["expected"]):
+        node = np.ones(x.shape[0], dtype=np.int64)
+        for _ in range(forest["max_depth"]):
+            f = feature[node]
+            inner = f >= 0
+            child = np.where(inner, 2 * node + (x[rows, np.where(inner, f, 0)] > split[node]), node)
+            total[rows[inner], f[inner]] += (expected[node] - expected[child])[inner]
+            node = child
+    return total / forest["trees"]

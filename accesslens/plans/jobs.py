@@ -36,7 +36,7 @@ from accesslens.operators.quantile import exact_rank
 from accesslens.operators.scaling import fit_scaler as fit_scaler_op
 from accesslens.operators.scaling import scaler_stats
 from accesslens.operators.scaling import standardize as standardize_op
-from accesslens.plans.workspace import new_folder
+from accesslens.plans.workspace import new_folder, stored
 from accesslens.sources.logs import read_log_csv, read_plain_log
 from accesslens.sources.logs import read_log_lines as read_lines
 from accesslens.sources.tables import read_table, table_path
@@ -65,9 +65,7 @@ def line_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_once(features: DataFrame) -> DataFrame:
     """A narrow feature table written to the work folder for the several passes of a
     fit, so that the regular expressions run once, even if executors are lost."""
-    path = new_folder(features.sparkSession, "features")
-    features.write.parquet(path)
-    return features.sparkSession.read.schema(features.schema).parquet(path)
+    return stored(features, "features")
 
 
 def stored_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql.types import StructType
 
 from accesslens.functions.patterns import SYSLOG_PRI_PATTERN
 from accesslens.functions.rows import keep_rows
-from accesslens.operators.forest import IsolationForestModel
+from accesslens.operators.forest import IsolationForestModel, score_rows
 from accesslens.operators.parsing import with_parsed_fields
 from accesslens.plans.jobs import fit_and_store_model
 from accesslens.plans.workspace import new_folder
 from accesslens.sources.tables import read_table, table_path
 from accesslens.streaming import live
+from accesslens.streaming.cutoffs import cutoffs_from_sketches, daily_sketches
 from accesslens.streaming.incidents import client_incidents, incident_rows
 
 ALERT_COLUMNS = ["recv_id", "received_at", "sender", "ip", "hour", "day_of_week", "status",
@@ -127,6 +128,24 @@ def stream_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
                          new_folder(spark, "stream_incidents"))
 
 
+def run_daily_cutoffs(spark: SparkSession, feed_path: str, model: IsolationForestModel, out: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed at ``feed_path`` and keep a cut-off for every date of arrival.
+
+    The sketches behind them are kept in ``<out>/checkpoint``; running it again resumes.
+    """
+    stream = live.read_datagram_stream(spark, feed_path, max_files_per_trigger)
+    sketches = daily_sketches(score_rows(live.stream_log_features(stream), model))
+    run_to_end(live.start_running_counts(sketches, f"{out}/days", f"{out}/checkpoint", keys=["received_date"]))
+    return cutoffs_from_sketches(live.latest_counts(spark, f"{out}/days", sketches.schema, ["received_date"]))
+
+
+def live_contamination_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The outlier cut-off of each day of the live feed, so that about 1 % stays flagged."""
+    return run_daily_cutoffs(spark, table_path(base_dir, "live_datagrams"), frozen_model(spark, base_dir),
+                             new_folder(spark, "live_contamination_cutoff"))
+
+
 def _counts_job(spark: SparkSession, name: str, counts: DataFrame, *keys: str) -> DataFrame:
     out = new_folder(spark, name)
     run_to_end(live.start_running_counts(counts, f"{out}/sink", f"{out}/checkpoint", keys=list(keys)))
