@@ -17,9 +17,11 @@ from accesslens.llm.sketches import in_plane, merged_plane
 from accesslens.llm.tables import read_corpus_table, stored
 
 GRAM = 3
-#: Walks per window, and places sampled from each walk.
+#: Least number of walks per window, and places sampled from each walk.
 WALKS = 24
 SAMPLES = 2
+#: Words of a window per walk: the longer a window, the more edits can part two walks.
+WORDS_PER_WALK = 7
 _END = np.uint64(0)
 
 
@@ -40,19 +42,27 @@ def next_length(length: int) -> int:
     return length * 13 // 10 + 1
 
 
+def window_keys(words: np.ndarray, starts: np.ndarray, length: int, min_words: int) -> np.ndarray:
+    """Keys under which a run of ``length`` words meets items: those of its walks, or a single
+    one of all its words if it is shorter than ``min_words``."""
+    if length < min_words:
+        return ngram_hashes(words, length, length)[starts][:, None]
+    return walk_keys(words, starts, length)
+
+
 def walk_keys(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """``WALKS`` keys of each run of ``length`` word hashes from ``starts``.
+    """A key per walk over each run of ``length`` word hashes from ``starts``.
 
     At each step the walk notes its word and moves on or stays, as a random
     function of the step and the word says; past the end it notes a blank.
     """
-    keys = np.empty((len(starts), WALKS), np.uint64)
+    keys = np.empty((len(starts), max(WALKS, length // WORDS_PER_WALK)), np.uint64)
     last = starts + length
     words = np.append(words, _END)
-    for walk in range(WALKS):
+    for walk in range(keys.shape[1]):
         rng = np.random.default_rng([length, walk])
         noted = np.sort(rng.choice(3 * length // 2, SAMPLES, replace=False))  # later steps would be past the end
-        at, key = starts.copy(), np.full(len(starts), length * WALKS + walk, np.uint64)
+        at, key = starts.copy(), np.full(len(starts), (length << 20) + walk, np.uint64)
         for step in range(noted[-1] + 1):
             word = np.where(at < last, words[np.minimum(at, len(words) - 1)], _END)
             if step in noted:
@@ -83,6 +93,15 @@ def edit_distances(items: list[np.ndarray], windows: list[np.ndarray]) -> np.nda
     return best
 
 
+def found_windows(ids: pa.Array, rows: np.ndarray, words: Words, at: np.ndarray, ends: np.ndarray, keys: np.ndarray,
+                  met: np.ndarray) -> pa.RecordBatch:
+    """The windows from word ``at`` to ``ends`` with the keys that ``met`` marks."""
+    return pa.RecordBatch.from_pydict({
+        "id": ids.take(pa.array(rows[at])), "start": at - words.bounds[rows[at]],
+        "words": pa.array([words.hashes[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
+        "keys": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(met.sum(1))]).astype(np.int32), keys[met].view(np.int64))})
+
+
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", max_edits: float = 0.2,
                        min_words: int = 8, filter_bits: int = 26) -> DataFrame:
@@ -94,44 +113,54 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     three-word runs as that many edits must leave whole, and some key of the
     benchmark, which loses nothing.  Of the windows within the limit more than 99 % then meet their item under some key.
 
-    Items of fewer than ``min_words`` words, null texts and null ids find nothing.
+    Items of fewer than ``min_words`` words are found only where all their words
+    follow each other unchanged, and at the first such place.  Null texts, texts without
+    words and null ids find nothing; a repeated document or item id counts as one.
     """
+    def head_length(n: int) -> int:
+        return n if n < min_words else head_lengths(n, min_words)[-1]
+
+    def edits_allowed(sizes: np.ndarray) -> np.ndarray:
+        return np.where(sizes < min_words, 0, allowed_edits(sizes, max_edits))
+
     def word_hashes(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = Words(part.column("text"))
-                heads = [head_lengths(n, min_words)[-1] for n in words.counts.tolist()]
+                heads = list(map(head_length, words.counts.tolist()))
                 yield pa.RecordBatch.from_pydict({
                     "item": part.column("item"), "n": words.counts.astype(np.int64), "head": pa.array(heads, pa.int64()),
                     "words": pa.array([words.hashes[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:])], pa.binary())})
 
     item_texts = items.select(F.col(item_col).cast("long").alias("item"), F.lower(F.col(item_text_col).cast("string")).alias("text"))
     known = stored(item_texts.where("item is not null").mapInArrow(word_hashes, "item long, n long, head long, words binary")
-                   .where(F.col("n") >= min_words), "benchmark-items")
+                   .where("n > 0"), "benchmark-items")
     spark = docs.sparkSession
     lengths = sorted(r[0] for r in known.select("head").distinct().collect())
 
     def grams(texts: pa.Array) -> np.ndarray:
         return ngram_hashes(Words(texts).hashes, GRAM)
 
-    def keys_of_items(texts: pa.Array) -> np.ndarray:
+    def keys_of_items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The item each key belongs to, and all keys."""
         words = Words(texts)
-        heads = np.array([head_lengths(n, min_words)[-1] for n in words.counts.tolist()])
-        use = words.counts >= min_words
-        found = np.zeros((len(texts), WALKS), np.uint64)
-        for length in np.unique(heads[use]):
-            at = np.flatnonzero(use & (heads == length))
-            found[at] = walk_keys(words.hashes, words.bounds[at], length)
-        return found
+        heads = np.array(list(map(head_length, words.counts.tolist())), np.int64)
+        rows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for length in np.unique(heads[heads > 0]).tolist():
+            at = np.flatnonzero(heads == length)
+            found = window_keys(words.hashes, words.bounds[at], length, min_words)
+            rows.append(np.repeat(at, found.shape[1]))
+            keys.append(found.ravel())
+        return np.concatenate(rows), np.concatenate(keys)
 
     gram_plane = spark.sparkContext.broadcast(merged_plane(item_texts.select("text"), grams, filter_bits, 1))
-    key_plane = spark.sparkContext.broadcast(merged_plane(item_texts.select("text"), lambda t: keys_of_items(t).ravel(), filter_bits, 1))
+    key_plane = spark.sparkContext.broadcast(merged_plane(item_texts.select("text"), lambda t: keys_of_items(t)[1], filter_bits, 1))
 
     def item_keys(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                yield pa.RecordBatch.from_pydict({"item": part.column("item").take(pa.array(np.repeat(np.arange(len(part)), WALKS))),
-                                                  "key": keys_of_items(part.column("text")).ravel().view(np.int64)})
+                at, keys = keys_of_items(part.column("text"))
+                yield pa.RecordBatch.from_pydict({"item": part.column("item").take(pa.array(at)), "key": keys.view(np.int64)})
 
     def windows(batches):
         for batch in batches:
@@ -146,6 +175,15 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                 ends = words.bounds[1:][rows]
                 starts = np.arange(len(hashes))
                 for length in lengths:
+                    if length < min_words:
+                        at = starts[starts + length <= ends]
+                        keys = ngram_hashes(hashes, length, length)[at]
+                        met = in_plane(key_plane.value, keys)
+                        at, keys = at[met], keys[met]
+                        _, first = np.unique(mix(keys ^ rows[at].astype(np.uint64)), return_index=True)  # per text
+                        if len(first):
+                            yield found_windows(part.column("id"), rows, words, at[first], at[first] + length, keys[first, None], np.ones((len(first), 1), bool))
+                        continue
                     longest = next_length(length)
                     span = longest + int(allowed_edits(longest, max_edits))
                     sizes = np.arange(length, longest)  # of the items whose head is this long
@@ -156,10 +194,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                     met = in_plane(key_plane.value, keys.ravel()).reshape(keys.shape)
                     at, keys, met = (x[met.any(1)] for x in (at, keys, met))
                     if len(at):
-                        yield pa.RecordBatch.from_pydict({
-                            "id": part.column("id").take(pa.array(rows[at])), "start": at - words.bounds[rows[at]],
-                            "words": pa.array([hashes[a:b].tobytes() for a, b in zip(at, reach[at])], pa.binary()),
-                            "keys": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(met.sum(1))]).astype(np.int32), keys[met].view(np.int64))})
+                        yield found_windows(part.column("id"), rows, words, at, reach[at], keys, met)
 
     def verify(batches):
         for batch in batches:
@@ -170,7 +205,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                 sizes = np.array([len(x) for x in wanted])
                 yield pa.RecordBatch.from_pydict({
                     "id": part.column("id"), "item": part.column("item"), "start": part.column("start"), "edits": edits,
-                    "item_words": sizes}).filter(pa.array(edits <= allowed_edits(sizes, max_edits)))
+                    "item_words": sizes}).filter(pa.array(edits <= edits_allowed(sizes)))
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(F.col(text_col).cast("string")).alias("text")).where("id is not null")
     near = stored(rows.mapInArrow(windows, "id long, start long, words binary, keys array<long>"), "benchmark-windows")
