@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,9 @@ from accesslens.llm.tables import read_corpus_table, stored
 
 #: Shingles that one comparison task holds per block.
 BLOCK_SHINGLES = 1 << 18
+#: MinHash values of a whole signature: enough to tell texts at the least similarity
+#: from the many that merely share a template.
+SIGNATURE_VALUES = 128
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,21 +93,69 @@ def chunks_needed(min_similarity: int, chunk_values: int) -> int:
     return int(np.ceil(np.log(2e-4) / np.log(apart)))
 
 
+def distance_allowed(min_similarity: int, values: int) -> int:
+    """Least number of differing values that 99.99 % of the pairs at ``min_similarity`` percent do not exceed."""
+    apart = 1 - min(max(min_similarity, 1), 99) / 100
+    chance = [comb(values, k) * apart ** k * (1 - apart) ** (values - k) for k in range(values + 1)]
+    return int(np.searchsorted(np.cumsum(chance), 0.9999))
+
+
+def unlike_values(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """In how many places signatures differ, for all pairs that broadcasting makes of two sets."""
+    return sum((first[..., k] != second[..., k]).astype(np.int16) for k in range(first.shape[-1]))
+
+
+def signature_groups(classes: DataFrame, max_distance: int, values: int) -> DataFrame:
+    """``(node, component)`` of ``classes(node, keys, signature)`` whose signatures differ in at
+    most ``max_distance`` places, joined through others where needed.
+
+    All that share a key are candidates.  Each is first compared with the smallest
+    node under the key; only under keys where that leaves some apart are all compared
+    with each other.  So texts that merely share a key do not grow into one group.
+    """
+    def signatures(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, values)
+
+    def near(batches):
+        for batch in batches:
+            close = unlike_values(signatures(batch.column("signature")), signatures(batch.column("other"))) <= max_distance
+            yield batch.select(["node", "head"]).filter(pa.array(close))
+
+    keys = classes.select("node", F.explode("keys").alias("key"))
+    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
+    met = stored(keys.join(heads, "key").where("node <> head"), "shared-keys")
+    pairs = met.select("node", "head").distinct()
+    marks = classes.select("node", "signature")
+    linked = stored(pairs.join(marks, "node").join(marks.toDF("head", "other"), "head").select("node", "head", "signature", "other")
+                    .mapInArrow(near, "node long, head long"), "near-signatures")
+    open_keys = met.where("n > 2").join(linked, ["node", "head"], "left_anti").select("key").distinct()
+    members = keys.join(open_keys, "key").selectExpr("key grp", "node", "1L weight", "1L size")
+
+    def all_near(column: pa.Array) -> np.ndarray:
+        marks = signatures(column)
+        return unlike_values(marks[:, None], marks[None, :]) <= max_distance
+
+    more = links_within_groups(members, marks.toDF("node", "payload"), all_near, 1 << 20)
+    return components(linked.selectExpr("node a", "head b").union(more.selectExpr("node a", "other b")))
+
+
 def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_similarity: int = 80,
                    words: int = 5, chunks: int | None = None, chunk_values: int = 6) -> DataFrame:
     """One row per document: ``id_col, n_shingles, component_id, kept``.
 
     Documents whose sets of ``words``-word shingles (ASCII case ignored) have a
     Jaccard similarity of at least ``min_similarity`` percent are linked.
-    Signatures of ``chunks * chunk_values`` MinHash values select candidates: all
-    pairs that differ in fewer than ``2 * chunks`` values meet.  Unless ``chunks`` is
-    given, there are as many as let 99.98 % of the pairs at ``min_similarity`` meet
-    (8 at 80 percent, 6 at 85).  Links are then confirmed on the full sets.
+    ``chunks * chunk_values`` MinHash values select candidates: all pairs that differ
+    in fewer than ``2 * chunks`` of them meet.  Unless ``chunks`` is given, there are as
+    many as let 99.98 % of the pairs at ``min_similarity`` meet (8 at 80 percent, 6 at
+    85).  Pairs whose whole signatures differ more than those of linked texts do
+    (:func:`distance_allowed`) are left out again.  Links are then confirmed on the full sets.
 
     Equal sets are compared once.  Null and empty texts and texts without words
     have no shingles and are linked with nothing; ids must be unique integers.
     """
     chunks = chunks or chunks_needed(min_similarity, chunk_values)
+    values = max(SIGNATURE_VALUES, chunks * chunk_values)
     rows = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
 
     def sign(batches):
@@ -111,7 +164,8 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 grams, starts = shingle_sets(part.column("text"), words)
                 sizes = np.diff(starts)
                 full = np.flatnonzero(sizes)
-                keys = chunk_keys(minhash(grams, starts, chunks * chunk_values), chunks)
+                signatures = minhash(grams, starts, values)
+                keys, signatures = chunk_keys(signatures[:, :chunks * chunk_values], chunks), signatures.tobytes()
                 sums = np.zeros((2, len(part)), np.uint64)
                 if len(full):
                     sums[0, full] = np.add.reduceat(mix(grams, 1), starts[full])
@@ -120,15 +174,14 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_pydict({
                     "node": part.column("node"), "n_shingles": sizes.astype(np.int64),
                     "mark": pa.array([marks[i * 16:i * 16 + 16] if n else None for i, n in enumerate(sizes)], pa.binary()),
-                    "keys": pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), keys.shape[1]).cast(pa.list_(pa.int64()))})
+                    "keys": pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), keys.shape[1]).cast(pa.list_(pa.int64())),
+                    "signature": pa.array([signatures[2 * values * i:2 * values * (i + 1)] for i in range(len(part))], pa.binary())})
 
-    signed = stored(rows.mapInArrow(sign, "node long, n_shingles long, mark binary, keys array<long>"), "signatures")
+    signed = stored(rows.mapInArrow(sign, "node long, n_shingles long, mark binary, keys array<long>, signature binary"), "signatures")
     classes = stored(signed.where("mark is not null").groupBy("mark")
-                     .agg(F.min_by(F.struct("node", "n_shingles", "keys"), "node").alias("r"))
+                     .agg(F.min_by(F.struct("node", "n_shingles", "keys", "signature"), "node").alias("r"))
                      .select("mark", "r.*"), "distinct-sets")
-    keys = classes.select("node", F.explode("keys").alias("key"))
-    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = components(keys.join(heads, "key").selectExpr("node a", "head b"))
+    groups = signature_groups(classes, distance_allowed(min_similarity, values), values)
 
     in_groups = id_plane(groups.select("node"))
 
