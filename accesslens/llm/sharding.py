@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.tables import read_corpus_table, stored
 from accesslens.plans.workspace import new_folder
+from accesslens.streaming.live import path_exists
 
 #: Virtual slots; fixed for the life of a corpus, since a record's slot must not change.
 SLOTS = 4096
@@ -58,22 +59,36 @@ def read_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
     return versions.where(F.col("version") == version).select("virtual_slot", "shard")
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The newest version of the map at ``path``; 0 if there is none yet."""
+    if not path_exists(spark, path):
+        return 0
+    return spark.read.schema("version int").parquet(path).agg(F.max("version")).first()[0] or 0
+
+
 def shard_documents(docs: DataFrame, map_path: str, shards: int = 16, id_col: str = "doc_id", text_col: str = "text",
                     slots: int = SLOTS) -> DataFrame:
     """``id_col, size, text_crc32, shard, slot, virtual_slot``: each record's shard and its place there.
 
-    Records are hashed into ``slots`` virtual slots, whose bytes are summed; slots
-    are then dealt to shards so that shards have nearly the same bytes, and the map
-    is written to ``map_path`` as version 1.  ``slot`` numbers the records of a
-    shard from 0 without gaps.  A record counts its text's UTF-8 bytes and one
-    more; a null text has none.  Null ids share a slot.
+    Records are hashed into ``slots`` virtual slots, whose bytes are summed.  The first
+    run deals the slots to shards so that these have nearly the same bytes, and writes
+    the map to ``map_path``.  Later runs edit the newest map, for records that were added or another
+    number of shards: slots stay where they are while their shard has room, so few
+    bytes move.  Each run appends a version; earlier ones stay readable.  ``slot``
+    numbers the records of a shard from 0 without gaps.  A record counts its text's
+    UTF-8 bytes and one more; a null text has none.  Null ids share a slot.
     """
     spark = docs.sparkSession
     rows = stored(with_slots(docs, id_col, text_col, slots), "sized-records")
     totals = {r[0]: r[1] for r in rows.groupBy("virtual_slot").agg(F.sum("size")).collect()}
-    write_slot_map(spark, map_path, 1, edit_slot_map([totals.get(s, 0) for s in range(slots)], shards))
+    version, current = newest_version(spark, map_path), None
+    if version:
+        current = [r.shard for r in read_slot_map(spark, map_path, version).orderBy("virtual_slot").collect()]
+        if len(current) != slots:
+            raise ValueError(f"the map at {map_path} has {len(current)} virtual slots, not {slots}; their number cannot change")
+    write_slot_map(spark, map_path, version + 1, edit_slot_map([totals.get(s, 0) for s in range(slots)], shards, current))
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    places = (rows.groupBy("virtual_slot").agg(F.count("*").alias("n")).join(read_slot_map(spark, map_path), "virtual_slot")
+    places = (rows.groupBy("virtual_slot").agg(F.count("*").alias("n")).join(read_slot_map(spark, map_path, version + 1), "virtual_slot")
               .select("virtual_slot", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
     within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(id_col, "text_crc32", "size")) - 1
     return (rows.withColumn("within", within).join(F.broadcast(places), "virtual_slot")  # a row per virtual slot at most
