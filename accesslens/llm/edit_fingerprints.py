@@ -145,14 +145,16 @@ def bands_needed(min_likeness: float, band_places: int) -> int:
     return int(np.ceil(np.log(1e-3) / np.log1p(-min(min_likeness, 0.99) ** band_places)))
 
 
-def near_fingerprints(marked: DataFrame, id_col: str = "doc_id", min_likeness: float = 0.9, band_places: int = 16) -> DataFrame:
+def near_fingerprints(marked: DataFrame, id_col: str = "doc_id", min_likeness: float = 0.85, band_places: int = 12) -> DataFrame:
     """``marked``, which has ``fingerprint`` and unique ids, with ``component_id`` added.
 
     Texts are linked when their fingerprints agree in at least ``min_likeness`` of the
     places; ``component_id`` is the smallest id reachable by links, the own one included.
     Fingerprints meet in bands of ``band_places`` sampled places; all that meet in a band
-    are then compared on all places.  Equal fingerprints are compared once.  Rows without
-    id are linked with nothing and get a null.
+    are then compared on all places.  Equal fingerprints are compared once.  After an edit
+    two walks soon meet again, but now and then only late: of texts that differ in a single
+    character about nine in ten are linked.  Rows without id are linked with nothing and
+    get a null.
     """
     bands = bands_needed(min_likeness, band_places)
     chosen = [np.random.default_rng([9, k]).choice(PLACES, band_places, replace=False) for k in range(bands)]
@@ -165,7 +167,7 @@ def near_fingerprints(marked: DataFrame, id_col: str = "doc_id", min_likeness: f
             marks = np.frombuffer(b"".join(batch.column("mark").to_pylist()), np.uint8).reshape(-1, PLACES)
             for k, places in enumerate(chosen):
                 found = np.full(len(marks), k, np.uint64)
-                for part in np.ascontiguousarray(marks[:, places]).view(np.uint64).T:
+                for part in np.ascontiguousarray(marks[:, places]).view(np.uint32).T:
                     found = mix(found ^ part, k)
                 yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "grp": found.view(np.int64)})
 

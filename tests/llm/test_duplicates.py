@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from accesslens.llm import repeated_passages
 from accesslens.llm.groups import components, spanning_links
-from accesslens.llm.near_documents import chunk_keys, chunks_needed, near_documents
+from accesslens.llm.near_documents import chunk_keys, chunks_needed, distance_allowed, minhash, near_documents, signature_groups
 from accesslens.llm.near_vectors import near_vectors
 from accesslens.llm.repeated_passages import Windows, least_places, remove_repeated_passages
 
@@ -83,6 +83,19 @@ def test_signatures_at_the_least_similarity_meet():
         assert (chunk_keys(a, chunks) == chunk_keys(b, chunks)).any(1).mean() > 0.9996
 
 
+def test_pages_of_one_template_form_no_large_group(spark):
+    # 20,000 pages that share a third of their shingles, and a near copy of every hundredth.
+    rng = np.random.default_rng(9)
+    template = rng.integers(0, 1 << 63, 50, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([template, rng.integers(0, 1 << 63, 50, dtype=np.uint64)])) for _ in range(20_000)]
+    sets += [np.append(s[:-2], s[-1]) for s in sets[::100]]
+    marks = minhash(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), 128)
+    classes = pa.table({"node": np.arange(len(sets)), "keys": list(chunk_keys(marks[:, :48], 8).view(np.int64)), "signature": pa.array([m.tobytes() for m in marks], pa.binary())})
+    found = dict(map(tuple, signature_groups(spark.createDataFrame(classes), distance_allowed(80, 128), 128).collect()))
+    assert max(Counter(found.values()).values()) <= 20
+    assert all(found[20_000 + i] == found[100 * i] for i in range(200))
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from accesslens.llm.archives import read_archives, write_archives
@@ -17,7 +18,7 @@ from accesslens.llm.languages import fit_languages, identify_languages
 from accesslens.llm.packing import END_ID, default_tokenizer, pack_documents
 from accesslens.llm.personal_data import BASE_KINDS, find_personal_data, find_spans, luhn
 from accesslens.llm.preferences import format_preferences
-from accesslens.llm.sharding import edit_slot_map, shard_documents
+from accesslens.llm.sharding import edit_slot_map, read_slot_map, shard_documents
 
 
 def plain_spans(text):
@@ -45,6 +46,14 @@ def test_personal_data_masks_and_context(spark):
     assert found[4].masked_text is None and found[4].pii_spans == [] and found[5].pii_spans == []
 
 
+def test_account_numbers_before_capital_words():
+    # The well-known specimen numbers of the registry.
+    for text, number in (("IBAN ES91 2100 0418 4502 0005 1332 BIC CAIXESBBXXX", "ES91 2100 0418 4502 0005 1332"),
+                         ("NO9386011117947 PAID", "NO9386011117947"), ("to GB82 WEST 1234 5698 7654 32 NOW", "GB82 WEST 1234 5698 7654 32")):
+        assert [text[a:b] for a, b, kind, _ in find_spans(text) if kind == "iban"] == [number]
+    assert not [k for _, _, k, _ in find_spans("ES91 2100 0418 4502 0005 1333 and ES9121000418450200051332X") if k == "iban"]
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"xx": "ka lo mi tu".split(), "yy": "ßen ürg äch dro".split()}
     rng = random.Random(5)
@@ -86,12 +95,35 @@ def test_benchmark_items_are_found_with_a_fifth_of_their_words_changed(spark):
             text[at] = "changed"
         docs.append((i, " ".join([rng.choice(words) for _ in range(50)] + text + ["end"]).upper()))
     docs += [(1000 + i, " ".join(rng.choice(words) for _ in range(300))) for i in range(40)] + [(2000, None), (None, " ".join(items[0]))]
-    bench = spark.createDataFrame([*((i, " ".join(w)) for i, w in enumerate(items)), (90, None), (91, "too short")], "item_id long, text string")
+    bench = spark.createDataFrame([*((i, " ".join(w)) for i, w in enumerate(items)), (90, None), (91, "not there")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): (r.edits, r.start_word) for r in benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
     assert all(a == b for a, b in found) and len(found) >= 59
     assert all(found[i, i] == (0, 50) for i in range(0, 60, 2))
 
 
+@pytest.mark.parametrize("size", [20, 231, 500, 1000])
+def test_long_items_are_found_with_a_fifth_of_their_words_changed(spark, size):
+    rng = random.Random(size)
+    items = [[f"v{rng.randrange(4000)}" for _ in range(size)] for _ in range(60)]
+    docs = []
+    for i, item in enumerate(items):
+        text = list(item)
+        for at in rng.sample(range(size), size // 5):
+            text[at] = "changed"
+        docs.append((i, " ".join(["before", *text, "after"])))
+    schema = "{} long, text string"
+    found = benchmark_overlaps(spark.createDataFrame(docs, schema.format("doc_id")),
+                               spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], schema.format("item_id"))).collect()
+    assert all(r.doc_id == r.item_id for r in found) and len(found) >= 57
+
+
+def test_short_items_are_found_only_unchanged(spark):
+    docs = [(1, "so the Quick brown fox ran, the quick brown fox"), (2, "the quick red fox"), (3, "the quick brown"), (4, "fox"), (5, None)]
+    items = [(1, "the quick brown fox"), (2, "Fox"), (3, "")]
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.edits, r.start_word) for r in found.collect()) == [(1, 1, 0, 1), (1, 2, 0, 4), (2, 2, 0, 3), (4, 2, 0, 0)]
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/ b", "x\r\n\r\nWARC/1.1\r\n"), (2, None, "same é"), (3, "u", "same é"), (4, "u", None), (5, "u", "")]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/warc")
@@ -117,6 +149,15 @@ def test_rebalancing_moves_few_bytes():
     assert sum(s for s, a, b in zip(sizes, before, after) if a != b) < sum(sizes) / 17 * 1.1
 
 
+def test_growing_by_a_shard_moves_few_bytes_and_doubles_no_record(spark, scratch):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(pmod(id * 37, 90) as int))").alias("text"))
+    before, same, grown = (shard_documents(docs, f"{scratch}/map", shards).toPandas().set_index("doc_id").sort_index() for shards in (16, 16, 17))
+    assert len(before) == len(same) == len(grown) == 20_000 and (before.shard == same.shard).mean() > 0.95
+    moved = before["size"][same.shard != grown.shard].sum() / before["size"].sum()
+    assert 0.9 / 17 < moved < 1.3 / 17 and grown.shard.nunique() == 17
+    assert read_slot_map(spark, f"{scratch}/map", 1).count() == read_slot_map(spark, f"{scratch}/map").count() == 4096
+
+
 def test_preferences_share_the_common_turns(spark):
     schema = "pair_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (1, 2, "user", "thanks"), (2, 0, "user", "same"), (3, 0, "user", None), (None, 0, "user", "x")]
