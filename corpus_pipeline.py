@@ -44,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, exactly or with a few words changed."""
-    found = benchmark_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a benchmark item of five words or more, exactly or with a few words changed."""
+    found = benchmark_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark")).where("item_words >= 5")
     return without_ids(docs, stored(found.select("doc_id").distinct(), "benchmark-copies"), "doc_id")
 
 
