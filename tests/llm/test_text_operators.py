@@ -3,9 +3,14 @@
 All texts, addresses and numbers are made up for the tests.
 """
 
+import base64
+import hashlib
 import os
 import random
 import re
+import zlib
+from collections import Counter
+from glob import glob
 
 import numpy as np
 import pytest
@@ -134,6 +139,28 @@ def test_archives_round_trip(spark, scratch):
     assert found[2].payload_digest == found[3].payload_digest and found[2].payload is None
 
 
+def test_every_record_can_be_read_from_its_offset(spark, scratch):
+    rng = random.Random(9)
+    pages = [(i, "http://a.example/", "same" if i % 5 == 0 else "".join(rng.choices("abcdef \n", k=2000))) for i in range(300)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/warc", file_bytes=20_000)
+    files = [open(x, "rb").read() for x in glob(f"{scratch}/warc/*.txt")]
+    assert len(files) > 10 and max(map(len, files)) < 30_000
+    kinds = Counter()
+    for content in files:
+        first = True
+        while content:
+            member = zlib.decompressobj(31)
+            record = member.decompress(content)
+            content = member.unused_data
+            assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") and record.count(b"WARC-Type") == 1
+            kinds[re.search(b"WARC-Type: ([a-z]+)", record)[1]] += 1
+            assert first == (b"warcinfo" in record)
+            first = False
+    assert kinds == {b"warcinfo": len(files), b"response": 241, b"revisit": 59}
+    digests = {r.page_id: (r.payload_digest, r.payload_bytes) for r in read_archives(spark, f"{scratch}/warc").collect()}
+    assert digests == {i: (base64.b32encode(hashlib.sha1(html.encode()).digest()).decode(), len(html)) for i, _, html in pages}
+
+
 def test_shards_are_even_and_slots_gapless(spark, scratch):
     rows = [(i, "x" * (i * 37 % 900)) for i in range(3000)] + [(None, None), (None, "a")]
     found = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/map", shards=7).toPandas()
