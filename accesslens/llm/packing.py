@@ -9,24 +9,24 @@ from bisect import bisect_left, insort
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.hashing import text_slices
-from accesslens.llm.tables import read_corpus_table
+from accesslens.llm.tables import read_corpus_table, stored
 from accesslens.llm.tokens import TokenEncoder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 #: Window lengths, longest first; powers of two.
 WINDOWS = (2048, 1024, 512, 256)
-#: Tokens of one step group; every group of a window length holds as many.
+#: Tokens of one step group; all groups of a window length but the last hold as many.
 STEP_TOKENS = 1 << 16
 #: Tokens of waiting documents from which windows are packed.
 PENDING_TOKENS = 1 << 21
 
 _COLUMNS = {"doc": "long", "start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long",
-            "sequence_id": "long", "offset": "long", "window": "int", "step_group": "long"}
+            "sequence_id": "long", "offset": "long", "window": "int", "place": "long"}
 
 
 class WindowPacker:
@@ -46,7 +46,6 @@ class WindowPacker:
         self.docs: dict[int, tuple[int | None, np.ndarray]] = {}
         self.rows: list[tuple] = []
         self.waiting = self.added = 0
-        self.group = partition << 40
 
     def add(self, doc: int | None, ids: np.ndarray) -> None:
         self.docs[self.added] = doc, ids
@@ -61,12 +60,10 @@ class WindowPacker:
 
     def emit(self, pieces: list[tuple[int, int, int]], window: int) -> None:
         offset = 0
-        step = self.filled[window] * window // STEP_TOKENS
         for length, doc, start in pieces:
             key, ids = self.docs[doc]
             crc = zlib.crc32(ids[start:start + length].astype("<u4", copy=False).tobytes())
-            self.rows.append((key, start, length, crc, len(ids), self.next_sequence, offset, window,
-                              self.group + step * len(WINDOWS) + WINDOWS.index(window)))
+            self.rows.append((key, start, length, crc, len(ids), self.next_sequence, offset, window, self.filled[window]))
             offset += length
         self.filled[window] += 1
         self.next_sequence += 1
@@ -130,8 +127,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     windows are full except the last of each partition.  ``start`` and ``length``
     count the document's ids, ``offset`` those of the window, ``window`` is the
     window's length and ``step_group`` a set of equally long windows with
-    ``STEP_TOKENS`` ids together.  Documents are packed where they are read,
-    without a shuffle.  ``tokenizer_path`` must exist on every executor.
+    ``STEP_TOKENS`` ids together, counted over the whole table: only the last group of each
+    length is smaller.  Documents are packed where they are read, without a shuffle.
+    Repeated ids are packed as documents of their own.  ``tokenizer_path`` must exist on
+    every executor.
     """
     def pack(batches):
         encoder, packer = TokenEncoder(tokenizer_path), WindowPacker(TaskContext.get().partitionId())
@@ -148,7 +147,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         yield packer.take()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(pack, ", ".join(f"`{c}` {t}" for c, t in _COLUMNS.items())).withColumnRenamed("doc", id_col)
+    packed = stored(rows.mapInArrow(pack, ", ".join(f"`{c}` {t}" for c, t in _COLUMNS.items()))
+                    .withColumn("task", F.shiftright("sequence_id", 40)), "packed-documents")
+    order = Window.partitionBy("window").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    filled = packed.groupBy("task", "window").agg((F.max("place") + 1).alias("n"))
+    before = filled.select("task", "window", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
+    step = F.expr(f"(before + place) * window div {STEP_TOKENS}")
+    length = F.array_position(F.array(*map(F.lit, WINDOWS)), F.col("window")) - 1
+    return (packed.join(F.broadcast(before), ["task", "window"])  # a row per task and window length
+            .withColumn("step_group", step * len(WINDOWS) + length)
+            .select(F.col("doc").alias(id_col), *list(_COLUMNS)[1:-1], "step_group"))
 
 
 def default_tokenizer() -> str:

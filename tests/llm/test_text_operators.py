@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from accesslens.llm.archives import read_archives, write_archives
 from accesslens.llm.benchmark_overlap import benchmark_overlaps
 from accesslens.llm.languages import fit_languages, identify_languages
-from accesslens.llm.packing import END_ID, default_tokenizer, pack_documents
+from accesslens.llm.packing import END_ID, STEP_TOKENS, default_tokenizer, pack_documents
 from accesslens.llm.personal_data import BASE_KINDS, find_personal_data, find_spans, luhn
 from accesslens.llm.preferences import format_preferences
 from accesslens.llm.sharding import edit_slot_map, read_slot_map, shard_documents
@@ -87,6 +87,12 @@ def test_packing_is_a_partition_of_all_tokens(spark):
         assert own.offset.tolist() == (own.length.cumsum() - own.length).tolist() and own.length.sum() <= own.window.iloc[0]
         padded += own.length.sum() < own.window.iloc[0]
     assert padded <= spark.sparkContext.defaultParallelism
+    groups = pieces.groupby(["window", "step_group"]).sequence_id.nunique().reset_index()
+    for window, own in groups.groupby("window"):
+        assert sorted(own.sequence_id)[1:] == [STEP_TOKENS // window] * (len(own) - 1)
+    assert groups.step_group.is_unique and len(groups) > groups.window.nunique()
+    ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [END_ID] for i, t in enumerate(texts)}
+    assert all(r.ids_crc32 == zlib.crc32(np.array(ids[r.doc_id][r.start:r.start + r.length], "<u4").tobytes()) for r in pieces.itertuples())
 
 
 def test_benchmark_items_are_found_with_a_fifth_of_their_words_changed(spark):
