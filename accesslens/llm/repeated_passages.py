@@ -16,6 +16,8 @@ from accesslens.llm.tables import read_corpus_table
 
 #: Windows held in a task before they are passed on.
 PENDING_WINDOWS = 1 << 22
+#: Bytes of text whose windows one bucket holds at most, so that no task grows with the corpus.
+BUCKET_TEXT_BYTES = 32 << 20
 #: Bits in which the place of a run of words stands below its hash.
 INDEX_BITS = 24
 _NO_ID = -1 << 63
@@ -98,7 +100,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return found.anchor_hashes[found.anchors]
 
     plane = spark.sparkContext.broadcast(merged_plane(rows.select("text"), anchors, sketch_bits, 2))
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_TEXT_BYTES)
 
     def candidates(batches):
         twice, pending, held = plane.value, [], 0
