@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.plans.workspace import stored
+
 HISTOGRAM_SCHEMA = "bin int, lo double, hi double, n bigint"
 DENSITY_SCHEMA = "point int, x double, density double, scaled double"
 
@@ -29,11 +31,10 @@ def hour_histogram(features: DataFrame, col: str = "hour", bins: int = 24) -> Da
     bin is closed; a single observed value widens the range by 0.5 each side.
     """
     spark = features.sparkSession
-    counts = _value_counts(features, col).persist()
+    counts = stored(_value_counts(features, col), "value-counts")
     stats = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
                        F.sum("c").alias("n")).first()
     if not stats["n"]:
-        counts.unpersist()
         return spark.createDataFrame([], HISTOGRAM_SCHEMA)
     lo0, hi0 = stats["lo"], stats["hi"]
     if lo0 < hi0:
@@ -65,18 +66,16 @@ def hour_density(features: DataFrame, col: str = "hour", points: int = 200,
     rows.  No rows when fewer than two rows or zero deviation.
     """
     spark = features.sparkSession
-    counts = _value_counts(features, col).persist()
+    counts = stored(_value_counts(features, col), "value-counts")
     stats = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("n"),
                        (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mean")).first()
     n = stats["n"] or 0
     if n < 2:
-        counts.unpersist()
         return spark.createDataFrame([], DENSITY_SCHEMA)
     mean = float(stats["mean"])
     ss = counts.agg(F.sum(F.col("c") * F.pow(F.col("v") - F.lit(mean), 2)).alias("ss")).first()["ss"]
     s = math.sqrt(ss / (n - 1)) if ss and ss > 0 else 0.0
     if s == 0.0:
-        counts.unpersist()
         return spark.createDataFrame([], DENSITY_SCHEMA)
     lo0, hi0 = float(stats["lo"]), float(stats["hi"])
     bw = s * n ** (-1.0 / 5.0)

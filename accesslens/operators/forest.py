@@ -41,6 +41,7 @@ from accesslens.functions.isolation import (
 from accesslens.operators.features import FEATURES
 from accesslens.operators.quantile import exact_rank, value_at_rank
 from accesslens.operators.scaling import ScalerStats, standardize
+from accesslens.plans.workspace import stored
 
 DEFAULT_SEED = 7
 DEFAULT_TREES = 100
@@ -115,7 +116,6 @@ def sample_for_trees(features: DataFrame, trees: int = DEFAULT_TREES,
     places = (ends.join(drawn, list(cols)).where("nth < _end and nth >= _end - _n")
               .withColumn("nth", F.col("nth") - F.col("_end") + F.col("_n")).drop("_n", "_end"))
     places = _spark(features).createDataFrame(places.collect(), places.schema)  # trees * max_samples rows at most
-    compact.unpersist()
     within = Window.partitionBy(*cols, "_part").orderBy(key_col)
     ordered = (parted.join(places.select(*cols, "_part").distinct(), [*cols, "_part"], "left_semi")
                .withColumn("nth", (F.row_number().over(within) - 1).cast("long")))
@@ -340,8 +340,8 @@ class ScoredTable:
 
 
 def feature_counts(features: DataFrame, cols: tuple[str, ...]) -> tuple[DataFrame, int]:
-    """Distinct feature rows with their row counts ``_n`` (kept), and how many there are."""
-    compact = features.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).persist()
+    """Distinct feature rows with their row counts ``_n``, written once, and how many there are."""
+    compact = stored(features.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")), "feature-counts")
     return compact, compact.count()
 
 
@@ -372,7 +372,7 @@ def score_anomalies(features: DataFrame, model: IsolationForestModel,
     """
     cols = list(model.features)
     compact, distinct = counted or feature_counts(features, tuple(cols))
-    scored = score_rows(compact, model).persist()
+    scored = stored(score_rows(compact, model), "scored-features")
     return ScoredTable(features.join(scored.drop("_n"), on=cols, how="inner"), scored, "_n", distinct)
 
 
@@ -551,7 +551,7 @@ def label_counted_groups(compact: DataFrame, group_col: str, cols: tuple[str, ..
     :func:`run_detector` would fit its rows alone; an integer group column always
     seeds the trees too.
     """
-    compact = compact.persist()
+    compact = stored(compact, "feature-counts")
     stats = grouped_scaler_stats(compact, group_col, cols)
     z_cols = [((F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}")).alias(f"{c}_z") for c in cols]
 
@@ -570,14 +570,10 @@ def label_counted_groups(compact: DataFrame, group_col: str, cols: tuple[str, ..
     node_parts = (nodes.join(parts, group_col)
                   .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
                   .drop("_parts"))
-    scored = (compact_parts.groupBy(group_col, "_part")
-              .cogroup(node_parts.groupBy(group_col, "_part"))
-              .applyInPandas(_group_scorer(group_col, cols, trees),
-                             _scored_schema(compact, group_col, cols))
-              .persist())
-    # Filled once here, so the cut-off and the labels below do not both run the forest.
-    scored.count()
-    compact.unpersist()
+    # Written once, so the cut-off and the labels below do not both run the forest.
+    scored = stored(compact_parts.groupBy(group_col, "_part")
+                    .cogroup(node_parts.groupBy(group_col, "_part"))
+                    .applyInPandas(_group_scorer(group_col, cols, trees), _scored_schema(compact, group_col, cols)), "scored-features")
     return (scored.join(grouped_cutoffs(scored, group_col, contamination), group_col)
             .withColumn("anomaly", F.when(F.col("path_len") < F.col("cutoff"), F.lit(-1)).otherwise(F.lit(1)))
             .select(group_col, *cols, "score", "anomaly"))

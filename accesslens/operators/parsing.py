@@ -47,10 +47,9 @@ def field_columns(line: Column, pattern: str = ACCESS_LINE_PATTERN) -> dict[str,
 def extract_log_fields(raw: DataFrame, pattern: str = ACCESS_LINE_PATTERN,
                        key_col: str = "line_id", line_col: str = "line") -> DataFrame:
     """One row per matching line: key, ip, time_text, request, status_text (untyped)."""
-    fields = field_columns(F.col(line_col), pattern)
-    return filter_log_lines(raw, pattern, line_col).select(
-        key_col, *[c.alias(n) for n, c in fields.items()]
-    )
+    names = ["ip", "time_text", "request", "status_text"]
+    captured = with_captures(raw.select(F.col(key_col).alias("_key"), F.col(line_col).alias("_line")), "_line", pattern, "")
+    return keep_rows(captured, "matched", ["_key", *names]).withColumnRenamed("_key", key_col)
 
 
 def parse_log_time(fields: DataFrame, time_col: str = "time_text") -> DataFrame:
@@ -72,14 +71,10 @@ def cast_status(fields: DataFrame, status_col: str = "status_text") -> DataFrame
 _SEP = "\u0001"
 
 
-def with_parsed_fields(df: DataFrame, line_col: str = "line", pattern: str = ACCESS_LINE_PATTERN,
-                       prefix: str = "", size_group: int | None = None) -> DataFrame:
-    """Add the typed fields of ``line_col`` and ``<prefix>reject_reason`` (null when kept).
-
-    Added columns: ``ip, ts, ts_local, request, status`` (each with
-    ``prefix``), and ``bytes`` when ``size_group`` names the pattern group
-    holding '-' or a byte count.  The pattern's groups must be 1 address,
-    2 time text, 3 request, 4 status.
+def with_captures(df: DataFrame, line_col: str, pattern: str, prefix: str,
+                  size_group: int | None = None) -> DataFrame:
+    """Add ``<prefix>matched`` and the text of each pattern group: ``ip``, ``time_text``,
+    ``status_text``, ``request`` and, with ``size_group``, ``size`` (null without a match).
 
     The line pattern runs once per line: one ``regexp_replace`` rewrites a
     matching line into its captures joined by a control character, which a
@@ -88,31 +83,42 @@ def with_parsed_fields(df: DataFrame, line_col: str = "line", pattern: str = ACC
     The steps are separate projections so each expression runs once per row.
     """
     line = F.col(line_col)
-    tmp = f"_{prefix}pf_"
     groups = ["$1", "$2", "$4"] + ([f"${size_group}"] if size_group is not None else []) + ["$3"]
     whole_line = f"{pattern}(?s:.*)"
-    packed = F.regexp_replace(line, whole_line, _SEP + _SEP.join(groups))
+    steps = [f"{prefix}_{c}" for c in ("packed", "plain", "parts")]
+    packed, plain, parts = map(F.col, steps)
+    m = F.col(prefix + "matched")
     staged = df.withColumns({
-        tmp + "packed": packed,
-        tmp + "plain": F.coalesce(F.instr(line, _SEP) == 0, F.lit(False)),
+        steps[0]: F.regexp_replace(line, whole_line, _SEP + _SEP.join(groups)),
+        steps[1]: F.coalesce(F.instr(line, _SEP) == 0, F.lit(False)),
     })
-    fast_match = F.startswith(F.col(tmp + "packed"), F.lit(_SEP)) & F.col(tmp + "plain")
+    fast_match = F.startswith(packed, F.lit(_SEP)) & plain
     staged = staged.withColumn(
-        tmp + "m", F.coalesce(fast_match, F.lit(False))
-        | (~F.coalesce(F.col(tmp + "plain"), F.lit(True)) & F.coalesce(line.rlike(pattern), F.lit(False))))
-    staged = staged.withColumn(
-        tmp + "parts", F.when(F.col(tmp + "m") & F.col(tmp + "plain"),
-                              F.split(F.col(tmp + "packed"), _SEP, len(groups) + 1)))
-    parts = F.col(tmp + "parts")
-    m, plain = F.col(tmp + "m"), F.col(tmp + "plain")
+        prefix + "matched", F.coalesce(fast_match, F.lit(False))
+        | (~F.coalesce(plain, F.lit(True)) & F.coalesce(line.rlike(pattern), F.lit(False))))
+    staged = staged.withColumn(steps[2], F.when(m & plain, F.split(packed, _SEP, len(groups) + 1)))
     slow = field_columns(line, pattern)
     names = ["ip", "time_text", "status_text"] + (["size"] if size_group is not None else []) + ["request"]
     fields = {}
     for i, name in enumerate(names, start=1):
         exact = (F.regexp_extract(line, pattern, size_group) if name == "size"
                  else slow[name])
-        fields[tmp + name] = F.when(m & plain, F.element_at(parts, i + 1)).when(m, exact)
-    staged = staged.withColumns(fields)
+        fields[prefix + name] = F.when(m & plain, F.element_at(parts, i + 1)).when(m, exact)
+    return staged.withColumns(fields).drop(*steps)
+
+
+def with_parsed_fields(df: DataFrame, line_col: str = "line", pattern: str = ACCESS_LINE_PATTERN,
+                       prefix: str = "", size_group: int | None = None) -> DataFrame:
+    """Add the typed fields of ``line_col`` and ``<prefix>reject_reason`` (null when kept).
+
+    Added columns: ``ip, ts, ts_local, request, status`` (each with
+    ``prefix``), and ``bytes`` when ``size_group`` names the pattern group
+    holding '-' or a byte count.  The pattern's groups must be 1 address,
+    2 time text, 3 request, 4 status.
+    """
+    tmp = f"_{prefix}pf_"
+    staged = with_captures(df, line_col, pattern, tmp, size_group)
+    m = F.col(tmp + "matched")
     staged = with_time_columns(staged, tmp + "time_text", prefix + "ts_local", prefix + "ts",
                                prefix=f"_{prefix}tt_")
     out = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,30 +24,25 @@ def template_of_requests(requests: DataFrame, most_texts: int = MOST_TEXTS) -> D
     share its template so far, since then none of its later parts can vary, so the rounds
     end after the few parts that many requests have in common.
     """
-    part = F.regexp_extract("rest", _PART, 0)
     known = [F.col("request"), F.concat("start", "rest").alias("template")]
-    left = stored(requests.select("request").distinct().select("request", F.lit("").alias("start"), F.col("request").alias("rest")), "requests")
+    step = requests.select("request").distinct().select("request", F.lit("").alias("start"), F.col("request").alias("rest"), F.lit(False).alias("ended"))
     done = []
     while True:
-        busy = left.groupBy("start").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_texts).select("start")
-        open_rows = stored(left.join(busy, "start").withColumn("part", part), "open-requests")
-        done.append(left.join(busy, "start", "left_anti").select(*known))
-        if open_rows.isEmpty():
+        step = stored(step, "request-steps")
+        going = step.where("not ended")
+        busy = stored(going.groupBy("start").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_texts).select("start"), "busy-templates")
+        done += [step.where("ended").select(*known), going.join(busy, "start", "left_anti").select(*known)]
+        if busy.isEmpty():
             break
-        varying = (open_rows.select("start", "part").distinct().groupBy("start").agg(F.count(F.lit(1)).alias("texts"))
+        parts = going.join(busy, "start").withColumn("part", F.regexp_extract("rest", _PART, 0))
+        varying = (parts.select("start", "part").distinct().groupBy("start").agg(F.count(F.lit(1)).alias("texts"))
                    .where(F.col("texts") > most_texts).select("start", F.lit(VARYING).alias("mark")))
         # The part, then the mark behind it; a request that ends here is complete.
         behind = F.expr("substring(rest, length(part) + 1)")
-        step = open_rows.join(varying, "start", "left").select(
+        step = parts.join(varying, "start", "left").select(
             "request", F.concat("start", F.coalesce("mark", "part"), F.substring(behind, 1, 1)).alias("start"),
             F.expr("substring(rest, length(part) + 2)").alias("rest"), (F.length("rest") == F.length("part")).alias("ended"))
-        step = stored(step, "request-steps")
-        done.append(step.where("ended").select(*known))
-        left = step.where("not ended").drop("ended")
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    return stored(out, "request-templates")
+    return stored(reduce(DataFrame.unionByName, done), "request-templates")
 
 
 def request_templates(parsed: DataFrame, most_texts: int = MOST_TEXTS) -> DataFrame:

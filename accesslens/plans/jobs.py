@@ -317,7 +317,6 @@ def batch_anomaly_detection(spark: SparkSession, base_dir: str,
     write_rows(flagged, f"{out}/anomalies", "parquet")
     write_report(distribution_report(feats), f"{out}/report")
     det.model.save(spark, f"{out}/model")
-    det.scored.weighted.unpersist()
     return spark.read.parquet(f"{out}/anomalies")
 
 
