@@ -75,21 +75,28 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
 def edit_distances(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
     """Least word edits that turn each item into some head of its window."""
     width, depth = max(map(len, windows)), max(map(len, items))
-    padded = np.zeros((len(items), width), np.uint64)
-    wanted = np.ones((len(items), depth), np.uint64)
+    padded = np.zeros((width, len(items)), np.uint64)  # a column per pair, so that all pairs take a step at once
+    wanted = np.ones((depth, len(items)), np.uint64)
     for i, (item, window) in enumerate(zip(items, windows)):
-        padded[i, :len(window)], wanted[i, :len(item)] = window, item
-    sizes, place = np.array([len(x) for x in items]), np.arange(width + 1)
-    ends = place[None, :] <= np.array([len(x) for x in windows])[:, None]
-    cost = np.tile(place, (len(items), 1))
-    best = np.full(len(items), np.iinfo(np.int64).max)
+        padded[:len(window), i], wanted[:len(item), i] = window, item
+    sizes = np.array([len(x) for x in items])
+    place = np.arange(width + 1, dtype=np.int16 if width + depth < 1 << 14 else np.int32)[:, None]
+    behind = place > np.array([len(x) for x in windows])
+    cost = np.repeat(place, len(items), 1)
+    best = np.empty(len(items), np.int64)
     for k in range(depth):
         step = np.empty_like(cost)
-        step[:, 0] = k + 1
-        step[:, 1:] = np.minimum(cost[:, 1:] + 1, cost[:, :-1] + (padded != wanted[:, k:k + 1]))
-        cost = np.minimum.accumulate(step - place, axis=1) + place
-        done = sizes == k + 1
-        best[done] = np.where(ends[done], cost[done], cost.max() + 1).min(1)
+        step[0] = k + 1
+        np.minimum(cost[1:] + 1, cost[:-1] + (padded != wanted[k]), out=step[1:])
+        step -= place
+        shift = 1
+        while shift <= width:  # least of all places before, in doubling steps
+            np.minimum(step[shift:], step[:-shift], out=step[shift:])
+            shift *= 2
+        cost = step + place
+        done = np.flatnonzero(sizes == k + 1)
+        if len(done):
+            best[done] = np.where(behind[:, done], width + depth, cost[:, done]).min(0)
     return best
 
 

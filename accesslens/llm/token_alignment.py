@@ -112,7 +112,7 @@ class Aligner:
         data = [b" " + p.encode() for p in pieces]
         size = np.array(list(map(len, data)))
         begin = np.cumsum(size) - size
-        short = size > 1 + np.array(list(map(len, pieces)))  # has characters of several bytes
+        wide = size > 1 + np.array(list(map(len, pieces)))  # has characters of several bytes
         ids, ends, counts, right = [], [], [], np.ones(len(pieces), bool)
         encoded = list(self.encode(pieces))
         for table, (token, _, count) in zip((self.a, self.b), encoded):
@@ -127,7 +127,7 @@ class Aligner:
             spelled = spelled[1:] - spelled[np.cumsum(count) - count][row]
             ids.append(token)
             counts.append(count)
-            ends.append(begin[row] + np.where(short[row], spelled, char_end))
+            ends.append(begin[row] + np.where(wide[row], spelled, char_end))
         _, a_last, b_last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
         a_group, b_group = (np.searchsorted(last, np.arange(len(token))) for last, token in zip((a_last, b_last), ids))
         listed = np.empty(len(ids[0]) + len(ids[1]), object)
