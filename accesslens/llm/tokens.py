@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from accesslens.llm.hashing import Words
 
 #: Distinct pieces a worker remembers before it starts afresh.
-MAX_PIECES = 1 << 20
+MAX_PIECES = 1 << 21
 
 
 class TokenEncoder:
@@ -28,7 +28,8 @@ class TokenEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of pieces in order, and which piece each is
+        self.which = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.begins = np.zeros(1, np.int64)
 
@@ -38,14 +39,17 @@ class TokenEncoder:
         hashes, first, piece = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > MAX_PIECES:
             self.forget()
-        place = np.fromiter((self.known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
-        new = np.flatnonzero(place < 0)
+        at = np.searchsorted(self.known, hashes)
+        met = np.append(self.known, np.uint64(0))[at] == hashes
+        met &= at < len(self.known)
+        place = np.append(self.which, -1)[np.where(met, at, -1)]
+        new = np.flatnonzero(~met)
         if len(new):
             raw = words.chars.tobytes()
             spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
             found = [e.ids for e in self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)]
             place[new] = np.arange(len(new)) + len(self.known)
-            self.known.update(zip(hashes[new].tolist(), place[new].tolist()))
+            self.known, self.which = np.insert(self.known, at[new], hashes[new]), np.insert(self.which, at[new], place[new])
             self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
             self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(x) for x in found])])
         begin, size = self.begins[place][piece], np.diff(self.begins)[place][piece]
