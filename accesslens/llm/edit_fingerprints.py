@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.groups import components, links_within_groups
+from accesslens.llm.groups import links_within_groups
 from accesslens.llm.hashing import mix, text_slices
-from accesslens.llm.tables import stored
+from accesslens.operators.components import connected_groups
+from accesslens.plans.workspace import stored
 
 #: Sampled places of a walk; the fingerprint has a byte for each.
 PLACES = 128
@@ -182,7 +183,7 @@ def near_fingerprints(marked: DataFrame, id_col: str = "doc_id", min_likeness: f
     shared = met.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
     members = stored(met.join(shared, "grp").selectExpr("grp", "node", "1L weight", "1L size"), "banded-fingerprints")
     found = links_within_groups(members, classes.selectExpr("node", "mark payload"), linked, 1 << 20)
-    groups = components(found.selectExpr("node a", "other b"))
+    groups = connected_groups(found.selectExpr("node a", "other b"))
     per_class = (classes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return (marked.drop("component_id").join(per_class, "fingerprint", "left").select(*marked.drop("component_id").columns,
             F.when(F.col(id_col).isNotNull(), F.col("component_id")).alias("component_id")))

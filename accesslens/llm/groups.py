@@ -1,4 +1,4 @@
-"""Connected components, and exact comparison of all members within candidate groups."""
+"""Links among few nodes, and exact comparison of all members within candidate groups."""
 
 from __future__ import annotations
 
@@ -9,36 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.tables import stored
-
 #: Members of a group that meet in one task at most: two blocks of this many.
 BLOCK_MEMBERS = 512
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of ``links(a, b)``; component is its smallest node.
-
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours to its smallest one, then its smaller neighbours.  The number of
-    rounds grows with the logarithm of the longest chain.  Null and self links
-    are ignored; no links give an empty table.
-    """
-    edges = stored(links.where("a <> b").selectExpr("greatest(a, b) a", "least(a, b) b").distinct(), "links")
-    known = None
-    while True:
-        mark = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if mark == known:
-            break
-        known = mark
-        both = edges.union(edges.selectExpr("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).selectExpr("a", "least(a, m) m")
-        large = both.join(least, "a").where("b > a").selectExpr("b a", "m b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").selectExpr("b a", "m b")
-        edges = stored(small.union(least).distinct(), "links")
-    return edges.selectExpr("a node", "b component").union(edges.selectExpr("b", "b").distinct())
-
-
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """As few links as join the same nodes as ``a[i] - b[i]`` do: each node to the smallest it reaches."""
     nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)

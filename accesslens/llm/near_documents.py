@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm.groups import components, links_within_groups
+from accesslens.llm.groups import links_within_groups
 from accesslens.llm.hashing import Words, mix, ngram_hashes, text_slices
 from accesslens.llm.sketches import hashed_ids, id_plane, in_plane
-from accesslens.llm.tables import read_corpus_table, stored
+from accesslens.llm.tables import read_corpus_table
+from accesslens.operators.components import connected_groups
+from accesslens.plans.workspace import stored
 
 #: Shingles that one comparison task holds per block.
 BLOCK_SHINGLES = 1 << 18
@@ -136,7 +138,7 @@ def signature_groups(classes: DataFrame, max_distance: int, values: int) -> Data
         return unlike_values(marks[:, None], marks[None, :]) <= max_distance
 
     more = links_within_groups(members, marks.toDF("node", "payload"), all_near, 1 << 20)
-    return components(linked.selectExpr("node a", "head b").union(more.selectExpr("node a", "other b")))
+    return connected_groups(linked.selectExpr("node a", "head b").union(more.selectExpr("node a", "other b")))
 
 
 def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_similarity: int = 80,
@@ -203,7 +205,7 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = classes.join(groups, "node").selectExpr("component grp", "node", "1L weight", "n_shingles size")
     sets = rows.mapInArrow(to_sets, "node long, payload binary")
     found = links_within_groups(members, sets, linked, BLOCK_SHINGLES)
-    exact = components(found.selectExpr("node a", "other b"))
+    exact = connected_groups(found.selectExpr("node a", "other b"))
     per_class = (classes.select("mark", "node").join(exact, "node", "left")
                  .selectExpr("mark", "coalesce(component, node) component_id"))
     return (signed.select("node", "n_shingles", "mark").join(per_class, "mark", "left")

@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm.groups import components, links_within_groups, spanning_links
-from accesslens.llm.tables import read_corpus_table, stored
+from accesslens.llm.groups import links_within_groups, spanning_links
+from accesslens.llm.tables import read_corpus_table
+from accesslens.operators.components import connected_groups
+from accesslens.plans.workspace import stored
 
 #: Vector components that one comparison task holds per block.
 BLOCK_COMPONENTS = 1 << 18
@@ -139,7 +141,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     ordered = distinct.select("node", "v").mapInArrow(order, "pass int, dim int, key binary, node long, q binary")
     ordered = ordered.repartitionByRange("pass", "dim", "key", "node").sortWithinPartitions("pass", "dim", "key", "node")
-    groups = components(ordered.mapInArrow(neighbours, "a long, b long"))
+    groups = connected_groups(ordered.mapInArrow(neighbours, "a long, b long"))
 
     def linked(payload: pa.Array) -> np.ndarray:
         out = np.zeros((len(payload), len(payload)), bool)
@@ -150,7 +152,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     members = distinct.join(groups, "node").selectExpr("component grp", "node", "weight", "size(v) size")
     found = stored(links_within_groups(members, distinct.selectExpr("node", "v payload"), linked, BLOCK_COMPONENTS), "vector-links")
-    exact = components(found.selectExpr("node a", "other b"))
+    exact = connected_groups(found.selectExpr("node a", "other b"))
     per_class = (classes.join(found.groupBy(F.col("node").alias("rep")).agg(F.sum("n_links").alias("n")), "rep", "left")
                  .join(exact.withColumnRenamed("node", "rep"), "rep", "left")
                  .selectExpr("mark", "coalesce(n, 0) + weight - 1 n_links", "coalesce(component, rep) component_id"))

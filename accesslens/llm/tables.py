@@ -1,18 +1,9 @@
-"""Intermediate tables that cut lineage and outlive lost executors."""
+"""Stored tables of text corpora."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.plans.workspace import new_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back from there."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def read_corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from accesslens.llm import repeated_passages
-from accesslens.llm.groups import components, spanning_links
+from accesslens.llm.groups import spanning_links
 from accesslens.llm.near_documents import chunk_keys, chunks_needed, distance_allowed, minhash, near_documents, signature_groups
 from accesslens.llm.near_vectors import near_vectors
 from accesslens.llm.repeated_passages import Windows, least_places, remove_repeated_passages
@@ -44,13 +44,6 @@ def corpus(seed):
     return list(enumerate(texts))
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
-    found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
-    assert found == {**{i: 0 for i in range(41)}, **{k: 100 for k in range(100, 130)}}
-    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
-
-
 def test_spanning_links_join_the_same_nodes():
     rng = np.random.default_rng(1)
     for _ in range(100):
