@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import forest
 from accesslens.operators.bursts import traffic_bursts
+from accesslens.operators.components import connected_groups
 from accesslens.operators.explain import explain_flagged
 from accesslens.operators.health import service_health
 from accesslens.operators.scanners import coordinated_scanners
@@ -177,3 +178,10 @@ def test_daily_cutoffs_survive_restarts(spark, scratch):
         own = sorted(v for part in parts for v, at in part if at.date() == r.received_date)
         assert (r.n, r.cutoff, r.flagged) == (len(own), own[math.ceil((len(own) - 1) / 100)], math.ceil((len(own) - 1) / 100))
     assert len(found) == 2
+
+
+def test_components_of_chains_and_stars(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
+    found = dict(map(tuple, connected_groups(spark.createDataFrame(links, "a long, b long")).collect()))
+    assert found == {**{i: 0 for i in range(41)}, **{k: 100 for k in range(100, 130)}}
+    assert connected_groups(spark.createDataFrame([], "a long, b long")).count() == 0
