@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from accesslens.operators import forest
+from accesslens.operators import forest, templates
 from accesslens.operators.bursts import traffic_bursts
 from accesslens.operators.components import connected_groups
 from accesslens.operators.explain import explain_flagged
@@ -23,6 +23,7 @@ from accesslens.operators.scanners import coordinated_scanners
 from accesslens.operators.sequences import label_sessions, session_scores
 from accesslens.operators.templates import request_templates, template_of_requests
 from accesslens.plans.live import run_to_end
+from accesslens.plans.workspace import stored
 from accesslens.streaming import live
 from accesslens.streaming.cutoffs import cutoffs_from_sketches, daily_sketches
 
@@ -72,6 +73,34 @@ def test_templates_equal_a_plain_walk(spark):
     assert want["GET /products/17 HTTP/1.1"] == "GET /products/* HTTP/1.1" and want["PUT /few/3"] == "PUT /few/3"
 
 
+@pytest.fixture()
+def planned_by_size(spark):
+    """Joins are planned by the sizes known beforehand, as for tables far above the test's."""
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "10k"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_requests_that_start_alike_stay_spread_over_all_tasks(spark, monkeypatch, planned_by_size):
+    largest = []
+
+    def watched(df, name):
+        table = stored(df, name)
+        files = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+        if sum(files) >= 1000:
+            largest.append(max(files) / sum(files))
+        return table
+
+    monkeypatch.setattr(templates, "stored", watched)
+    rows = spark.createDataFrame([(f"GET /products/{k} HTTP/1.1",) for k in range(4000)], "request string")
+    assert [tuple(r) for r in request_templates(rows).collect()] == [("GET /products/* HTTP/1.1", 4000, 4000)]
+    assert largest and max(largest) < 0.5
+
+
 def test_bursts_and_outages_but_no_weekly_rhythm(spark):
     def week(busy_at=None, silent_at=None, source=1):
         for h in range(24 * 28):
