@@ -15,16 +15,15 @@ _DAY_S = 86_400
 def with_previous(rows: DataFrame) -> DataFrame:
     """``rows(ip, ts, line_id, template)`` with ``day`` and ``before``, the client's previous row.
 
-    A client's rows are ordered day by day: the last row of a day also goes to the
-    client's next day, so that a busy client never meets in one task.
+    A client's rows are ordered day by day, so that a busy client never meets in one
+    task.  The last 30 minutes of a day also go to the next one; an earlier row is too
+    old to go on with, so ``before`` is null there.
     """
-    dated = rows.withColumn("day", F.floor(F.unix_seconds("ts") / _DAY_S))
-    last = dated.groupBy("ip", "day").agg(F.max(F.struct("ts", "line_id", "template")).alias("row"))
-    guests = (last.withColumn("day", F.lead("day").over(Window.partitionBy("ip").orderBy("day"))).where("day is not null")
-              .select("ip", "row.*", "day", F.lit(True).alias("guest")))
+    day = F.floor(F.unix_seconds("ts") / _DAY_S)
+    late = F.unix_seconds("ts") >= (day + 1) * _DAY_S - LONGEST_PAUSE_S
+    dated = rows.select("*", F.posexplode(F.when(late, F.array(day, day + 1)).otherwise(F.array(day))).alias("later", "day"))
     order = Window.partitionBy("ip", "day").orderBy("ts", "line_id")
-    return (dated.withColumn("guest", F.lit(False)).unionByName(guests)
-            .withColumn("before", F.lag(F.struct("ts", "template")).over(order)).where("not guest").drop("guest"))
+    return dated.withColumn("before", F.lag(F.struct("ts", "template")).over(order)).where("later = 0").drop("later")
 
 
 def session_scores(rows: DataFrame) -> DataFrame:
@@ -35,17 +34,19 @@ def session_scores(rows: DataFrame) -> DataFrame:
     their frequencies suggest, counting the clients that ever make it.
     """
     pause = F.unix_micros("ts") - F.unix_micros("before.ts") > LONGEST_PAUSE_S * 1_000_000
-    steps = stored(with_previous(rows).withColumn("starts", F.coalesce(pause, F.lit(True)))
-                   .select("ip", "ts", "line_id", "day", "starts", F.when(~F.col("starts"), F.col("before.template")).alias("a"), F.col("template").alias("b")), "request-steps")
+    # Parts of sessions day by day; part 0 goes on from the day before.
+    part = F.sum(F.col("starts").cast("int")).over(Window.partitionBy("ip", "day").orderBy("ts", "line_id"))
+    steps = stored(with_previous(rows).withColumn("starts", F.coalesce(pause, F.lit(True))).withColumn("part", part)
+                   .select("ip", "ts", "day", "part", F.when(~F.col("starts"), F.col("before.template")).alias("a"), F.col("template").alias("b")), "request-steps")
     made = steps.where("a is not null").select("ip", "a", "b").distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"))
     made = stored(made, "step-clients")  # at most one row per pair of templates
     total = made.agg(F.sum("c")).first()[0] or 1
     out, into = made.groupBy("a").agg(F.sum("c").alias("out")), made.groupBy("b").agg(F.sum("c").alias("into"))
     rarity = (made.join(out, "a").join(into, "b")
               .select("a", "b", F.log(F.col("out") * F.col("into") / (F.lit(float(total)) * F.col("c"))).alias("rarity")))
-    # Parts of sessions day by day; part 0 goes on from the day before.
-    part = F.sum(F.col("starts").cast("int")).over(Window.partitionBy("ip", "day").orderBy("ts", "line_id"))
-    parts = (steps.withColumn("part", part).join(rarity, ["a", "b"], "left").groupBy("ip", "day", "part")
+    # Written, so that Spark knows how small it is and the steps that everybody makes stay spread over all tasks.
+    rarity = stored(rarity, "step-rarity")
+    parts = (steps.join(rarity, ["a", "b"], "left").groupBy("ip", "day", "part")
              .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("requests"), F.sum("rarity").alias("score")))
     session = F.sum((F.col("part") > 0).cast("int")).over(Window.partitionBy("ip").orderBy("day", "part"))
     return (parts.withColumn("session", session).groupBy("ip", "session")

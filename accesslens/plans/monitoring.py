@@ -70,7 +70,7 @@ def label_request_sequences(parsed: DataFrame) -> DataFrame:
     Rows alike in client, time and request count once.
     """
     requests = stored_once(parsed.groupBy("ip", "ts", "request").agg(F.min("line_id").alias("line_id")))
-    named = requests.join(templates.template_of_requests(requests), "request").select("ip", "ts", "line_id", "template")
+    named = templates.with_templates(requests).select("ip", "ts", "line_id", "template")
     return label_sessions(session_scores(named)).select("ip", "first_ts", "last_ts", "requests", "score", "anomaly")
 
 

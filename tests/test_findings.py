@@ -22,6 +22,7 @@ from accesslens.operators.health import service_health
 from accesslens.operators.scanners import coordinated_scanners
 from accesslens.operators.sequences import label_sessions, session_scores
 from accesslens.operators.templates import request_templates, template_of_requests
+from accesslens.plans import monitoring
 from accesslens.plans.live import run_to_end
 from accesslens.plans.workspace import stored
 from accesslens.streaming import live
@@ -175,6 +176,29 @@ def test_session_scores_equal_a_plain_version(spark):
     assert label_sessions(session_scores(table.limit(0))).count() == 0
 
 
+def test_requests_that_all_clients_send_stay_spread_over_all_tasks(spark, monkeypatch, planned_by_size):
+    plans = []
+
+    def watched(named):
+        plans.append(named._jdf.queryExecution().executedPlan().toString())
+        return session_scores(named)
+
+    monkeypatch.setattr(monitoring, "session_scores", watched)
+    rows = [(f"c{k % 50}", MONDAY + dt.timedelta(seconds=k), k, f"GET /products/{k} HTTP/1.1") for k in range(4000)]
+    found = monitoring.label_request_sequences(spark.createDataFrame(rows, "ip string, ts timestamp, line_id long, request string"))
+    assert found.count() == 50 and found.agg(F.sum("requests")).first()[0] == 4000
+    # This join would bring all rows with the same request together.
+    assert "SortMergeJoin" not in plans[0]
+
+
+def test_sessions_go_on_past_midnight(spark):
+    midnight = MONDAY + dt.timedelta(days=1)
+    at = {"on": (-1800, 0), "off": (-1801, 0), "chain": (-3000, -1500, -10, 20, 1820), "week": (-5, 6 * 86_400)}
+    rows = [(ip, midnight + dt.timedelta(seconds=s), i, "a") for ip, times in at.items() for i, s in enumerate(times)]
+    found = session_scores(spark.createDataFrame(rows, "ip string, ts timestamp, line_id long, template string"))
+    assert sorted(tuple(r) for r in found.select("ip", "requests").collect()) == [("chain", 5), ("on", 2)]
+
+
 def test_health_levels_tell_unknown_hosts_from_subtotals(spark):
     sources = spark.createDataFrame([(1, "eu", "api"), (2, "eu", "shop"), (3, "eu", "api")], "source_id long, site string, service string")
     rows = [(1, "a", 200), (1, "a", 404), (3, "a", 500), (2, "a", 200), (2, "b", 499), (9, "a", 503), (None, "c", 200)]
