@@ -82,7 +82,7 @@ def unusual_request_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def client_threat_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """What all detectors found about each client address that at least one of them reports."""
     parsed = stored_once(parsed_lines(spark, base_dir))
-    detection = forest.run_detector(stored_once(log_features(parsed)))
+    detection = forest.run_detector(log_features(parsed))
     alerts = run_alerts(spark, table_path(base_dir, "live_datagrams"), detection.model, new_folder(spark, "threat-alerts"))
     findings = {
         "flagged_lines": detection.labelled.where("anomaly = -1"),

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from accesslens.functions.isolation import mean_path_length
 from accesslens.operators import forest, templates
 from accesslens.operators.bursts import traffic_bursts
 from accesslens.operators.components import connected_groups
@@ -199,6 +200,20 @@ def test_sessions_go_on_past_midnight(spark):
     assert sorted(tuple(r) for r in found.select("ip", "requests").collect()) == [("chain", 5), ("on", 2)]
 
 
+def test_equal_rows_walk_the_forest_once():
+    class Leaves:
+        walked = 0
+
+        def __getitem__(self, node):
+            self.walked += len(node)
+            return node.astype(float)
+
+    leaves = Leaves()
+    model = {"feature": np.array([[-1, 0, -1, -1]]), "split": np.array([[0, 1.5, 0, 0]]), "leaf": [leaves], "trees": 1, "max_depth": 1}
+    assert mean_path_length(model, np.array([[2.0], [1.0], [2.0]] * 1000)).tolist() == [3.0, 2.0, 3.0] * 1000
+    assert leaves.walked == 2
+
+
 def test_health_levels_tell_unknown_hosts_from_subtotals(spark):
     sources = spark.createDataFrame([(1, "eu", "api"), (2, "eu", "shop"), (3, "eu", "api")], "source_id long, site string, service string")
     rows = [(1, "a", 200), (1, "a", 404), (3, "a", 500), (2, "a", 200), (2, "b", 499), (9, "a", 503), (None, "c", 200)]
